@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
+def by_symbol() -> Window:
+    """A symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def valid_close(col: str = "close"):
@@ -41,4 +43,4 @@ def clean_bars(store: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def number_bars(bars: DataFrame, col: str = "rn") -> DataFrame:
     """Add the 1-based bar number of each row within its symbol."""
-    return bars.withColumn(col, F.row_number().over(BY_SYMBOL))
+    return bars.withColumn(col, F.row_number().over(by_symbol()))

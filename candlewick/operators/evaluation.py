@@ -146,14 +146,61 @@ def class_report(counts: DataFrame) -> DataFrame:
     def w(a, b):
         return F.coalesce(F.try_divide(a * s0 + b * s1, total), z)
 
-    row = counts.select(
-        F.array(
-            F.struct(F.lit("Don't Buy").alias("label"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"),
-                     s0.cast("long").alias("support")),
-            F.struct(F.lit("Buy"), p1, r1, f1, s1.cast("long")),
-            F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), acc,
-                     total.cast("long")),
-            F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total.cast("long")),
-            F.struct(F.lit("weighted avg"), w(p0, p1), w(r0, r1), w(f0, f1), total.cast("long")),
-        ).alias("rows"))
+    def entry(label, p, r, f, support):
+        return F.struct(F.lit(label).alias("label"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        support.cast("long").alias("support"))
+
+    none = F.lit(None).cast("double")
+    row = counts.select(F.array(
+        entry("Don't Buy", p0, r0, f0, s0),
+        entry("Buy", p1, r1, f1, s1),
+        entry("accuracy", none, none, acc, total),
+        entry("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        entry("weighted avg", w(p0, p1), w(r0, r1), w(f0, f1), total),
+    ).alias("rows"))
     return row.select(F.inline("rows"))
+
+
+def metrics_by_split(scored: DataFrame, splits=("train", "test"), label: str = "target",
+                     score: str = "score", pred: str = "prediction") -> DataFrame:
+    """The five classifier metrics as rows, one column per split.
+
+    Missing splits and a missing class give zeros, as the saved metrics
+    table expects.
+    """
+    spark = scored.sparkSession
+    counts = metrics_from_counts(confusion_counts(scored, label, pred, ["split"]))
+    auc = roc_auc(scored, label, score, ["split"]).select("split", "roc_auc")
+    per = counts.join(auc, "split", "left")
+    names = spark.createDataFrame([(s,) for s in splits], "split string")
+    per = F.broadcast(names).join(per, "split", "left")
+    metric_cols = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    wide = per.groupBy().agg(*[
+        F.coalesce(F.max(F.when(F.col("split") == s, F.col(c))), F.lit(0.0)).alias(f"{s}__{c}")
+        for s in splits for c in metric_cols])
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("metric"), *[F.col(f"{s}__{c}").cast("double").alias(s) for s in splits])
+        for name, c in zip(METRIC_NAMES, metric_cols)])
+    return wide.select(F.inline(rows))
+
+
+def threshold_sweep(trades: DataFrame, thresholds=(0.4, 0.5, 0.6), score: str = "score",
+                    ret: str = "future_return", win_threshold: float = 0.03,
+                    annualise: float = WEEKLY_SHARPE) -> DataFrame:
+    """Trading-rule metrics at each threshold from a single aggregation pass."""
+    s, r = F.col(score), F.col(ret)
+    aggs = []
+    for i, t in enumerate(thresholds):
+        hit = s >= t
+        aggs += [F.count_if(hit).alias(f"n{i}"), F.count_if(hit & (r > win_threshold)).alias(f"w{i}"),
+                 F.avg(F.when(hit, r)).alias(f"m{i}"), F.stddev_samp(F.when(hit, r)).alias(f"s{i}")]
+    wide = trades.agg(*aggs)
+    rows = []
+    for i, t in enumerate(thresholds):
+        n, m, sd = F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}")
+        rows.append(F.struct(
+            F.lit(float(t)).alias("threshold"), n.alias("n_trades"),
+            F.coalesce(F.try_divide(F.col(f"w{i}"), n).cast("double"), F.lit(0.0)).alias("win_rate"),
+            F.coalesce(m, F.lit(0.0)).alias("avg_return"),
+            F.when(sd > 0, m / sd * annualise).otherwise(F.lit(0.0)).alias("sharpe")))
+    return wide.select(F.inline(F.array(*rows)))

@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.ema import span_alpha, with_ema
-from candlewick.operators.bars import BY_SYMBOL
+from candlewick.operators.bars import by_symbol
 
 TRADING_DAYS = 252
 
 
 def frame(n: int) -> Window:
-    return BY_SYMBOL.rowsBetween(-(n - 1), 0)
+    return by_symbol().rowsBetween(-(n - 1), 0)
 
 
-CUMULATIVE = BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0)
+def cumulative() -> Window:
+    return by_symbol().rowsBetween(Window.unboundedPreceding, 0)
 
 
 def rolling(fn, x: Column, n: int, min_rows: int | None = None) -> Column:
@@ -38,7 +39,7 @@ def add_sma(df: DataFrame, windows=(20, 50, 200), col: str = "close") -> DataFra
 
 def add_daily_return(df: DataFrame, col: str = "close", out: str = "daily_return") -> DataFrame:
     """close / previous bar's close - 1; NULL on a symbol's first bar."""
-    return df.withColumn(out, F.try_divide(F.col(col), F.lag(col).over(BY_SYMBOL)) - 1)
+    return df.withColumn(out, F.try_divide(F.col(col), F.lag(col).over(by_symbol())) - 1)
 
 
 def add_volatility(df: DataFrame, n: int = 20, ret: str = "daily_return") -> DataFrame:
@@ -47,12 +48,12 @@ def add_volatility(df: DataFrame, n: int = 20, ret: str = "daily_return") -> Dat
 
 
 def add_drawdown(df: DataFrame, col: str = "close") -> DataFrame:
-    peak = F.max(col).over(CUMULATIVE)
+    peak = F.max(col).over(cumulative())
     return df.withColumn("peak", peak).withColumn("drawdown", (F.col(col) - F.col("peak")) / F.col("peak"))
 
 
 def _price_change(col: str) -> Column:
-    return F.coalesce(F.col(col) - F.lag(col).over(BY_SYMBOL), F.lit(0.0))
+    return F.coalesce(F.col(col) - F.lag(col).over(by_symbol()), F.lit(0.0))
 
 
 def rsi_from_means(g: Column, loss: Column) -> Column:
@@ -145,7 +146,7 @@ def add_rolling_sharpe(df: DataFrame, n: int = TRADING_DAYS, risk_free: float =
 def add_forward_label(df: DataFrame, horizon: int = 7, threshold: float = 0.03, col: str = "close",
                       keep_unlabelled: bool = False) -> DataFrame:
     """future_close ``horizon`` bars ahead, its return and target = return > threshold."""
-    df = (df.withColumn("future_close", F.lead(col, horizon).over(BY_SYMBOL))
+    df = (df.withColumn("future_close", F.lead(col, horizon).over(by_symbol()))
           .withColumn("future_return", (F.col("future_close") - F.col(col)) / F.col(col))
           .withColumn("target", (F.col("future_return") > threshold).cast("int")))
     return df if keep_unlabelled else df.filter(F.col("future_close").isNotNull())
