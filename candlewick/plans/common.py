@@ -30,6 +30,6 @@ bars AS (
   FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY id) AS k
     FROM bar_store
-    WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 AND symbol IS NOT NULL AND date IS NOT NULL
+    WHERE close IS NOT NULL AND isfinite(close) AND close > 0 AND symbol IS NOT NULL AND date IS NOT NULL
   ) WHERE k = 1
 )"""

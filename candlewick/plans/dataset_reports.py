@@ -103,7 +103,7 @@ feat AS (
 ),
 complete AS (
   SELECT * FROM feat WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND volume IS NOT NULL
-    AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(volume)
+    AND isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(volume)
     AND sma_200 IS NOT NULL AND daily_return IS NOT NULL AND volatility IS NOT NULL AND rsi IS NOT NULL
     AND bb_upper IS NOT NULL AND bb_width IS NOT NULL
 ),

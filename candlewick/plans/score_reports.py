@@ -115,7 +115,7 @@ SCORED_SQL = f"""
 s AS (
   SELECT symbol, date, score FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY scored_at DESC, score_id DESC) AS k
-    FROM signal_scores WHERE model_id = 'gbt_v1' AND score IS NOT NULL AND NOT isnan(score)
+    FROM signal_scores WHERE model_id = 'gbt_v1' AND score IS NOT NULL AND isfinite(score)
   ) WHERE k = 1
 ),
 lab AS (
