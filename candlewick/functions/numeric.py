@@ -24,14 +24,18 @@ def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
     return r if default is None else F.coalesce(r, F.lit(default))
 
 
+def _rounded(col: Column, dtype: T.DataType, digits: int) -> Column:
+    if isinstance(dtype, T.DoubleType):
+        return F.round(col, digits)
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.DoubleType, T.StructType)):
+        return F.transform(col, lambda x: _rounded(x, dtype.elementType, digits))
+    if isinstance(dtype, T.StructType) and any(
+            isinstance(f.dataType, (T.DoubleType, T.StructType, T.ArrayType)) for f in dtype.fields):
+        fields = [_rounded(col.getField(f.name), f.dataType, digits).alias(f.name) for f in dtype.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    return col
+
+
 def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column (also inside arrays) for stable reports."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType):
-            cols.append(F.round(F.col(f.name), digits).alias(f.name))
-        elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.DoubleType):
-            cols.append(F.transform(F.col(f.name), lambda x: F.round(x, digits)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(cols)
+    """Round every double column (also inside arrays and structs) for stable reports."""
+    return df.select([_rounded(F.col(f.name), f.dataType, digits).alias(f.name) for f in df.schema.fields])

@@ -83,8 +83,12 @@ def assert_same_rows(df, sql: str, folder: str, tol: float = 2e-6):
     w = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
     assert len(g) == len(w), f"{len(g)} rows vs {len(w)} expected"
     for a, b in zip(g, w):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert _close(a, b, tol), (a, b)
+
+
+def _close(x, y, tol):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(y))
+    return x == y
