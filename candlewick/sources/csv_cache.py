@@ -26,12 +26,13 @@ def _number(field):
     return F.when((v == "") | (F.lower(v) == "nan"), None).otherwise(v.try_cast("double"))
 
 
-def parse_cache_lines(lines: DataFrame) -> DataFrame:
+def parse_cache_lines(lines: DataFrame, keep_line_no: bool = False) -> DataFrame:
     """Typed bars from (file_name, line_no, line) rows; one row per data line.
 
     A trailing carriage return is removed, line 1 is the header, empty lines
     are skipped, empty fields and 'nan' read as NULL. The header table has
-    one row per file and joins back on file_name.
+    one row per file and joins back on file_name. ``keep_line_no`` keeps
+    each row's line number (for first-line-wins de-duplication).
     """
     clean = lines.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
     headers = clean.filter(F.col("line_no") == 1).select("file_name", F.split("line", ",", -1).alias("__h"))
@@ -45,7 +46,8 @@ def parse_cache_lines(lines: DataFrame) -> DataFrame:
     date = F.to_date(F.substring(F.trim(field(HEADER_NAMES["date"])), 1, 10))
     return joined.select(
         symbol_from_file().alias("symbol"), date.alias("date"),
-        *[_number(field(HEADER_NAMES[c])).alias(c) for c in ("open", "high", "low", "close", "volume")])
+        *[_number(field(HEADER_NAMES[c])).alias(c) for c in ("open", "high", "low", "close", "volume")],
+        *(["line_no"] if keep_line_no else []))
 
 
 def read_cache_folder(spark: SparkSession, folder: str) -> DataFrame:
