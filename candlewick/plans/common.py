@@ -23,7 +23,7 @@ def finish(df: DataFrame) -> DataFrame:
 
 # Clean bars of the price table in DuckDB SQL: usable close, smallest id per
 # (symbol, date), bars numbered by date within the symbol.
-BARS_SQL = """
+BARS_CTE = """
 bars AS (
   SELECT symbol, date, open, high, low, close, volume,
          ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY date) AS rn

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import dataset as ds
-from candlewick.plans.common import BARS_SQL, bars, finish
-from candlewick.plans.indicator_reports import EMA_RECURSIVE_SQL
+from candlewick.plans.common import BARS_CTE, bars, finish
+from candlewick.plans.indicator_reports import EMA_RECURSIVE_CTE
 from candlewick.schemas import FEATURE_COLUMNS
 
 
@@ -68,8 +68,8 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The 17 features and forward label of every clean bar, in DuckDB SQL.
-LABELLED_SQL = f"""
-{EMA_RECURSIVE_SQL},
+LABELLED_CTE = f"""
+{EMA_RECURSIVE_CTE},
 base AS (
   SELECT b.*, r.e12 - r.e26 AS macd, r.sig AS macd_signal,
     close / LAG(close) OVER (PARTITION BY b.symbol ORDER BY date) - 1 AS daily_return,
@@ -112,37 +112,37 @@ labelled AS (SELECT * FROM complete WHERE future_close IS NOT NULL)"""
 _FEATURES_ROUNDED = ", ".join(f"ROUND({c}, 6) AS {c}" for c in FEATURE_COLUMNS)
 
 FEATURE_TABLE_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT symbol, date, {_FEATURES_ROUNDED} FROM complete
 """
 
 LABELLED_SET_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT symbol, date, {_FEATURES_ROUNDED}, ROUND(future_close, 6) AS future_close,
   ROUND(future_return, 6) AS future_return, target
 FROM labelled
 """
 
 FEATURE_MATRIX_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT symbol, date, [{", ".join(f"ROUND({c}, 6)" for c in FEATURE_COLUMNS)}] AS features, target FROM labelled
 """
 
 TIME_SPLIT_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT symbol, date, CASE WHEN date <= DATE '2024-12-25' THEN 'train' ELSE 'test' END AS split, target
 FROM labelled WHERE date <= DATE '2024-12-25' OR date >= DATE '2024-12-26'
 """
 
 LABEL_BALANCE_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT target, COUNT(*) AS n_rows, ROUND(COUNT(*) / SUM(COUNT(*)) OVER (), 6) AS share,
   ROUND(SUM(SUM(target)) OVER () / SUM(COUNT(*)) OVER (), 6) AS buy_rate
 FROM labelled GROUP BY target
 """
 
 SPLIT_SUMMARY_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL},
+WITH RECURSIVE {LABELLED_CTE},
 s AS (SELECT *, CASE WHEN date <= DATE '2024-12-25' THEN 'train' WHEN date >= DATE '2024-12-26' THEN 'test' END AS split
       FROM labelled)
 SELECT split, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS n_rows, ROUND(AVG(target), 6) AS buy_rate
@@ -150,14 +150,14 @@ FROM s WHERE split IS NOT NULL GROUP BY split
 """
 
 CLASS_WEIGHTS_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL}
+WITH RECURSIVE {LABELLED_CTE}
 SELECT COUNT(*) FILTER (WHERE target = 0) AS n_neg, COUNT(*) FILTER (WHERE target = 1) AS n_pos,
   ROUND(COUNT(*) FILTER (WHERE target = 0) / NULLIF(COUNT(*) FILTER (WHERE target = 1), 0), 6) AS scale_pos_weight
 FROM labelled WHERE date <= DATE '2024-12-25'
 """
 
 WALK_FORWARD_FOLDS_SQL = f"""
-WITH RECURSIVE {LABELLED_SQL},
+WITH RECURSIVE {LABELLED_CTE},
 tr AS (SELECT date FROM labelled WHERE date <= DATE '2024-12-25'),
 d AS (SELECT date, ROW_NUMBER() OVER (ORDER BY date) AS rk, COUNT(*) OVER () AS n FROM (SELECT DISTINCT date FROM tr)),
 f AS (

@@ -9,7 +9,7 @@ from candlewick.operators import exploration as ex
 from candlewick.operators import indicators as ind
 from candlewick.operators import universe as uv
 from candlewick.operators.bars import clean_bars
-from candlewick.plans.common import BARS_SQL, bars, finish
+from candlewick.plans.common import BARS_CTE, bars, finish
 from candlewick.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_SUMMARY_SQL = f"""
-WITH {BARS_SQL}
+WITH {BARS_CTE}
 SELECT symbol, COUNT(close) AS n, ROUND(AVG(close), 6) AS mean, ROUND(STDDEV_SAMP(close), 6) AS std,
   ROUND(MIN(close), 6) AS min, ROUND(QUANTILE_CONT(close, 0.25), 6) AS q25, ROUND(QUANTILE_CONT(close, 0.5), 6) AS q50,
   ROUND(QUANTILE_CONT(close, 0.75), 6) AS q75, ROUND(MAX(close), 6) AS max
@@ -64,7 +64,7 @@ FROM bars GROUP BY symbol
 """
 
 RETURN_STATS_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 r AS (SELECT symbol, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r FROM bars)
 SELECT symbol, COUNT(r) AS n, ROUND(AVG(r) * 252, 6) AS ann_mean, ROUND(STDDEV_SAMP(r) * SQRT(252), 6) AS ann_vol,
   ROUND(CASE WHEN COUNT(r) < 3 THEN NULL WHEN STDDEV_SAMP(r) = 0 THEN 0 ELSE SKEWNESS(r) END, 6) AS skew,
@@ -73,7 +73,7 @@ FROM r GROUP BY symbol
 """
 
 RETURN_HISTOGRAM_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 r AS (SELECT symbol, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r FROM bars),
 b AS (SELECT symbol, r, MIN(r) OVER (PARTITION BY symbol) AS lo, MAX(r) OVER (PARTITION BY symbol) AS hi FROM r WHERE r IS NOT NULL),
 c AS (SELECT symbol, lo, hi, CAST(CASE WHEN hi = lo THEN 1 ELSE LEAST(FLOOR((r - lo) / (hi - lo) * 50) + 1, 50) END AS INTEGER) AS bin FROM b)
@@ -83,7 +83,7 @@ FROM c GROUP BY symbol, bin
 
 # Watchlist entries: split on commas, stripped of Unicode white space,
 # upper-cased, empty entries dropped, repeats once.
-WATCHLIST_ENTRIES_SQL = r"""
+WATCHLIST_ENTRIES_CTE = r"""
 entries AS (
   SELECT DISTINCT watchlist_id, e AS symbol FROM (
     SELECT watchlist_id,
@@ -99,12 +99,12 @@ known AS (
 )"""
 
 WATCHLIST_SYMBOLS_SQL = f"""
-WITH {WATCHLIST_ENTRIES_SQL}
+WITH {WATCHLIST_ENTRIES_CTE}
 SELECT watchlist_id, symbol, symbol IN (SELECT symbol FROM listings WHERE symbol IS NOT NULL) AS known FROM entries
 """
 
 UNIVERSE_FILTER_SQL = f"""
-WITH {BARS_SQL}, {WATCHLIST_ENTRIES_SQL}
+WITH {BARS_CTE}, {WATCHLIST_ENTRIES_CTE}
 SELECT k.watchlist_id, b.symbol, b.date, b.open, b.high, b.low, b.close, b.volume
 FROM known k JOIN bars b ON b.symbol = k.symbol
 WHERE CASE WHEN k.lookback_days IS NULL
@@ -113,7 +113,7 @@ WHERE CASE WHEN k.lookback_days IS NULL
 """
 
 PRICE_PANEL_SQL = f"""
-WITH {BARS_SQL}, {WATCHLIST_ENTRIES_SQL},
+WITH {BARS_CTE}, {WATCHLIST_ENTRIES_CTE},
 lists AS (SELECT watchlist_id, LIST_SORT(LIST(symbol)) AS symbols FROM known GROUP BY watchlist_id),
 inrange AS (
   SELECT k.watchlist_id, b.date, b.symbol, b.close FROM known k JOIN bars b ON b.symbol = k.symbol
@@ -131,7 +131,7 @@ GROUP BY c.watchlist_id, c.date
 """
 
 PRICE_CORRELATION_SQL = f"""
-WITH {BARS_SQL}, {WATCHLIST_ENTRIES_SQL},
+WITH {BARS_CTE}, {WATCHLIST_ENTRIES_CTE},
 inrange AS (
   SELECT k.watchlist_id, b.date, b.symbol, b.close FROM known k JOIN bars b ON b.symbol = k.symbol
   WHERE b.date >= k.start_date AND (k.end_date IS NULL OR b.date < k.end_date)

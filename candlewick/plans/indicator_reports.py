@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators.evaluation import trade_stats
-from candlewick.plans.common import BARS_SQL, bars, finish
+from candlewick.plans.common import BARS_CTE, bars, finish
 from candlewick.schemas import FEATURE_COLUMNS
 
 
@@ -94,7 +94,7 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OVERSOLD_BACKTEST_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 d AS (
   SELECT *, COALESCE(close - LAG(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS chg FROM bars
 ),
@@ -119,7 +119,7 @@ FROM t WHERE rsi < 30 GROUP BY symbol
 """
 
 SMA_SQL = f"""
-WITH {BARS_SQL}
+WITH {BARS_CTE}
 SELECT symbol, date, close,
   ROUND(CASE WHEN rn >= 20 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END, 6) AS sma_20,
   ROUND(CASE WHEN rn >= 50 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END, 6) AS sma_50,
@@ -128,13 +128,13 @@ FROM bars
 """
 
 DAILY_RETURN_SQL = f"""
-WITH {BARS_SQL}
+WITH {BARS_CTE}
 SELECT symbol, date, close, ROUND(close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1, 6) AS daily_return
 FROM bars
 """
 
 VOLATILITY_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 r AS (SELECT *, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS daily_return FROM bars)
 SELECT symbol, date, ROUND(daily_return, 6) AS daily_return,
   ROUND(CASE WHEN COUNT(daily_return) OVER w >= 20 THEN STDDEV_SAMP(daily_return) OVER w END, 6) AS volatility
@@ -142,13 +142,13 @@ FROM r WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING
 """
 
 DRAWDOWN_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 p AS (SELECT *, MAX(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM bars)
 SELECT symbol, date, close, peak, ROUND((close - peak) / peak, 6) AS drawdown FROM p
 """
 
 RSI_SIMPLE_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 d AS (SELECT *, COALESCE(close - LAG(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS chg FROM bars),
 g AS (
   SELECT *,
@@ -164,8 +164,8 @@ FROM g
 # Recursive EMAs in DuckDB, independent of the blocked window method:
 # spans 12 and 26 of close, the span-9 signal of their difference, and the
 # Wilder (alpha 1/14) averages of gains and losses, all seeded on row 1.
-EMA_RECURSIVE_SQL = f"""
-{BARS_SQL},
+EMA_RECURSIVE_CTE = f"""
+{BARS_CTE},
 chg AS (
   SELECT *, COALESCE(close - LAG(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS d FROM bars
 ),
@@ -183,27 +183,27 @@ rec AS (
 )"""
 
 EMA_SQL = f"""
-WITH RECURSIVE {EMA_RECURSIVE_SQL}
+WITH RECURSIVE {EMA_RECURSIVE_CTE}
 SELECT b.symbol, b.date, ROUND(e12, 6) AS ema_12, ROUND(e26, 6) AS ema_26
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
 MACD_SQL = f"""
-WITH RECURSIVE {EMA_RECURSIVE_SQL}
+WITH RECURSIVE {EMA_RECURSIVE_CTE}
 SELECT b.symbol, b.date, ROUND(e12 - e26, 6) AS macd, ROUND(sig, 6) AS macd_signal
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
 RSI_WILDER_SQL = f"""
-WITH RECURSIVE {EMA_RECURSIVE_SQL}
+WITH RECURSIVE {EMA_RECURSIVE_CTE}
 SELECT b.symbol, b.date,
   ROUND(CASE WHEN b.rn >= 14 THEN CASE WHEN wl = 0 THEN 100.0 ELSE 100 - 100 / (1 + wg / wl) END END, 6) AS rsi_wilder
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
 # MACD 12/26/9 with warm-up: the signal recursion starts on row 26.
-MACD_WARM_RECURSIVE_SQL = f"""
-{EMA_RECURSIVE_SQL},
+MACD_WARM_RECURSIVE_CTE = f"""
+{EMA_RECURSIVE_CTE},
 w AS (
   SELECT r.symbol, r.rn, r.e12, r.e26, r.wg, r.wl, b.date, CASE WHEN r.rn >= 26 THEN r.e12 - r.e26 END AS m
   FROM rec r JOIN bars b ON b.symbol = r.symbol AND b.rn = r.rn
@@ -216,7 +216,7 @@ s AS (
 )"""
 
 MACD_WARM_SQL = f"""
-WITH RECURSIVE {MACD_WARM_RECURSIVE_SQL}
+WITH RECURSIVE {MACD_WARM_RECURSIVE_CTE}
 SELECT w.symbol, w.date, ROUND(w.m, 6) AS macd,
   ROUND(CASE WHEN w.rn >= 34 THEN s.sig END, 6) AS macd_signal,
   ROUND(CASE WHEN w.rn >= 34 THEN w.m - s.sig END, 6) AS macd_diff
@@ -224,7 +224,7 @@ FROM w LEFT JOIN s ON s.symbol = w.symbol AND s.rn = w.rn
 """
 
 LATEST_INDICATORS_SQL = f"""
-WITH RECURSIVE {MACD_WARM_RECURSIVE_SQL},
+WITH RECURSIVE {MACD_WARM_RECURSIVE_CTE},
 x AS (
   SELECT w.symbol, w.date,
     CASE WHEN w.rn >= 14 THEN CASE WHEN wl = 0 THEN 100.0 ELSE 100 - 100 / (1 + wg / wl) END END AS rsi_wilder,
@@ -239,7 +239,7 @@ FROM x WHERE k = 1
 """
 
 BOLLINGER_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 s AS (
   SELECT symbol, date,
     CASE WHEN COUNT(close) OVER w >= 20 THEN AVG(close) OVER w END AS mid,
@@ -252,7 +252,7 @@ FROM s
 """
 
 BOLLINGER_POP_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 s AS (
   SELECT symbol, date,
     CASE WHEN COUNT(close) OVER w >= 20 THEN AVG(close) OVER w END AS mid,
@@ -264,7 +264,7 @@ FROM s
 """
 
 ROLLING_SHARPE_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 r AS (SELECT *, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret FROM bars),
 s AS (
   SELECT symbol, date,
@@ -276,7 +276,7 @@ SELECT symbol, date, ROUND(m / NULLIF(sd, 0) * SQRT(252), 6) AS rolling_sharpe F
 """
 
 FORWARD_LABEL_SQL = f"""
-WITH {BARS_SQL},
+WITH {BARS_CTE},
 f AS (SELECT *, LEAD(close, 7) OVER (PARTITION BY symbol ORDER BY date) AS future_close FROM bars)
 SELECT symbol, date, close, future_close, ROUND((future_close - close) / close, 6) AS future_return,
   CAST((future_close - close) / close > 0.03 AS INTEGER) AS target

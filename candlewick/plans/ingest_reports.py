@@ -73,7 +73,7 @@ def refresh_ranges(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 
 # Conformed extract rows, validity and the first valid delivery per
 # (symbol, date), in DuckDB SQL.
-EXTRACTS_SQL = r"""
+EXTRACTS_CTE = r"""
 conf AS (
   SELECT extract_id, received_at, symbol AS raw_symbol, ts,
     UPPER(REGEXP_REPLACE(symbol, '^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$', '', 'g')) AS symbol,
@@ -97,22 +97,22 @@ win AS (
 )"""
 
 BARS_INGEST_SQL = f"""
-WITH {EXTRACTS_SQL}
+WITH {EXTRACTS_CTE}
 SELECT symbol, date, open, high, low, close, volume FROM win
 """
 
 BAR_REJECTS_SQL = f"""
-WITH {EXTRACTS_SQL}
+WITH {EXTRACTS_CTE}
 SELECT extract_id, raw_symbol AS symbol, ts, reason FROM val WHERE reason IS NOT NULL
 """
 
 CONFORM_SCHEMA_SQL = f"""
-WITH {EXTRACTS_SQL}
+WITH {EXTRACTS_CTE}
 SELECT symbol, date, open, high, low, close, volume FROM conf
 """
 
 BAR_QUALITY_REPORT_SQL = f"""
-WITH {EXTRACTS_SQL},
+WITH {EXTRACTS_CTE},
 r AS (SELECT extract_id, COUNT(*) AS n_rows FROM bar_extracts GROUP BY extract_id),
 d AS (SELECT extract_id, COUNT(*) AS n_distinct FROM (SELECT DISTINCT * FROM bar_extracts) GROUP BY extract_id),
 i AS (SELECT extract_id, COUNT(*) AS n_invalid FROM val WHERE reason IS NOT NULL GROUP BY extract_id),
@@ -123,13 +123,13 @@ FROM r JOIN d USING (extract_id) LEFT JOIN i USING (extract_id) LEFT JOIN f USIN
 """
 
 NEW_ROWS_ONLY_SQL = f"""
-WITH {EXTRACTS_SQL}
+WITH {EXTRACTS_CTE}
 SELECT symbol, date, open, high, low, close, volume FROM win w
 WHERE NOT EXISTS (SELECT 1 FROM bar_store s WHERE s.symbol = w.symbol AND s.date = w.date)
 """
 
 MERGE_HISTORY_SQL = f"""
-WITH {EXTRACTS_SQL},
+WITH {EXTRACTS_CTE},
 st AS (
   SELECT symbol, date, open, high, low, close, volume FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY id) AS k FROM bar_store) WHERE k = 1

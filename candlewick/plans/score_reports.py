@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
 from candlewick.operators.dataset import TEST_START, TRAIN_END
-from candlewick.plans.common import BARS_SQL, bars, finish
+from candlewick.plans.common import BARS_CTE, bars, finish
 from candlewick.schemas import PREDICTIONS
 from candlewick.session import run_folder
 from candlewick.sources import sinks
@@ -110,8 +110,8 @@ def results_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 # Latest score per (symbol, date) of model gbt_v1 joined with each clean
 # bar's 7-bar forward label, in DuckDB SQL.
-SCORED_SQL = f"""
-{BARS_SQL},
+SCORED_CTE = f"""
+{BARS_CTE},
 s AS (
   SELECT symbol, date, score FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY scored_at DESC, score_id DESC) AS k
@@ -129,19 +129,19 @@ sl AS (
 te AS (SELECT *, CAST(score >= 0.5 AS INTEGER) AS prediction FROM sl WHERE date >= DATE '2024-12-26')"""
 
 THRESHOLD_SIGNAL_SQL = f"""
-WITH {SCORED_SQL}
+WITH {SCORED_CTE}
 SELECT symbol, date, score, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS prediction,
   CASE WHEN score >= 0.5 THEN 'BUY' ELSE 'HOLD' END AS signal
 FROM s
 """
 
 SIGNAL_FILTER_SQL = f"""
-WITH {SCORED_SQL}
+WITH {SCORED_CTE}
 SELECT symbol, date, score, 'BUY' AS signal FROM s WHERE score >= 0.5 AND score >= 0.0
 """
 
 CONFUSION_MATRIX_SQL = f"""
-WITH {SCORED_SQL}
+WITH {SCORED_CTE}
 SELECT COUNT(*) FILTER (WHERE target = 0 AND prediction = 0) AS tn,
   COUNT(*) FILTER (WHERE target = 0 AND prediction = 1) AS fp,
   COUNT(*) FILTER (WHERE target = 1 AND prediction = 0) AS fn,
@@ -165,14 +165,14 @@ m AS (
 )"""
 
 CLASSIFICATION_METRICS_SQL = f"""
-WITH {SCORED_SQL}, {_COUNTS}
+WITH {SCORED_CTE}, {_COUNTS}
 SELECT ROUND(accuracy, 6) AS accuracy, ROUND(p1, 6) AS precision, ROUND(r1, 6) AS recall,
   ROUND(COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0), 6) AS f1
 FROM m
 """
 
 CLASSIFICATION_REPORT_SQL = f"""
-WITH {SCORED_SQL}, {_COUNTS},
+WITH {SCORED_CTE}, {_COUNTS},
 f AS (SELECT *, COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f0, COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1,
         tn + fp AS s0, tp + fn AS s1 FROM m)
 SELECT 'Don''t Buy' AS label, ROUND(p0, 6) AS precision, ROUND(r0, 6) AS recall, ROUND(f0, 6) AS f1, s0 AS support FROM f
@@ -187,7 +187,7 @@ UNION ALL SELECT 'weighted avg', ROUND(COALESCE((p0 * s0 + p1 * s1) / NULLIF(s0
 # Exact AUC by brute force over all (positive, negative) pairs: the share of
 # pairs where the positive scores higher, ties counting one half.
 ROC_AUC_SQL = f"""
-WITH {SCORED_SQL},
+WITH {SCORED_CTE},
 pos AS (SELECT score FROM te WHERE target = 1), neg AS (SELECT score FROM te WHERE target = 0),
 cnt AS (SELECT (SELECT COUNT(*) FROM pos) AS n_pos, (SELECT COUNT(*) FROM neg) AS n_neg),
 pairs AS (
@@ -202,7 +202,7 @@ _TRADES = """
 tr AS (SELECT future_return AS r FROM te WHERE score >= 0.5)"""
 
 TRADING_METRICS_SQL = f"""
-WITH {SCORED_SQL}, {_TRADES}
+WITH {SCORED_CTE}, {_TRADES}
 SELECT COUNT(r) AS n_trades, COUNT(*) FILTER (WHERE r > 0.03) AS n_winners,
   ROUND(COALESCE(COUNT(*) FILTER (WHERE r > 0.03) / NULLIF(COUNT(r), 0), 0), 6) AS win_rate,
   ROUND(COALESCE(AVG(r), 0), 6) AS avg_return, ROUND(COALESCE(QUANTILE_CONT(r, 0.5), 0), 6) AS median_return,
@@ -212,7 +212,7 @@ FROM tr
 """
 
 THRESHOLD_SWEEP_SQL = f"""
-WITH {SCORED_SQL},
+WITH {SCORED_CTE},
 t AS (SELECT UNNEST([0.4, 0.5, 0.6]) AS threshold)
 SELECT CAST(t.threshold AS DOUBLE) AS threshold, COUNT(te.score) AS n_trades,
   ROUND(COALESCE(COUNT(*) FILTER (WHERE te.future_return > 0.03) / NULLIF(COUNT(te.score), 0), 0), 6) AS win_rate,
@@ -223,7 +223,7 @@ GROUP BY t.threshold
 """
 
 METRICS_REPORT_SQL = f"""
-WITH {SCORED_SQL},
+WITH {SCORED_CTE},
 sp AS (
   SELECT *, CASE WHEN date <= DATE '2024-12-25' THEN 'train' ELSE 'test' END AS split,
     CAST(score >= 0.5 AS INTEGER) AS prediction
@@ -259,6 +259,6 @@ FROM (
 """
 
 RESULTS_CSV_SQL = f"""
-WITH {SCORED_SQL}
+WITH {SCORED_CTE}
 SELECT symbol, date, target, future_return, score AS pred_proba, CAST(score > 0.5 AS INTEGER) AS prediction FROM sl
 """

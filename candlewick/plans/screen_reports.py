@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators import scores as sc
-from candlewick.plans.common import BARS_SQL, bars, finish
+from candlewick.plans.common import BARS_CTE, bars, finish
 from candlewick.sources.tables import read_table
 
 
@@ -46,8 +46,8 @@ def confidence_histogram(spark: SparkSession, data_dir: str, bins: int = 20) ->
 
 
 # Each symbol's latest-date score of model gbt_v1 (null scores dropped first).
-SCREEN_SQL = f"""
-{BARS_SQL},
+SCREEN_CTE = f"""
+{BARS_CTE},
 s AS (
   SELECT symbol, date, score FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY scored_at DESC, score_id DESC) AS k
@@ -60,14 +60,14 @@ scr AS (
 )"""
 
 RANKED_SIGNALS_SQL = f"""
-WITH {SCREEN_SQL}
+WITH {SCREEN_CTE}
 SELECT symbol, date, confidence, signal,
   CAST(ROW_NUMBER() OVER (ORDER BY confidence DESC, symbol) AS INTEGER) AS rank
 FROM scr WHERE confidence >= 0.0
 """
 
 TOP_BUYS_SQL = f"""
-WITH {SCREEN_SQL}
+WITH {SCREEN_CTE}
 SELECT * FROM (
   SELECT symbol, date, confidence, CAST(ROW_NUMBER() OVER (ORDER BY confidence DESC, symbol) AS INTEGER) AS rank
   FROM scr WHERE signal = 'BUY'
@@ -75,7 +75,7 @@ SELECT * FROM (
 """
 
 SIGNAL_SUMMARY_SQL = f"""
-WITH {SCREEN_SQL},
+WITH {SCREEN_CTE},
 chg AS (SELECT symbol, date, (close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1) * 100 AS pc FROM bars)
 SELECT COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE signal = 'BUY') AS n_buys,
   ROUND(COUNT(*) FILTER (WHERE signal = 'BUY') / NULLIF(COUNT(*), 0), 6) AS buy_share,
@@ -85,7 +85,7 @@ FROM scr LEFT JOIN chg USING (symbol, date)
 """
 
 CONFIDENCE_HISTOGRAM_SQL = f"""
-WITH {SCREEN_SQL},
+WITH {SCREEN_CTE},
 b AS (SELECT signal, CAST(LEAST(FLOOR(confidence * 20) + 1, 20) AS INTEGER) AS bin FROM scr)
 SELECT signal, bin, ROUND((bin - 1) / 20, 6) AS bin_low, COUNT(*) AS n FROM b GROUP BY signal, bin
 """

@@ -26,7 +26,7 @@ def prices_create(spark: SparkSession, data_dir: str, replace: bool = False) ->
 
 
 # Typed bars of the CSV cache, columns matched by header name per file.
-CACHE_BARS_SQL = r"""
+CACHE_BARS_CTE = r"""
 cl AS (SELECT file_name, line_no, REGEXP_REPLACE(line, '\r$', '') AS line FROM cache_lines),
 h AS (SELECT file_name, STRING_SPLIT(line, ',') AS hdr FROM cl WHERE line_no = 1),
 d AS (SELECT cl.file_name, cl.line_no, STRING_SPLIT(cl.line, ',') AS f, h.hdr
@@ -52,7 +52,7 @@ cache_bars AS (
 )"""
 
 BARS_CSV_SCAN_SQL = f"""
-WITH {CACHE_BARS_SQL}
+WITH {CACHE_BARS_CTE}
 SELECT symbol, date, ROUND(open, 6) AS open, ROUND(high, 6) AS high, ROUND(low, 6) AS low, ROUND(close, 6) AS close,
   ROUND(volume, 6) AS volume
 FROM cache_bars

@@ -45,7 +45,7 @@ def text_polarity(text: Column, pol: Column, neg: Column) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
     def contribution(w, i):
-        p = pol.getItem(w)
+        p = pol[w]
         flip = F.when((i > 0) & F.array_contains(neg, F.element_at(words, F.greatest(i, F.lit(1)))),
                       F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
         return p * flip
