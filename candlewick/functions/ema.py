@@ -32,41 +32,62 @@ def block_length(alpha: float) -> int:
     return max(1, int(math.ceil(20.0 / -math.log(r))))
 
 
-def with_ema(df: DataFrame, value: str | Column, alpha: float, out: str, index: str,
-             keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Add column ``out``: the EMA of ``value`` along 0-based ``index`` per ``keys``.
+def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], index: str,
+              keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add one EMA column per ``(value, alpha, out)`` along 0-based ``index`` per ``keys``.
 
     Rows whose ``index`` is negative or NULL are outside the series and get
-    NULL; the series starts (``y = x``) on the row with index 0.
+    NULL; the series starts (``y = x``) on the row with index 0. All EMAs
+    share four projections written as SQL expressions, which keeps both the
+    analysed plan and the number of driver-to-JVM calls small.
     """
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must be in (0, 1]")
-    x = F.col(value) if isinstance(value, str) else value
-    i = F.col(index)
-    inside = i.isNotNull() & (i >= 0)
-    if alpha == 1.0:
-        return df.withColumn(out, F.when(inside, x))
-    r = 1.0 - alpha
-    b = block_length(alpha)
-    tag = f"__{out}"
-    blk, j, loc, end = f"{tag}_blk", f"{tag}_j", f"{tag}_loc", f"{tag}_end"
-    keys = list(keys)
-    order = [F.col(blk), i]
-    in_block = Window.partitionBy(*keys, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    series = Window.partitionBy(*keys).orderBy(*order)
-    before = series.rowsBetween(Window.unboundedPreceding, -1)
-    u = F.when(i == 0, x).otherwise(F.lit(alpha) * x)
-    df = (df
-          .withColumn(blk, F.when(inside, F.floor(i / b)).otherwise(F.lit(-1)).cast("long"))
-          .withColumn(j, F.when(inside, i - F.col(blk) * b))
-          .withColumn(loc, F.when(inside, F.pow(F.lit(r), F.col(j)) *
-                                  F.sum(F.when(inside, u * F.pow(F.lit(r), -F.col(j)))).over(in_block)))
-          .withColumn(end, F.when(F.col(j) == b - 1,
-                                  F.col(loc) + F.lit(r ** b) * F.coalesce(F.lag(loc, b).over(series), F.lit(0.0))))
-          .withColumn(out, F.when(inside, F.col(loc) + F.pow(F.lit(r), F.col(j) + 1) *
-                                  F.coalesce(F.last(end, ignorenulls=True).over(before), F.lit(0.0))))
-          )
-    return df.drop(blk, j, loc, end)
+    i = f"`{index}`"
+    inside = f"({i} IS NOT NULL AND {i} >= 0)"
+    part = ", ".join(f"`{k}`" for k in keys)
+    steps: list[dict[str, Column]] = [{}, {}, {}, {}]
+    temps: list[str] = []
+    for n, (value, alpha, out) in enumerate(specs):
+        if not 0.0 < alpha <= 1.0:
+            raise ValueError("alpha must be in (0, 1]")
+        if isinstance(value, str):
+            x = f"`{value}`"
+        else:
+            x = f"`__{out}_x`"
+            df = df.withColumn(f"__{out}_x", value)
+            temps.append(f"__{out}_x")
+        if alpha == 1.0:
+            steps[3][out] = F.expr(f"CASE WHEN {inside} THEN {x} END")
+            continue
+        r = repr(1.0 - alpha)
+        b = block_length(alpha)
+        rb = repr((1.0 - alpha) ** b)
+        blk, j, loc, end = (f"__{out}_{t}" for t in ("blk", "j", "loc", "end"))
+        temps += [blk, j, loc, end]
+        order = f"ORDER BY `{blk}`, {i}"
+        in_block = f"(PARTITION BY {part}, `{blk}` {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        series = f"(PARTITION BY {part} {order})"
+        before = f"(PARTITION BY {part} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        u = f"(CASE WHEN {i} = 0 THEN {x} ELSE {alpha!r} * {x} END)"
+        steps[0][blk] = F.expr(f"CAST(CASE WHEN {inside} THEN floor({i} / {b}) ELSE -1 END AS BIGINT)")
+        steps[1][j] = F.expr(f"CASE WHEN {inside} THEN {i} - `{blk}` * {b} END")
+        steps[1][loc] = F.expr(
+            f"CASE WHEN {inside} THEN pow({r}, {i} - `{blk}` * {b}) * "
+            f"sum(CASE WHEN {inside} THEN {u} * pow({r}, -({i} - `{blk}` * {b})) END) OVER {in_block} END")
+        steps[2][end] = F.expr(
+            f"CASE WHEN `{j}` = {b - 1} THEN `{loc}` + {rb} * coalesce(lag(`{loc}`, {b}) OVER {series}, 0D) END")
+        steps[3][out] = F.expr(
+            f"CASE WHEN {inside} THEN `{loc}` + pow({r}, `{j}` + 1) * "
+            f"coalesce(last(`{end}`, true) OVER {before}, 0D) END")
+    for cols in steps:
+        if cols:
+            df = df.withColumns(cols)
+    return df.drop(*temps)
+
+
+def with_ema(df: DataFrame, value: str | Column, alpha: float, out: str, index: str,
+             keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add column ``out``: the EMA of ``value`` along 0-based ``index`` per ``keys``."""
+    return with_emas(df, [(value, alpha, out)], index, keys)
 
 
 def span_alpha(span: float) -> float:

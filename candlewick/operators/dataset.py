@@ -19,10 +19,8 @@ TEST_START = dt.date(2024, 12, 26)
 
 
 def complete(cols=FEATURE_COLUMNS) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return cond
+    """All ``cols`` defined: not NULL and not NaN (one SQL predicate)."""
+    return F.expr(" AND ".join(f"(`{c}` IS NOT NULL AND NOT isnan(`{c}`))" for c in cols))
 
 
 def feature_rows(bars: DataFrame, width: str = "relative") -> DataFrame:

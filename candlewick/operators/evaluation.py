@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.order_stats import exact_quantile
+
 WEEKLY_SHARPE = math.sqrt(52)
 DAILY_SHARPE = math.sqrt(252)
 METRIC_NAMES = ["Accuracy", "Precision", "Recall", "F1 Score", "ROC AUC"]
@@ -31,13 +33,18 @@ def trade_stats(trades: DataFrame, ret: str = "future_return", keys: Sequence[st
     """n_trades, n_winners, win_rate, avg/median/std of return and Sharpe.
 
     Sharpe = avg / std * ``annualise``, 0 unless std > 0. With no trades a
-    global summary is all zeros; grouped summaries omit empty groups.
+    global summary is all zeros; grouped summaries omit empty groups. Grouped
+    medians use Spark's exact percentile per group (a symbol's trades are
+    bounded by its trading days); the ungrouped median is found by
+    ``exact_quantile``, which never gathers the column in one task.
     """
     r = F.col(ret)
     aggs = [F.count(r).alias("n_trades"), F.count_if(r > win_threshold).alias("n_winners"),
             F.avg(r).alias("avg_return")]
-    if with_median:
+    if with_median and keys:
         aggs.append(F.percentile(r, 0.5).alias("median_return"))
+    elif with_median:
+        aggs.append(F.lit(exact_quantile(trades, ret, 0.5)).cast("double").alias("median_return"))
     aggs.append(F.stddev_samp(r).alias("std_return"))
     out = trades.groupBy(*keys).agg(*aggs)
     sd = F.col("std_return")

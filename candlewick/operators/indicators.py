@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ema import span_alpha, with_ema
+from candlewick.functions.ema import span_alpha, with_ema, with_emas
 from candlewick.operators.bars import by_symbol
 
 TRADING_DAYS = 252
@@ -27,10 +27,18 @@ def cumulative() -> Window:
     return by_symbol().rowsBetween(Window.unboundedPreceding, 0)
 
 
-def rolling(fn, x: Column, n: int, min_rows: int | None = None) -> Column:
-    """``fn(x)`` over the last ``n`` rows, NULL until ``min_rows`` non-null values."""
+def rolling(fn, x: Column | str, n: int, min_rows: int | None = None) -> Column:
+    """``fn(x)`` over the last ``n`` rows, NULL until ``min_rows`` non-null values.
+
+    ``fn`` is a SQL aggregate name (or a pyspark function, for Column input)
+    and ``x`` a SQL expression; the whole guarded window is one expression.
+    """
+    m = min_rows or n
+    if isinstance(fn, str) and isinstance(x, str):
+        w = f"(PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        return F.expr(f"CASE WHEN count({x}) OVER {w} >= {m} THEN {fn}({x}) OVER {w} END")
     w = frame(n)
-    return F.when(F.count(x).over(w) >= (min_rows or n), fn(x).over(w))
+    return F.when(F.count(x).over(w) >= m, fn(x).over(w))
 
 
 def add_sma(df: DataFrame, windows=(20, 50, 200), col: str = "close") -> DataFrame:
@@ -74,9 +82,7 @@ def add_rsi_simple(df: DataFrame, n: int = 14, col: str = "close", out: str = "r
 def add_ema(df: DataFrame, spans=(12, 26), col: str = "close", rn: str = "rn") -> DataFrame:
     """EMAs with y1 = x1 and no warm-up, one column ``ema_<span>`` each."""
     df = df.withColumn("__i", F.col(rn) - 1)
-    for s in spans:
-        df = with_ema(df, col, span_alpha(s), f"ema_{s}", "__i")
-    return df.drop("__i")
+    return with_emas(df, [(col, span_alpha(s), f"ema_{s}") for s in spans], "__i").drop("__i")
 
 
 def add_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, col: str = "close",
@@ -112,11 +118,9 @@ def add_rsi_wilder(df: DataFrame, n: int = 14, col: str = "close", rn: str = "rn
                    out: str = "rsi_wilder") -> DataFrame:
     """RSI whose gain and loss averages are EMAs with alpha 1/n starting at 0."""
     d = _price_change(col)
-    df = (df.withColumn("__gain", F.greatest(d, F.lit(0.0)))
-          .withColumn("__loss", F.greatest(-d, F.lit(0.0)))
-          .withColumn("__i", F.col(rn) - 1))
-    df = with_ema(df, "__gain", 1.0 / n, "__G", "__i")
-    df = with_ema(df, "__loss", 1.0 / n, "__L", "__i")
+    df = df.withColumns({"__gain": F.greatest(d, F.lit(0.0)), "__loss": F.greatest(-d, F.lit(0.0)),
+                         "__i": F.col(rn) - 1})
+    df = with_emas(df, [("__gain", 1.0 / n, "__G"), ("__loss", 1.0 / n, "__L")], "__i")
     rsi = F.when(F.col("__L") == 0, F.lit(100.0)).otherwise(100 - 100 / (1 + F.col("__G") / F.col("__L")))
     return df.withColumn(out, F.when(F.col(rn) >= n, rsi)).drop("__gain", "__loss", "__i", "__G", "__L")
 
@@ -153,12 +157,37 @@ def add_forward_label(df: DataFrame, horizon: int = 7, threshold: float = 0.03,
 
 
 def add_features(df: DataFrame, rn: str = "rn", width: str = "relative") -> DataFrame:
-    """The 17 model features over full history (bars must carry ``rn``)."""
-    df = add_sma(df)
-    df = add_daily_return(df)
-    df = add_volatility(df)
-    df = add_drawdown(df).drop("peak")
-    df = add_rsi_simple(df)
-    df = add_macd(df, rn=rn)
-    df = add_bollinger(df, width=width).drop("bb_middle")
-    return df
+    """The 17 model features over full history (bars must carry ``rn``).
+
+    Independent window columns are added in one projection each step, so
+    the analysed plan stays shallow; Spark still fuses all frames that share
+    the symbol/date ordering into a few window operators over one exchange.
+    """
+    chg = "coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY date), 0D)"
+    df = df.withColumns({
+        **{f"sma_{n}": rolling("avg", "close", n) for n in (20, 50, 200)},
+        "daily_return": F.expr("try_divide(close, lag(close) OVER (PARTITION BY symbol ORDER BY date)) - 1"),
+        "__peak": F.expr("max(close) OVER (PARTITION BY symbol ORDER BY date "
+                         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),
+        "__chg": F.expr(chg),
+        "__sd": rolling("stddev_samp", "close", 20),
+        "__i": F.expr(f"`{rn}` - 1"),
+    })
+    df = df.withColumns({
+        "__g": rolling("avg", "greatest(__chg, 0D)", 14),
+        "__l": rolling("avg", "greatest(-__chg, 0D)", 14),
+        "volatility": rolling("stddev_samp", "daily_return", 20),
+        "drawdown": F.expr("(close - __peak) / __peak"),
+        "bb_upper": F.expr("sma_20 + 2 * __sd"),
+        "bb_lower": F.expr("sma_20 - 2 * __sd"),
+    })
+    bb_width = "try_divide(bb_upper - bb_lower, sma_20)" if width == "relative" else "bb_upper - bb_lower"
+    df = df.withColumns({
+        "rsi": F.expr("CASE WHEN __l = 0 THEN CASE WHEN __g > 0 THEN 100D END "
+                      "ELSE 100 - 100 / (1 + __g / __l) END"),
+        "bb_width": F.expr(bb_width),
+    })
+    df = with_emas(df, [("close", span_alpha(12), "__e12"), ("close", span_alpha(26), "__e26")], "__i")
+    df = df.withColumn("macd", F.expr("__e12 - __e26"))
+    df = with_ema(df, "macd", span_alpha(9), "macd_signal", "__i")
+    return df.drop("__peak", "__chg", "__g", "__l", "__sd", "__i", "__e12", "__e26")
