@@ -84,21 +84,25 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
 SCORE_BUCKETS = 4096
 
 
-def roc_auc(df: DataFrame, label: str = "target", score: str = "score", keys: Sequence[str] = ()) -> DataFrame:
-    """Exact ROC AUC per ``keys``: P(score_pos > score_neg) + 0.5 P(tie).
+def score_counts(df: DataFrame, label: str = "target", score: str = "score", keys: Sequence[str] = (),
+                 extra: Sequence[str] = ()) -> DataFrame:
+    """Positives and negatives per distinct score (and ``extra`` columns), map-side combined."""
+    s = F.col(score)
+    return (df.filter(s.isNotNull() & F.col(label).isNotNull())
+            .groupBy(*keys, *extra, score)
+            .agg(F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg")))
 
-    Rows collapse to distinct scores first (partial aggregation). Negatives
-    ranked below each score come from a running sum inside a fixed value
-    bucket plus the bucket's offset; the offsets table has at most
-    ``SCORE_BUCKETS + 1`` rows per key, so it is broadcast. No step gathers
-    the scored rows in one task. NULL when either class is absent.
+
+def auc_from_counts(per: DataFrame, score: str = "score", keys: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC per ``keys`` from (score, __pos, __neg) rows with distinct scores per key.
+
+    Negatives ranked below each score come from a running sum inside a fixed
+    value bucket plus the bucket's offset; the offsets table has at most
+    ``SCORE_BUCKETS + 1`` rows per key, so it is broadcast.
     """
     keys = list(keys)
     s = F.col(score)
-    per = (df.filter(s.isNotNull() & F.col(label).isNotNull())
-           .groupBy(*keys, score)
-           .agg(F.count_if(F.col(label) == 1).alias("__pos"), F.count_if(F.col(label) != 1).alias("__neg"))
-           .withColumn("__bkt", F.least(F.greatest(F.floor(s * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS))))
+    per = per.withColumn("__bkt", F.least(F.greatest(F.floor(s * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS)))
     inside = Window.partitionBy(*keys, "__bkt").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("__below", F.coalesce(F.sum("__neg").over(inside), F.lit(0)))
     buckets = per.groupBy(*keys, "__bkt").agg(F.sum("__neg").alias("__bneg"))
@@ -110,16 +114,23 @@ def roc_auc(df: DataFrame, label: str = "target", score: str = "score", keys: Se
                                     F.sum("__neg").alias("n_neg"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("__u") / (F.col("n_pos").cast("double") * F.col("n_neg")))
-    return out.select(*keys, auc.alias("roc_auc"), F.col("n_pos").cast("long"), F.col("n_neg").cast("long"))
+    return out.select(*keys, auc.alias("roc_auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
+                      F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"))
+
+
+def roc_auc(df: DataFrame, label: str = "target", score: str = "score", keys: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC per ``keys``: P(score_pos > score_neg) + 0.5 P(tie).
+
+    Rows collapse to distinct scores first (partial aggregation), so no step
+    gathers the scored rows in one task. NULL when either class is absent;
+    without keys the result is one row even for empty input.
+    """
+    return auc_from_counts(score_counts(df, label, score, keys), score, keys)
 
 
 def roc_auc_global(df: DataFrame, label: str = "target", score: str = "score") -> DataFrame:
-    """``roc_auc`` over all rows, one row even when the input is empty."""
-    one = df.sparkSession.range(1).select(F.lit(1).alias("__one"))
-    auc = roc_auc(df, label, score).withColumn("__one", F.lit(1))
-    return (one.join(auc, "__one", "left")
-            .select("roc_auc", F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
-                    F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg")))
+    """``roc_auc`` over all rows: exactly one row."""
+    return roc_auc(df, label, score)
 
 
 def roc_auc_binned(df: DataFrame, label: str = "target", score: str = "score", bins: int = 10000,
@@ -172,17 +183,26 @@ def metrics_by_split(scored: DataFrame, splits=("train", "test"), label: str = "
                      score: str = "score", pred: str = "prediction") -> DataFrame:
     """The five classifier metrics as rows, one column per split.
 
+    One scan builds positive/negative counts per (split, prediction, score);
+    the confusion counts and the AUC both derive from that small table.
     Missing splits and a missing class give zeros, as the saved metrics
     table expects.
     """
     spark = scored.sparkSession
-    counts = metrics_from_counts(confusion_counts(scored, label, pred, ["split"]))
-    auc = roc_auc(scored, label, score, ["split"]).select("split", "roc_auc")
-    per = counts.join(auc, "split", "left")
+    per = score_counts(scored, label, score, ["split"], [pred])
+    p = F.col(pred)
+    counts = per.groupBy("split").agg(
+        F.sum(F.when(p == 0, F.col("__neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(p == 1, F.col("__neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(p == 0, F.col("__pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(p == 1, F.col("__pos")).otherwise(0)).alias("tp"))
+    by_score = per.groupBy("split", score).agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
+    auc = auc_from_counts(by_score, score, ["split"]).select("split", "roc_auc")
+    per_split = metrics_from_counts(counts).join(auc, "split", "left")
     names = spark.createDataFrame([(s,) for s in splits], "split string")
-    per = F.broadcast(names).join(per, "split", "left")
+    per_split = F.broadcast(names).join(per_split, "split", "left")
     metric_cols = ["accuracy", "precision", "recall", "f1", "roc_auc"]
-    wide = per.groupBy().agg(*[
+    wide = per_split.groupBy().agg(*[
         F.coalesce(F.max(F.when(F.col("split") == s, F.col(c))), F.lit(0.0)).alias(f"{s}__{c}")
         for s in splits for c in metric_cols])
     rows = F.array(*[

@@ -96,18 +96,31 @@ def portfolio_summary(sized: DataFrame, value: float = PORTFOLIO_VALUE, ret: str
 
 def strategy_comparison(signals: DataFrame, sized: DataFrame, value: float = PORTFOLIO_VALUE,
                         fixed_fraction: float = 0.10, ret: str = "future_return") -> DataFrame:
-    """Fixed stake on every signal against dynamic sizing; diffs are dynamic minus fixed."""
+    """Fixed stake on every signal against dynamic sizing; diffs are dynamic minus fixed.
+
+    Both trade sets are tagged, unioned and summarised by one aggregation.
+    """
     stake = value * fixed_fraction
-    n = F.count(F.lit(1))
-    fixed = signals.withColumn("profit", F.col(ret) * stake).agg(
-        F.sum("profit").alias("fixed_profit"), (F.sum("profit") / value).alias("fixed_return"),
-        sharpe().alias("fixed_sharpe"), F.when(n > 0, F.count_if(F.col(ret) > 0) / n).alias("fixed_win_rate"),
-        n.alias("fixed_trades")).withColumn("__k", F.lit(1))
-    dynamic = sized.agg(
-        F.sum("profit").alias("dynamic_profit"), (F.sum("profit") / value).alias("dynamic_return"),
-        sharpe().alias("dynamic_sharpe"), n.alias("dynamic_trades")).withColumn("__k", F.lit(1))
-    both = fixed.join(dynamic, "__k")
-    return both.select(
+    fixed = signals.select(F.lit("fixed").alias("__s"), (F.col(ret) * stake).alias("__p"), F.col(ret).alias("__r"))
+    dynamic = sized.select(F.lit("dynamic").alias("__s"), F.col("profit").alias("__p"), F.col(ret).alias("__r"))
+    both = fixed.unionByName(dynamic)
+
+    def on(tag, c):
+        return F.when(F.col("__s") == tag, F.col(c))
+
+    aggs = []
+    for tag in ("fixed", "dynamic"):
+        p = on(tag, "__p")
+        n = F.count(p)
+        sd = F.stddev_samp(p)
+        aggs += [F.sum(p).alias(f"{tag}_profit"), (F.sum(p) / value).alias(f"{tag}_return"),
+                 F.when(sd != 0, F.avg(p) / sd * math.sqrt(252)).alias(f"{tag}_sharpe"),
+                 n.alias(f"{tag}_trades")]
+    aggs.append(F.when(F.count(on("fixed", "__p")) > 0,
+                       F.count_if((F.col("__r") > 0) & (F.col("__s") == "fixed")) / F.count(on("fixed", "__p")))
+                .alias("fixed_win_rate"))
+    out = both.agg(*aggs)
+    return out.select(
         "fixed_profit", "fixed_return", "fixed_sharpe", "fixed_win_rate", "fixed_trades",
         "dynamic_profit", "dynamic_return", "dynamic_sharpe", "dynamic_trades",
         (F.col("dynamic_profit") - F.col("fixed_profit")).alias("profit_diff"),

@@ -31,10 +31,16 @@ MODEL_NAME = "buy_signal_classifier"
 
 
 def model_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows with their split, persisted once for all fits of a job."""
+    """Labelled rows with their split, computed once per job.
+
+    The rows are checkpointed to the shared folder: every fit of a search
+    reads them, and a lost executor re-reads the checkpoint instead of
+    replaying the feature plan.
+    """
+    shared_dir(spark)
     df = ds.with_split(ds.labelled_rows(bars(spark, data_dir)))
     cols = ["symbol", "date", *FEATURE_COLUMNS, "future_return", "target", "split"]
-    return df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.select(*cols).checkpoint(eager=True)
 
 
 def _registry(spark) -> str:

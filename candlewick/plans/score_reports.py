@@ -61,10 +61,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 10000) -> DataFrame:
-    df = test_rows(spark, data_dir)
-    one = spark.range(1).select(F.lit(1).alias("__one"))
-    auc = ev.roc_auc_binned(df, bins=bins).withColumn("__one", F.lit(1))
-    return finish(one.join(auc, "__one", "left").select("roc_auc"))
+    return finish(ev.roc_auc_binned(test_rows(spark, data_dir), bins=bins).select("roc_auc"))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
