@@ -41,8 +41,55 @@ def rolling(fn, x: Column | str, n: int, min_rows: int | None = None) -> Column:
     return F.when(F.count(x).over(w) >= m, fn(x).over(w))
 
 
+LONG_WINDOW = 50
+
+
+def rolling_moments(df: DataFrame, x: str, n: int, prefix: str) -> DataFrame:
+    """Count, mean and sample deviation of ``x`` over each row's last ``n`` rows.
+
+    A bounded ROWS frame makes Spark re-aggregate the whole frame for every
+    row (O(n) per row). For long windows this computes running sums instead
+    (O(1) per row) and takes differences ``n`` rows apart. Values are
+    shifted by the symbol's first value to keep the sums well conditioned,
+    and a running count of value changes marks windows whose values are all
+    equal, whose deviation is then exactly 0. Adds ``<prefix>_n``,
+    ``<prefix>_mean`` and ``<prefix>_sd``.
+    """
+    w = "(PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    o = "(PARTITION BY symbol ORDER BY date)"
+    t = f"__{prefix}"
+    whole = "(PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    df = df.withColumn(f"{t}_c", F.expr(f"first(`{x}`, true) OVER {whole}"))
+    df = df.withColumns({
+        f"{t}_cn": F.expr(f"count(`{x}`) OVER {w}"),
+        f"{t}_cs": F.expr(f"sum(`{x}` - `{t}_c`) OVER {w}"),
+        f"{t}_cq": F.expr(f"sum((`{x}` - `{t}_c`) * (`{x}` - `{t}_c`)) OVER {w}"),
+        f"{t}_ch": F.expr(f"sum(CASE WHEN `{x}` IS NOT NULL AND lag(`{x}`) OVER {o} IS NOT NULL "
+                          f"AND `{x}` <> lag(`{x}`) OVER {o} THEN 1 ELSE 0 END) OVER {w}"),
+    })
+    diff = {c: F.expr(f"`{t}_{c}` - coalesce(lag(`{t}_{c}`, {n}) OVER {o}, 0)") for c in ("cn", "cs", "cq")}
+    diff["ch"] = F.expr(f"`{t}_ch` - coalesce(lag(`{t}_ch`, {n - 1}) OVER {o}, 0)")
+    df = df.withColumns({f"{t}_{k}w": v for k, v in diff.items()})
+    var = (f"CASE WHEN `{t}_chw` = 0 THEN 0D ELSE greatest((`{t}_cqw` - `{t}_csw` * `{t}_csw` / `{t}_cnw`) "
+           f"/ (`{t}_cnw` - 1), 0D) END")
+    df = df.withColumns({
+        f"{prefix}_n": F.col(f"{t}_cnw"),
+        f"{prefix}_mean": F.expr(f"CASE WHEN `{t}_cnw` > 0 THEN `{t}_c` + `{t}_csw` / `{t}_cnw` END"),
+        f"{prefix}_sd": F.expr(f"CASE WHEN `{t}_cnw` > 1 THEN sqrt({var}) END"),
+    })
+    return df.drop(*[f"{t}_{k}" for k in ("c", "cn", "cs", "cq", "ch", "cnw", "csw", "cqw", "chw")])
+
+
 def add_sma(df: DataFrame, windows=(20, 50, 200), col: str = "close") -> DataFrame:
-    return df.withColumns({f"sma_{n}": rolling(F.avg, F.col(col), n) for n in windows})
+    """Mean of the last n closes, NULL until n bars exist; long windows use running sums."""
+    for n in windows:
+        if n >= LONG_WINDOW:
+            df = rolling_moments(df, col, n, f"__m{n}")
+            df = df.withColumn(f"sma_{n}", F.expr(f"CASE WHEN `__m{n}_n` >= {n} THEN `__m{n}_mean` END")).drop(
+                f"__m{n}_n", f"__m{n}_mean", f"__m{n}_sd")
+        else:
+            df = df.withColumn(f"sma_{n}", rolling("avg", f"`{col}`", n))
+    return df
 
 
 def add_daily_return(df: DataFrame, col: str = "close", out: str = "daily_return") -> DataFrame:
@@ -140,11 +187,11 @@ def add_macd_warm(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9
 
 def add_rolling_sharpe(df: DataFrame, n: int = TRADING_DAYS, risk_free: float = 0.037,
                        ret: str = "daily_return") -> DataFrame:
-    """mean(r - rf/252) / std(r) * sqrt(252) over the last ``n`` returns."""
-    r = F.col(ret)
-    mean_excess = rolling(F.avg, r - risk_free / TRADING_DAYS, n)
-    sd = rolling(F.stddev_samp, r, n)
-    return df.withColumn("rolling_sharpe", F.try_divide(mean_excess, F.when(sd != 0, sd)) * math.sqrt(TRADING_DAYS))
+    """mean(r - rf/252) / std(r) * sqrt(252) over the last ``n`` returns; NULL when std is 0."""
+    df = rolling_moments(df, ret, n, "__rs")
+    sharpe = (f"CASE WHEN `__rs_n` >= {n} AND `__rs_sd` <> 0 "
+              f"THEN (`__rs_mean` - {risk_free / TRADING_DAYS!r}) / `__rs_sd` * sqrt({TRADING_DAYS}) END")
+    return df.withColumn("rolling_sharpe", F.expr(sharpe)).drop("__rs_n", "__rs_mean", "__rs_sd")
 
 
 def add_forward_label(df: DataFrame, horizon: int = 7, threshold: float = 0.03, col: str = "close",
@@ -164,8 +211,9 @@ def add_features(df: DataFrame, rn: str = "rn", width: str = "relative") -> Data
     the symbol/date ordering into a few window operators over one exchange.
     """
     chg = "coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY date), 0D)"
+    df = add_sma(df, (50, 200))
     df = df.withColumns({
-        **{f"sma_{n}": rolling("avg", "close", n) for n in (20, 50, 200)},
+        "sma_20": rolling("avg", "close", 20),
         "daily_return": F.expr("try_divide(close, lag(close) OVER (PARTITION BY symbol ORDER BY date)) - 1"),
         "__peak": F.expr("max(close) OVER (PARTITION BY symbol ORDER BY date "
                          "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"),

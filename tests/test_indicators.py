@@ -116,3 +116,19 @@ def test_feature_plan_has_one_exchange_and_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_running_sum_moments_match_sliding_frames_and_flat_windows(spark):
+    closes = _walk(300, 9) + [50.0] * 300
+    df = ind.add_daily_return(numbered(spark, {"A": closes, "B": _walk(280, 4)}))
+    got = ind.rolling_moments(df, "daily_return", 252, "m").filter("symbol = 'A'").orderBy("date").collect()
+    r = pd.Series(closes).pct_change()
+    mean = r.rolling(252).mean()
+    sd = r.rolling(252).std()
+    for k in (252, 300, 400, 551):
+        assert math.isclose(got[k]["m_mean"], mean[k], abs_tol=1e-12)
+        assert math.isclose(got[k]["m_sd"], sd[k], rel_tol=1e-9, abs_tol=1e-15)
+    assert got[599]["m_sd"] == 0.0
+    sharpe = ind.add_rolling_sharpe(df).filter("symbol = 'A'").orderBy("date").collect()
+    assert sharpe[251]["rolling_sharpe"] is None and sharpe[252]["rolling_sharpe"] is not None
+    assert sharpe[599]["rolling_sharpe"] is None
