@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ def trade_stats(trades: DataFrame, ret: str = "future_return", keys: Sequence[st
     ``exact_quantile``, which never gathers the column in one task.
     """
     r = F.col(ret)
+    if with_median and not keys:
+        trades = trades.select(ret).persist(StorageLevel.MEMORY_AND_DISK)
     aggs = [F.count(r).alias("n_trades"), F.count_if(r > win_threshold).alias("n_winners"),
             F.avg(r).alias("avg_return")]
     if with_median and keys:

@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_ingest(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Clean typed bars from the extracts; invalid rows go to the quarantine table."""
-    v = validated(spark, data_dir)
+    v = validated(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     path = rejects_dir or os.path.join(run_folder(spark, "bar_rejects"), "rejects")
     sinks.write_parquet(ext.rejects(v), path)
     return finish(ext.first_deliveries(v))
@@ -56,7 +57,8 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming bars not yet stored; the number of skipped (already stored) bars is logged."""
-    marked = rf.mark_stored(incoming(spark, data_dir), read_table(spark, data_dir, "bar_store"))
+    marked = rf.mark_stored(incoming(spark, data_dir), read_table(spark, data_dir, "bar_store")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     counts = marked.agg(F.count_if("stored").alias("skipped"), F.count_if(~F.col("stored")).alias("new")).first()
     log.info("new bars: %d, skipped (already stored): %d", counts["new"], counts["skipped"])
     return finish(marked.filter(~F.col("stored")).select("symbol", "date", *BAR_COLUMNS))
