@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS
@@ -60,3 +60,20 @@ def loadable(winners: DataFrame, listings: DataFrame, store: DataFrame,
     return (winners.join(starts, "symbol")
             .filter(F.col("date") >= F.col("next_start"))
             .drop("next_start"))
+
+
+def bar_coverage(listings: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per listed symbol: stored bars, date span, longest gap and bars outside the listing.
+
+    The gap is the largest number of calendar days between consecutive
+    bars; bars dated before ``listed_on`` or on/after ``delisted_on`` count
+    as outside the listing.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    gaps = bars.select("symbol", "date").withColumn("__gap", F.datediff("date", F.lag("date").over(w)))
+    lst = listings.select("symbol", "listed_on", "delisted_on").dropDuplicates(["symbol"])
+    joined = lst.join(gaps, "symbol", "left")
+    outside = (F.col("date") < F.col("listed_on")) | (F.col("date") >= F.col("delisted_on"))
+    return joined.groupBy("symbol").agg(
+        F.count("date").alias("n_bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.max("__gap").cast("int").alias("max_gap_days"), F.count_if(outside).alias("n_outside_listing"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import extracts as ext
 from candlewick.operators import refresh as rf
-from candlewick.plans.common import finish
+from candlewick.operators.bars import clean_bars
+from candlewick.plans.common import BARS_CTE, finish
 from candlewick.schemas import BAR_COLUMNS
 from candlewick.session import run_folder
 from candlewick.sources import sinks
@@ -69,6 +70,12 @@ def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish(rf.merge_history(stored, incoming(spark, data_dir)))
 
 
+def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History coverage of each listed symbol in the stored table, to spot missing or halted stretches."""
+    return rf.bar_coverage(read_table(spark, data_dir, "listings"),
+                           clean_bars(read_table(spark, data_dir, "bar_store")))
+
+
 def refresh_ranges(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return rf.refresh_ranges(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "bar_store"), as_of)
 
@@ -149,3 +156,13 @@ SELECT l.symbol, last.last_stored, COALESCE(CAST(last.last_stored + INTERVAL 1 D
   COALESCE(CAST(last.last_stored + INTERVAL 1 DAY AS DATE), DATE '2020-01-01') > DATE '2025-06-30' AS up_to_date
 FROM l LEFT JOIN last USING (symbol)
 """
+
+BAR_COVERAGE_SQL = f"""
+WITH {BARS_CTE},
+l AS (SELECT symbol, ANY_VALUE(listed_on) AS listed_on, ANY_VALUE(delisted_on) AS delisted_on FROM listings GROUP BY symbol),
+g AS (SELECT symbol, date, date - LAG(date) OVER (PARTITION BY symbol ORDER BY date) AS gap FROM bars)
+SELECT l.symbol, COUNT(g.date) AS n_bars, MIN(g.date) AS first_date, MAX(g.date) AS last_date,
+  CAST(MAX(g.gap) AS INTEGER) AS max_gap_days,
+  COUNT(*) FILTER (WHERE g.date < l.listed_on OR g.date >= l.delisted_on) AS n_outside_listing
+FROM l LEFT JOIN g ON g.symbol = l.symbol GROUP BY l.symbol
+"""
