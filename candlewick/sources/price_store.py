@@ -47,8 +47,13 @@ def evolve_prices(spark: SparkSession, path: str, columns: dict[str, T.DataType]
     return missing
 
 
-def new_keys_only(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    return bars.join(stored.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti")
+def new_keys_only(bars: DataFrame, stored: DataFrame, since=None) -> DataFrame:
+    """Bars whose key the table lacks. ``since`` (the earliest incoming date) is
+    pushed into the stored-key scan so Parquet statistics skip older row groups."""
+    keys = stored.select("symbol", "date")
+    if since is not None:
+        keys = keys.filter(F.col("date") >= F.lit(since))
+    return bars.join(keys.distinct(), ["symbol", "date"], "left_anti")
 
 
 def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
@@ -58,8 +63,10 @@ def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
     reruns append nothing.
     """
     stored = scan_prices(spark, path)
-    new = new_keys_only(bars, stored).persist()
-    n = new.count()
+    bars = bars.persist()
+    since = bars.agg(F.min("date").alias("d")).first()["d"]
+    new = new_keys_only(bars, stored, since).persist()
+    n = new.count() if since is not None else 0
     if n:
         top = stored.agg(F.max("id").alias("m")).first()["m"] or 0
         extra = [c for c in stored.columns if c not in ("id", "symbol", "date", *BAR_COLUMNS, "loaded_at")]
@@ -70,4 +77,5 @@ def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
               for c in extra])
         rows.write.mode("append").parquet(path)
     new.unpersist()
+    bars.unpersist()
     return n
