@@ -18,12 +18,6 @@ def clip(col: Column, lo: float, hi: float) -> Column:
     return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))
 
 
-def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
-    """num / den, or ``default`` when the denominator is zero or missing."""
-    r = F.try_divide(num, den)
-    return r if default is None else F.coalesce(r, F.lit(default))
-
-
 def _rounded(col: Column, dtype: T.DataType, digits: int) -> Column:
     if isinstance(dtype, T.DoubleType):
         return F.round(col, digits)

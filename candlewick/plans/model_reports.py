@@ -133,7 +133,7 @@ def fit_input(train: DataFrame) -> DataFrame:
     return train.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def run_search(spark: SparkSession, data: DataFrame, n_candidates: int = 30, parallelism: int = 16):
+def run_search(spark: SparkSession, data: DataFrame, n_candidates: int = 30, parallelism: int = 32):
     """Random search over walk-forward folds, then a refit of the best on all training rows."""
     train = fit_input(data.filter(F.col("split") == "train"))
     candidates = search.draw_candidates(n_candidates)
@@ -147,7 +147,7 @@ def run_search(spark: SparkSession, data: DataFrame, n_candidates: int = 30, par
     return table, best, model
 
 
-def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 16) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 32) -> DataFrame:
     """One row per candidate with its fold AUCs and rank; the refit best model is kept."""
     data = model_data(spark, data_dir)
     table, best, model = run_search(spark, data, n_candidates, parallelism)
@@ -162,7 +162,7 @@ def split_metrics(model, data: DataFrame) -> DataFrame:
     return finish(ev.metrics_by_split(scored))
 
 
-def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 16) -> DataFrame:
+def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 32) -> DataFrame:
     """Label, split, tune, refit, evaluate and save the classifier with its reports."""
     data = model_data(spark, data_dir)
     out = run_folder(spark, "training_job")

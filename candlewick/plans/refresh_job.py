@@ -111,12 +111,3 @@ def with_indicators(spark: SparkSession, store_path: str):
     def add(rows: DataFrame) -> DataFrame:
         return indicators_for_new(ps.scan_prices(spark, store_path), rows)
     return add
-
-
-def appended_counts(plan: DataFrame, store: DataFrame) -> dict:
-    """Planned bars that are in the table now, and incoming bars that were already stored."""
-    row = plan.join(store.select("symbol", "date").distinct(), ["symbol", "date"], "left_semi").agg(
-        F.count(F.lit(1)).alias("n")).first()
-    return {"appended": row["n"]}
-
-

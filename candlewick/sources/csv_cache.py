@@ -56,7 +56,7 @@ def read_cache_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole (a cache file holds one symbol's daily bars, so
     its size is bounded by the calendar) and split into numbered lines.
     """
-    files = spark.read.option("wholetext", True).text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value")
     lines = files.select(
         F.concat(F.lit(CACHE_PREFIX), F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"),

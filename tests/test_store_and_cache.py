@@ -127,4 +127,20 @@ def test_bar_stream_restart_gives_first_deliveries(spark, tmp_path):
     got = sorted(tuple(r) for r in bar_stream.read_bars(spark, str(tmp_path / "bars")).collect())
     want = sorted(tuple(r) for r in ext.first_deliveries(ext.with_validation(extracts)).collect())
     assert got == want
-    assert spark.read.parquet(str(tmp_path / "rej")).count() == 1
+    assert bar_stream.read_rejects(spark, str(tmp_path / "rej")).count() == 1
+
+
+def test_cache_folder_of_real_files(spark, tmp_path):
+    folder = tmp_path / "data_cache"
+    folder.mkdir()
+    (folder / "AAA.csv").write_text("Date,Open,High,Low,Close,Volume,symbol\n2024-01-02,1,2,0.5,1.5,100,AAA\n")
+    (folder / "BBB.csv").write_text(",Date,Close,High,Low,Open,Volume\r\n0,2024-01-02,10,11,9,9.5,5\r\n\r\n")
+    lines = csv_cache.read_cache_folder(spark, str(folder))
+    got = {r["symbol"]: r for r in csv_cache.parse_cache_lines(lines).collect()}
+    assert got["AAA"]["close"] == 1.5 and got["BBB"]["open"] == 9.5 and len(got) == 2
+
+
+def test_build_session_settings(spark):
+    from candlewick.session import build_session
+    s = build_session()
+    assert s.conf.get("spark.sql.session.timeZone") == "UTC"
