@@ -33,13 +33,18 @@ def block_length(alpha: float) -> int:
 
 
 def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], index: str,
-              keys: Sequence[str] = ("symbol",)) -> DataFrame:
+              keys: Sequence[str] = ("symbol",), block: int | None = None, block_col: str | None = None) -> DataFrame:
     """Add one EMA column per ``(value, alpha, out)`` along 0-based ``index`` per ``keys``.
 
     Rows whose ``index`` is negative or NULL are outside the series and get
     NULL; the series starts (``y = x``) on the row with index 0. All EMAs
     share four projections written as SQL expressions, which keeps both the
     analysed plan and the number of driver-to-JVM calls small.
+
+    With ``block`` and ``block_col`` every EMA uses one block length and one
+    block column (kept in the output for later calls), so all their windows
+    share a single sort order. ``block`` must be at least the largest
+    ``block_length`` of the alphas involved.
     """
     i = f"`{index}`"
     inside = f"({i} IS NOT NULL AND {i} >= 0)"
@@ -59,16 +64,20 @@ def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], i
             steps[3][out] = F.expr(f"CASE WHEN {inside} THEN {x} END")
             continue
         r = repr(1.0 - alpha)
-        b = block_length(alpha)
+        b = block if block else block_length(alpha)
+        if b < block_length(alpha):
+            raise ValueError("block shorter than this alpha needs")
         rb = repr((1.0 - alpha) ** b)
-        blk, j, loc, end = (f"__{out}_{t}" for t in ("blk", "j", "loc", "end"))
-        temps += [blk, j, loc, end]
+        blk = block_col or f"__{out}_blk"
+        j, loc, end = (f"__{out}_{t}" for t in ("j", "loc", "end"))
+        temps += [j, loc, end] + ([] if block_col else [blk])
         order = f"ORDER BY `{blk}`, {i}"
         in_block = f"(PARTITION BY {part}, `{blk}` {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
         series = f"(PARTITION BY {part} {order})"
         before = f"(PARTITION BY {part} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         u = f"(CASE WHEN {i} = 0 THEN {x} ELSE {alpha!r} * {x} END)"
-        steps[0][blk] = F.expr(f"CAST(CASE WHEN {inside} THEN floor({i} / {b}) ELSE -1 END AS BIGINT)")
+        if blk not in df.columns:
+            steps[0][blk] = F.expr(f"CAST(CASE WHEN {inside} THEN floor({i} / {b}) ELSE -1 END AS BIGINT)")
         steps[1][j] = F.expr(f"CASE WHEN {inside} THEN {i} - `{blk}` * {b} END")
         steps[1][loc] = F.expr(
             f"CASE WHEN {inside} THEN pow({r}, {i} - `{blk}` * {b}) * "

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ema import span_alpha, with_ema, with_emas
+from candlewick.functions.ema import block_length, span_alpha, with_ema, with_emas
 from candlewick.operators.bars import by_symbol
 
 TRADING_DAYS = 252
@@ -235,7 +235,10 @@ def add_features(df: DataFrame, rn: str = "rn", width: str = "relative") -> Data
                       "ELSE 100 - 100 / (1 + __g / __l) END"),
         "bb_width": F.expr(bb_width),
     })
-    df = with_emas(df, [("close", span_alpha(12), "__e12"), ("close", span_alpha(26), "__e26")], "__i")
+    alphas = [span_alpha(12), span_alpha(26), span_alpha(9)]
+    block = max(block_length(a) for a in alphas)
+    df = with_emas(df, [("close", alphas[0], "__e12"), ("close", alphas[1], "__e26")], "__i",
+                   block=block, block_col="__blk")
     df = df.withColumn("macd", F.expr("__e12 - __e26"))
-    df = with_ema(df, "macd", span_alpha(9), "macd_signal", "__i")
-    return df.drop("__peak", "__chg", "__g", "__l", "__sd", "__i", "__e12", "__e26")
+    df = with_emas(df, [("macd", alphas[2], "macd_signal")], "__i", block=block, block_col="__blk")
+    return df.drop("__peak", "__chg", "__g", "__l", "__sd", "__i", "__e12", "__e26", "__blk")
