@@ -33,7 +33,8 @@ def block_length(alpha: float) -> int:
 
 
 def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], index: str,
-              keys: Sequence[str] = ("symbol",), block: int | None = None, block_col: str | None = None) -> DataFrame:
+              keys: Sequence[str] = ("symbol",), block: int | None = None, block_col: str | None = None,
+              position: str | None = None) -> DataFrame:
     """Add one EMA column per ``(value, alpha, out)`` along 0-based ``index`` per ``keys``.
 
     Rows whose ``index`` is negative or NULL are outside the series and get
@@ -44,9 +45,13 @@ def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], i
     With ``block`` and ``block_col`` every EMA uses one block length and one
     block column (kept in the output for later calls), so all their windows
     share a single sort order. ``block`` must be at least the largest
-    ``block_length`` of the alphas involved.
+    ``block_length`` of the alphas involved. ``position`` (a 0-based row
+    position shared by all series of a key) lays the blocks out, so series
+    that start on later rows (``index`` 0 there) can share the block column;
+    rows before a series starts contribute nothing to it.
     """
     i = f"`{index}`"
+    pos = f"`{position}`" if position else i
     inside = f"({i} IS NOT NULL AND {i} >= 0)"
     part = ", ".join(f"`{k}`" for k in keys)
     steps: list[dict[str, Column]] = [{}, {}, {}, {}]
@@ -71,19 +76,23 @@ def with_emas(df: DataFrame, specs: Sequence[tuple[str | Column, float, str]], i
         blk = block_col or f"__{out}_blk"
         j, loc, end = (f"__{out}_{t}" for t in ("j", "loc", "end"))
         temps += [j, loc, end] + ([] if block_col else [blk])
-        order = f"ORDER BY `{blk}`, {i}"
-        in_block = f"(PARTITION BY {part}, `{blk}` {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        order = f"ORDER BY `{blk}`, {pos}"
+        in_block = f"(PARTITION BY {part}, `{blk}` ORDER BY {pos} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
         series = f"(PARTITION BY {part} {order})"
         before = f"(PARTITION BY {part} {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         u = f"(CASE WHEN {i} = 0 THEN {x} ELSE {alpha!r} * {x} END)"
-        if blk not in df.columns:
-            steps[0][blk] = F.expr(f"CAST(CASE WHEN {inside} THEN floor({i} / {b}) ELSE -1 END AS BIGINT)")
-        steps[1][j] = F.expr(f"CASE WHEN {inside} THEN {i} - `{blk}` * {b} END")
+        if blk not in df.columns and blk not in steps[0]:
+            if position:
+                steps[0][blk] = F.expr(f"CAST(floor({pos} / {b}) AS BIGINT)")
+            else:
+                steps[0][blk] = F.expr(f"CAST(CASE WHEN {inside} THEN floor({i} / {b}) ELSE -1 END AS BIGINT)")
+        steps[1][j] = F.expr(f"{pos} - `{blk}` * {b}")
         steps[1][loc] = F.expr(
-            f"CASE WHEN {inside} THEN pow({r}, {i} - `{blk}` * {b}) * "
-            f"sum(CASE WHEN {inside} THEN {u} * pow({r}, -({i} - `{blk}` * {b})) END) OVER {in_block} END")
+            f"CASE WHEN {inside} THEN pow({r}, {pos} - `{blk}` * {b}) * "
+            f"sum(CASE WHEN {inside} THEN {u} * pow({r}, -({pos} - `{blk}` * {b})) END) OVER {in_block} END")
         steps[2][end] = F.expr(
-            f"CASE WHEN `{j}` = {b - 1} THEN `{loc}` + {rb} * coalesce(lag(`{loc}`, {b}) OVER {series}, 0D) END")
+            f"CASE WHEN `{j}` = {b - 1} THEN coalesce(`{loc}`, 0D) + {rb} * "
+            f"coalesce(lag(`{loc}`, {b}) OVER {series}, 0D) END")
         steps[3][out] = F.expr(
             f"CASE WHEN {inside} THEN `{loc}` + pow({r}, `{j}` + 1) * "
             f"coalesce(last(`{end}`, true) OVER {before}, 0D) END")

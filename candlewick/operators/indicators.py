@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ema import block_length, span_alpha, with_ema, with_emas
+from candlewick.functions.ema import block_length, span_alpha, with_emas
 from candlewick.operators.bars import by_symbol
 
 TRADING_DAYS = 252
@@ -126,19 +126,38 @@ def add_rsi_simple(df: DataFrame, n: int = 14, col: str = "close", out: str = "r
             .drop("__g", "__l"))
 
 
-def add_ema(df: DataFrame, spans=(12, 26), col: str = "close", rn: str = "rn") -> DataFrame:
+# One block length for every EMA of a series (the longest any default alpha
+# needs: Wilder's 1/14), so all EMA windows share one block column and sort.
+EMA_BLOCK = block_length(1.0 / 14)
+
+
+def _ema_block(alphas) -> int:
+    return max([EMA_BLOCK] + [block_length(a) for a in alphas if a < 1.0])
+
+
+def _shared_emas(df: DataFrame, specs, index: str, position: str, block: int) -> DataFrame:
+    return with_emas(df, specs, index, block=block, block_col="__blk", position=position)
+
+
+def add_ema(df: DataFrame, spans=(12, 26), col: str = "close", rn: str = "rn", keep_block: bool = False) -> DataFrame:
     """EMAs with y1 = x1 and no warm-up, one column ``ema_<span>`` each."""
+    block = _ema_block([span_alpha(s) for s in spans])
     df = df.withColumn("__i", F.col(rn) - 1)
-    return with_emas(df, [(col, span_alpha(s), f"ema_{s}") for s in spans], "__i").drop("__i")
+    df = _shared_emas(df, [(col, span_alpha(s), f"ema_{s}") for s in spans], "__i", "__i", block).drop("__i")
+    return df if keep_block else df.drop("__blk")
 
 
 def add_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, col: str = "close",
-             rn: str = "rn", keep_emas: bool = False) -> DataFrame:
+             rn: str = "rn", keep_emas: bool = False, keep_block: bool = False) -> DataFrame:
     """MACD line and signal without warm-up: both 0 on a symbol's first bar."""
-    df = add_ema(df, (fast, slow), col, rn)
+    block = _ema_block([span_alpha(s) for s in (fast, slow, signal)])
+    df = df.withColumn("__i", F.col(rn) - 1)
+    df = _shared_emas(df, [(col, span_alpha(fast), f"ema_{fast}"), (col, span_alpha(slow), f"ema_{slow}")],
+                      "__i", "__i", block)
     df = df.withColumn("macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
-    df = with_ema(df.withColumn("__i", F.col(rn) - 1), "macd", span_alpha(signal), "macd_signal", "__i").drop("__i")
-    return df if keep_emas else df.drop(f"ema_{fast}", f"ema_{slow}")
+    df = _shared_emas(df, [("macd", span_alpha(signal), "macd_signal")], "__i", "__i", block).drop("__i")
+    df = df if keep_emas else df.drop(f"ema_{fast}", f"ema_{slow}")
+    return df if keep_block else df.drop("__blk")
 
 
 def add_bollinger(df: DataFrame, n: int = 20, k: float = 2.0, col: str = "close", population: bool = False,
@@ -162,27 +181,33 @@ def add_bollinger(df: DataFrame, n: int = 20, k: float = 2.0, col: str = "close"
 
 
 def add_rsi_wilder(df: DataFrame, n: int = 14, col: str = "close", rn: str = "rn",
-                   out: str = "rsi_wilder") -> DataFrame:
+                   out: str = "rsi_wilder", keep_block: bool = False) -> DataFrame:
     """RSI whose gain and loss averages are EMAs with alpha 1/n starting at 0."""
     d = _price_change(col)
+    block = _ema_block([1.0 / n])
     df = df.withColumns({"__gain": F.greatest(d, F.lit(0.0)), "__loss": F.greatest(-d, F.lit(0.0)),
                          "__i": F.col(rn) - 1})
-    df = with_emas(df, [("__gain", 1.0 / n, "__G"), ("__loss", 1.0 / n, "__L")], "__i")
+    df = _shared_emas(df, [("__gain", 1.0 / n, "__G"), ("__loss", 1.0 / n, "__L")], "__i", "__i", block)
     rsi = F.when(F.col("__L") == 0, F.lit(100.0)).otherwise(100 - 100 / (1 + F.col("__G") / F.col("__L")))
-    return df.withColumn(out, F.when(F.col(rn) >= n, rsi)).drop("__gain", "__loss", "__i", "__G", "__L")
+    df = df.withColumn(out, F.when(F.col(rn) >= n, rsi)).drop("__gain", "__loss", "__i", "__G", "__L")
+    return df if keep_block else df.drop("__blk")
 
 
 def add_macd_warm(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, col: str = "close",
-                  rn: str = "rn", keep_emas: bool = False) -> DataFrame:
+                  rn: str = "rn", keep_emas: bool = False, keep_block: bool = False) -> DataFrame:
     """MACD with warm-up: the line from bar ``slow``, the signal seeded there and
     shown from bar ``slow + signal - 1``; ``macd_diff`` = line - signal."""
-    df = add_ema(df, (fast, slow), col, rn)
+    block = _ema_block([span_alpha(s) for s in (fast, slow, signal)])
+    df = df.withColumns({"__i": F.col(rn) - 1, "__s": F.col(rn) - slow})
+    df = _shared_emas(df, [(col, span_alpha(fast), f"ema_{fast}"), (col, span_alpha(slow), f"ema_{slow}")],
+                      "__i", "__i", block)
     df = df.withColumn("macd", F.when(F.col(rn) >= slow, F.col(f"ema_{fast}") - F.col(f"ema_{slow}")))
-    df = with_ema(df.withColumn("__i", F.col(rn) - slow), "macd", span_alpha(signal), "macd_signal", "__i")
+    df = _shared_emas(df, [("macd", span_alpha(signal), "macd_signal")], "__s", "__i", block)
     df = (df.withColumn("macd_signal", F.when(F.col(rn) >= slow + signal - 1, F.col("macd_signal")))
           .withColumn("macd_diff", F.col("macd") - F.col("macd_signal"))
-          .drop("__i"))
-    return df if keep_emas else df.drop(f"ema_{fast}", f"ema_{slow}")
+          .drop("__i", "__s"))
+    df = df if keep_emas else df.drop(f"ema_{fast}", f"ema_{slow}")
+    return df if keep_block else df.drop("__blk")
 
 
 def add_rolling_sharpe(df: DataFrame, n: int = TRADING_DAYS, risk_free: float = 0.037,
@@ -236,9 +261,8 @@ def add_features(df: DataFrame, rn: str = "rn", width: str = "relative") -> Data
         "bb_width": F.expr(bb_width),
     })
     alphas = [span_alpha(12), span_alpha(26), span_alpha(9)]
-    block = max(block_length(a) for a in alphas)
-    df = with_emas(df, [("close", alphas[0], "__e12"), ("close", alphas[1], "__e26")], "__i",
-                   block=block, block_col="__blk")
+    block = _ema_block(alphas)
+    df = _shared_emas(df, [("close", alphas[0], "__e12"), ("close", alphas[1], "__e26")], "__i", "__i", block)
     df = df.withColumn("macd", F.expr("__e12 - __e26"))
-    df = with_emas(df, [("macd", alphas[2], "macd_signal")], "__i", block=block, block_col="__blk")
+    df = _shared_emas(df, [("macd", alphas[2], "macd_signal")], "__i", "__i", block)
     return df.drop("__peak", "__chg", "__g", "__l", "__sd", "__i", "__e12", "__e26", "__blk")

@@ -84,7 +84,7 @@ def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last bar with the exploration view's RSI, MACD and EMAs, and its RSI zone."""
-    b = ind.add_rsi_wilder(bars(spark, data_dir))
+    b = ind.add_rsi_wilder(bars(spark, data_dir), keep_block=True)
     b = ind.add_macd_warm(b, keep_emas=True)
     fields = ["date", "rsi_wilder", "macd", "macd_signal", "ema_12", "ema_26"]
     last = b.groupBy("symbol").agg(F.max_by(F.struct(*fields), "date").alias("l")).select("symbol", "l.*")

@@ -115,6 +115,7 @@ def test_feature_plan_has_one_exchange_and_no_python(spark):
     df = ds.feature_rows(numbered(spark, {"A": _walk(50, 1)}))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
+    assert plan.count("Sort [") <= 3
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
