@@ -25,20 +25,19 @@ def valid_close(col: str = "close"):
 def clean_bars(store: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Stored rows with a usable close, one per (symbol, date), smallest id kept.
 
-    The de-duplication is a window over the symbol's rows ordered by
-    (date, id), so it shares its hash partitioning on ``symbol`` with every
-    indicator window that follows: one exchange for the whole feature plan.
-    A symbol holds at most one row per trading day after this step, which
-    bounds every per-symbol window partition by the calendar, not by volume.
+    The choice is a ``min_by(column, id)`` aggregate per column on (symbol,
+    date) (ids are unique, so all columns come from the same row). It runs
+    as a hash aggregate combined map-side: repeated copies of a key collapse
+    before the shuffle, however many there are. After this step a symbol holds at most one row
+    per trading day, which bounds every per-symbol window partition by the
+    calendar, not by volume or by how often a bar was stored.
     """
-    w = Window.partitionBy("symbol").orderBy("date", "id")
-    cols = ["symbol", "date", *BAR_COLUMNS, *extra]
-    return (store
+    cols = [*BAR_COLUMNS, *extra]
+    best = (store
             .filter(valid_close() & F.col("symbol").isNotNull() & F.col("date").isNotNull())
-            .select("id", *cols)
-            .withColumn("__prev", F.lag("date").over(w))
-            .filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("date")))
-            .select(*cols))
+            .groupBy("symbol", "date")
+            .agg(*[F.min_by(c, "id").alias(c) for c in cols]))
+    return best.select("symbol", "date", *cols)
 
 
 def number_bars(bars: DataFrame, col: str = "rn") -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import dataset as ds
 from candlewick.operators import indicators as ind
@@ -119,6 +120,22 @@ def test_feature_plan_has_one_exchange_and_no_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_stored_bars_dedupe_before_the_symbol_shuffle(spark):
+    import datetime as dt
+
+    from candlewick.operators.bars import clean_bars
+    from candlewick.schemas import BAR_STORE
+    rows = [(i, "A", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, float(i), None if i == 1 else 1.0, None)
+            for i in range(5, 0, -1)]
+    rows += [(9, "A", dt.date(2024, 1, 2), 1.0, 1.0, 1.0, float("nan"), 1.0, None),
+             (10, "A", dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 0.0, 1.0, None)]
+    bars = clean_bars(spark.createDataFrame(rows, BAR_STORE))
+    assert [(r["date"], r["close"], r["volume"]) for r in bars.collect()] == [(dt.date(2024, 1, 1), 1.0, None)]
+    plan = ind.add_features(bars.withColumn("rn", F.lit(1)))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in text and text.count("Exchange") <= 2
+
+
 def test_running_sum_moments_match_sliding_frames_and_flat_windows(spark):
     closes = _walk(300, 9) + [50.0] * 300
     df = ind.add_daily_return(numbered(spark, {"A": closes, "B": _walk(280, 4)}))
