@@ -29,10 +29,12 @@ def mark_stored(incoming: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def first_stored(store: DataFrame) -> DataFrame:
-    """One stored row per (symbol, date): the smallest id."""
+    """One stored row per (symbol, date): the smallest id (ids are unique).
+
+    A hash aggregate of ``min_by`` per column, combined map-side.
+    """
     cols = [c for c in store.columns if c not in ("symbol", "date", "id")]
-    best = store.groupBy("symbol", "date").agg(F.min(F.struct("id", *cols)).alias("__s"))
-    return best.select("symbol", "date", "__s.*")
+    return store.groupBy("symbol", "date").agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in cols])
 
 
 def merge_history(stored: DataFrame, new: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
