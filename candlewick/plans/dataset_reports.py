@@ -55,16 +55,22 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three expanding folds over the training dates, with their row counts."""
-    train = split_rows(spark, data_dir).filter(F.col("split") == "train").select("date").cache()
-    bounds = ds.fold_bounds(train)
-    counts = (ds.fold_rows(train, bounds).groupBy("fold")
-              .agg(F.count_if(F.col("part") == "train").alias("train_rows"),
-                   F.count_if(F.col("part") == "test").alias("test_rows")))
+    """Three expanding folds over the training dates, with their row counts.
+
+    Training rows are first counted per date (a partial aggregate); fold
+    bounds and fold row counts then work on that per-date table, whose size
+    is bounded by the calendar.
+    """
+    train = split_rows(spark, data_dir).filter(F.col("split") == "train")
+    per_date = train.groupBy("date").agg(F.count(F.lit(1)).alias("n")).cache()
+    bounds = ds.fold_bounds(per_date)
+    counts = (ds.fold_rows(per_date, bounds).groupBy("fold")
+              .agg(F.sum(F.when(F.col("part") == "train", F.col("n")).otherwise(0)).alias("train_rows"),
+                   F.sum(F.when(F.col("part") == "test", F.col("n")).otherwise(0)).alias("test_rows")))
     return (bounds.join(counts, "fold", "left")
             .select("fold", "train_first", "train_last", "test_first", "test_last",
-                    F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
-                    F.coalesce("test_rows", F.lit(0)).alias("test_rows")))
+                    F.coalesce("train_rows", F.lit(0)).cast("long").alias("train_rows"),
+                    F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows")))
 
 
 # The 17 features and forward label of every clean bar, in DuckDB SQL.

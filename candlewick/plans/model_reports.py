@@ -101,9 +101,10 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, parallelism: int
     train = fit_input(data.filter(F.col("split") == "train"))
     bounds = _bounds(train)
     results = search.evaluate_folds(train, bounds, [clf.DEFAULT_PARAMS], parallelism)
-    counts = (ds.fold_rows(train.select("date"), ds.fold_bounds(train)).groupBy("fold")
-              .agg(F.count_if(F.col("part") == "train").alias("train_rows"),
-                   F.count_if(F.col("part") == "test").alias("test_rows")))
+    per_date = train.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    counts = (ds.fold_rows(per_date, ds.fold_bounds(per_date)).groupBy("fold")
+              .agg(F.sum(F.when(F.col("part") == "train", F.col("n")).otherwise(0)).cast("long").alias("train_rows"),
+                   F.sum(F.when(F.col("part") == "test", F.col("n")).otherwise(0)).cast("long").alias("test_rows")))
     aucs = spark.createDataFrame([(r["fold"], r["test_auc"]) for r in results], "fold INT, auc DOUBLE")
     return finish(counts.join(aucs, "fold").select("fold", "train_rows", "test_rows", "auc"))
 
