@@ -127,11 +127,14 @@ def fit_input(train: DataFrame) -> DataFrame:
     """Training rows cached in partitions sized to the data.
 
     Boosting runs several small jobs per tree, so tiny training sets fit
-    fastest in few partitions, while large ones spread over many.
+    fastest in few partitions, while large ones spread over many. Rows are
+    placed by a hash of their key and sorted within each partition, so the
+    seeded sampling inside the fits sees the same layout on every run.
     """
     n = train.count()
     parts = max(2, -(-n // ROWS_PER_FIT_PARTITION))
-    return train.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out = train.repartition(parts, "symbol", "date").sortWithinPartitions("symbol", "date")
+    return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_search(spark: SparkSession, data: DataFrame, n_candidates: int = 30, parallelism: int = 32):
