@@ -63,3 +63,18 @@ def test_pair_without_shared_dates(spark):
                                  "symbol string, date date, close double")
     got = ex.pair_correlation(_symbols(spark, 1, ["B", "A"]), bars).collect()
     assert len(got) == 1 and got[0]["n_dates"] == 0 and got[0]["corr"] is None and got[0]["symbol_a"] == "A"
+
+
+def test_approximate_quartiles_are_closes_within_one_percent_rank(spark):
+    rng = np.random.default_rng(4)
+    vals = np.round(rng.lognormal(3, 0.5, 5000), 2)
+    b = bars_df(spark, {"A": list(vals)})
+    s = ex.price_summary(b, approx_accuracy=10000).first()
+    ordered = np.sort(vals)
+    n = len(vals)
+    for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+        v = s[col]
+        assert v in set(vals)
+        lo, hi = np.searchsorted(ordered, v, "left"), np.searchsorted(ordered, v, "right") - 1
+        exact_rank = q * n
+        assert min(abs(lo - exact_rank), abs(hi - exact_rank), 0 if lo <= exact_rank <= hi else n) <= 0.01 * n
