@@ -8,8 +8,6 @@ guarded by a count over the same frame.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

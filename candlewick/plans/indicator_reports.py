@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from candlewick.operators import indicators as ind
 from candlewick.operators.evaluation import trade_stats
 from candlewick.plans.common import BARS_CTE, bars, finish
-from candlewick.schemas import FEATURE_COLUMNS
 
 
 def oversold_backtest(spark: SparkSession, data_dir: str, rsi_below: float = 30.0, horizon: int = 7) -> DataFrame:

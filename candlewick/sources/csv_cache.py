@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import BARS, CACHE_LINES
+from candlewick.schemas import BARS
 
 CACHE_PREFIX = "data_cache/"
 HEADER_NAMES = {"date": "Date", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
