@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_pairs, language_id, packing, quality_rules
+from candlewick.llm import byte_pairs, language_id, near_duplicates, packing, quality_rules
 from candlewick.llm.packing import tokenizer_path
 from candlewick.llm.tables import read_text_table
 
@@ -39,3 +39,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_text_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
     trees = language_id.fit_languages(docs.where("NOT held_out"))
     return language_id.predict_languages(docs.select("doc_id", "held_out", "text"), trees).drop("text")
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: at least 85 % of their three-word shingles in common."""
+    return near_duplicates.near_duplicates(read_text_table(spark, data_dir, "documents"), size=3, percent=85)
