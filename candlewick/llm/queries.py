@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_pairs, language_id, near_duplicates, packing, quality_rules
+from candlewick.llm import byte_pairs, language_id, near_duplicates, packing, quality_rules, repeats
 from candlewick.llm.packing import tokenizer_path
 from candlewick.llm.tables import read_text_table
 
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: at least 85 % of their three-word shingles in common."""
     return near_duplicates.near_duplicates(read_text_table(spark, data_dir, "documents"), size=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is part of a 200-byte string found elsewhere, and what remains."""
+    return repeats.removal_report(read_text_table(spark, data_dir, "documents"))
