@@ -32,11 +32,16 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
+def printable_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+    return {chr(b): b for b in plain} | {
+        chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
 def read_vocabulary(data: bytes) -> dict[bytes, int]:
     """Token ranks from a tokenizer's JSON file whose tokens spell each byte as one printable character."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
-    byte_of = {chr(b): b for b in plain}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    byte_of = printable_bytes()
     parsed = json.loads(data)
     special = {t["content"] for t in parsed.get("added_tokens", [])}
     return {bytes(byte_of[c] for c in token): rank for token, rank in parsed["model"]["vocab"].items()
@@ -44,13 +49,15 @@ def read_vocabulary(data: bytes) -> dict[bytes, int]:
 
 
 class Memo(dict):
-    """A dictionary that works out a missing value from its key."""
+    """A dictionary that works out a missing value from its key and starts afresh when it holds ``most``."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = 2_000_000):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
         self[key] = value = self.make(key)
         return value
 

@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_pairs, language_id, near_duplicates, packing, quality_rules, repeats
+from candlewick.llm import (byte_pairs, html_text, language_id, near_duplicates, packing, piece_counts, quality_model,
+                            quality_rules, repeats, vector_duplicates)
 from candlewick.llm.packing import tokenizer_path
 from candlewick.llm.tables import read_text_table
 
@@ -49,3 +50,30 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is part of a 200-byte string found elsewhere, and what remains."""
     return repeats.removal_report(read_text_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_text_table(spark, data_dir, "pages")
+    return html_text.extract_text(pages, html_text.fit_weights(pages)).drop("html")
+
+
+def counted_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words and greedy word pieces."""
+    pieces = Path(tokenizer_path("word_bpe_49k.json")).read_bytes()
+    return piece_counts.count_pieces(read_text_table(spark, data_dir, "documents"), pieces)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to vectors of its label at a cosine of 0.93 or more, and its group."""
+    return vector_duplicates.vector_duplicates(read_text_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the documents is held out of training to measure it."""
+    docs = read_text_table(spark, data_dir, "documents")
+    labels = read_text_table(spark, data_dir, "labels")
+    scored = quality_model.score_quality(docs.select("doc_id", "text"),
+                                         quality_model.fit_quality(docs, labels.where(_fold(5) != 0)))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
