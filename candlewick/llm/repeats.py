@@ -25,7 +25,7 @@ GRAM = 32
 #: Windows looked at in one go; longer texts take several turns.
 TURN = 1 << 20
 #: Bytes of regions that are indexed together; the regions of one key always are.
-INDEXED = 2 << 20
+INDEXED = 128 << 10
 #: Differing regions of one key above which single windows are counted instead of indexed.
 MANY = 20_000
 _RANDOM = np.random.default_rng(11)
@@ -102,15 +102,19 @@ def longest_elsewhere(regions: list[bytes], rolling: RollingHash) -> list[np.nda
     for i in range(span):
         key = key << bits | np.where(left > i, padded[i:i + n], 0)
     key = key << room | np.where(left < span, owner + 1, 0)
-    while True:
+    rank, tied = np.zeros(n, np.int64), np.arange(n)
+    while len(tied):
         order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if rank[order[-1]] == n - 1:
-            break
-        key = rank * n + rank[np.minimum(np.arange(n) + span, n - 1)]
+        tied, key = tied[order], key[order]
+        group, place = rank[tied], np.arange(len(tied))
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        in_group = place - np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, place, 0))
+        rank[tied] = group + in_group[np.maximum.accumulate(np.where(new, place, 0))]
+        tied = tied[~(new & np.append(new[1:], True))]
+        key = rank[tied] * n + rank[np.minimum(tied + span, n - 1)]
         span *= 2
+    order = np.empty(n, np.int64)
+    order[rank] = np.arange(n)
 
     before = np.where(np.isin(order, starts), -1 - order, data[order - 1].astype(np.int64))
     run = np.flatnonzero(before[1:] != before[:-1])
