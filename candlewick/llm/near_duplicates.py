@@ -47,6 +47,12 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` % of their union."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash values of non-empty sets, a row for each."""
     out = np.empty((len(sets), HASHES), np.uint32)
@@ -144,9 +150,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             for i, (a, text_a, text_b) in enumerate(zip(batch.column(0), batch.column(2), batch.column(3))):
                 if last[0] != (a := a.as_py()):
                     last = (a, shingles(text_a.as_py(), size))
-                other = shingles(text_b.as_py(), size)
-                shared = len(np.intersect1d(last[1], other, assume_unique=True))
-                if 100 * shared >= percent * (len(last[1]) + len(other) - shared):
+                if similar(last[1], shingles(text_b.as_py(), size), percent):
                     linked.append(i)
             yield batch.select([0, 1]).take(pa.array(linked, pa.int64()))
 
@@ -155,13 +159,15 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _across_components(shared: DataFrame, known: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Unpruned pairs of a band whose ids are in different components so far.
+def _across_components(shared: DataFrame, known: DataFrame, mates: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links of a band's ids that are in different components so far.
 
-    A band's ids are dealt to blocks of about ``BLOCK``; each two blocks meet
-    in one task, and only pairs that pass the test leave it.
+    A band's ids are dealt to blocks of about ``BLOCK``, and each two blocks
+    meet in one task. A pair is looked at in the first band that it shares.
+    Pairs that the links found in the task connect already are skipped, so no more
+    links than ids leave it.
     """
-    limits = fewest_matches(similarity)
+    limits = fewest_matches(percent / 100)
     placed = shared.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id"))
     mixed = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
@@ -170,21 +176,31 @@ def _across_components(shared: DataFrame, known: DataFrame, sketches: DataFrame,
         "block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")).withColumn(
         "other", F.explode(F.expr("sequence(0, blocks - 1)")))
     tiles = dealt.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                         "doc_id", "component_id").join(sketches.select("doc_id", "sketch"), "doc_id")
+                         "doc_id", "component_id").join(mates, "doc_id")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        ids, component, rows = tile.doc_id.to_numpy(), tile.component_id.to_numpy(), _rows(tile.sketch)
+        ids, component, rows = tile.doc_id.to_numpy(), tile.component_id.to_numpy().copy(), _rows(tile.sketch)
+        bands, here = np.stack(tile.bands.to_numpy()), tile.band.iloc[0]
         same_block = tile.i.iloc[0] == tile.j.iloc[0]
         first = np.arange(len(tile)) if same_block else np.flatnonzero(tile.block == tile.i)
         second = first if same_block else np.flatnonzero(tile.block == tile.j)
+        sets: dict[int, np.ndarray] = {}
         found = []
         for x in first:
             others = second[(component[second] != component[x]) & ((ids[second] > ids[x]) | (not same_block))]
-            others = others[unpruned(np.broadcast_to(rows[x], (len(others), HASHES)), rows[others], limits)]
-            found += [(min(ids[x], ids[y]), max(ids[x], ids[y])) for y in others]
+            equal = bands[others] == bands[x]
+            others = others[bands[x][equal.argmax(axis=1)] == here]
+            for y in others[unpruned(np.broadcast_to(rows[x], (len(others), HASHES)), rows[others], limits)]:
+                if component[x] != component[y]:
+                    for z in (x, y):
+                        if z not in sets:
+                            sets[z] = shingles(tile.text.iloc[z], size)
+                    if similar(sets[x], sets[y], percent):
+                        found.append((ids[x], ids[y]))
+                        component[component == component[y]] = component[x]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return tiles.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    return tiles.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -196,21 +212,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     words links with nothing. Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id of the group) and ``kept``, which is true for that id.
     """
-    similarity = percent / 100
     all_docs = stored(sketch_documents(docs, size), "sketches")
     classes = all_docs.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     firsts = all_docs.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(pivots.select("band", "pivot"), "band"), "bands")
-    mates = shared.select("doc_id").distinct()
-    sketches = stored(all_docs.select("doc_id", "sketch").join(mates, "doc_id", "left_semi"), "mates")
-    texts = stored(docs.select("doc_id", "text").join(mates, "doc_id", "left_semi"), "texts")
+    ids = shared.select("doc_id").distinct()
+    mates = stored(all_docs.select("doc_id", "sketch", "bands").join(ids, "doc_id").join(
+        docs.select("doc_id", "text"), "doc_id"), "band_mates")
 
     to_pivot = shared.where("pivot != doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_confirm(_prune(to_pivot, sketches, similarity), texts, size, percent), "links")
-    rest = _across_components(shared, components(links), sketches, similarity)
-    links = links.unionByName(stored(_confirm(rest, texts, size, percent), "links"))
+    links = stored(_confirm(_prune(to_pivot, mates, percent / 100), mates, size, percent), "links")
+    links = links.unionByName(stored(_across_components(shared, components(links), mates, size, percent), "links"))
 
     groups = components(links).withColumnRenamed("id", "class_id")
     found = all_docs.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(

@@ -25,6 +25,8 @@ RATES = {
 }
 #: Groups with fewer documents than this are judged by the sketches of their whole language.
 OWN_LIMITS_FROM = 200
+#: Most groups whose limits (about 100 bytes each) are sent to every task; with more, the join shuffles.
+SENT_GROUPS = 100_000
 
 
 def windows(words: str) -> str:
@@ -116,7 +118,9 @@ def judge_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
     fine = " AND ".join(f"{rate} <= max_{rate}" for rate in RATES)
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *RATES]
-    return rated.join(group_limits(rated), same, "left").withColumn(
+    limits = stored(group_limits(rated), "quality_limits")
+    limits = F.broadcast(limits) if limits.count() <= SENT_GROUPS else limits
+    return rated.join(limits, same, "left").withColumn(
         "kept", F.expr(f"NOT base_failed AND coalesce({fine}, true)")).select(
         "row.*", *[name for name in names if name not in carry])
 
