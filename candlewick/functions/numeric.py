@@ -1,10 +1,9 @@
-"""Numeric helpers: NaN handling, guarded clipping and report rounding."""
+"""Numeric helpers: NaN handling and guarded clipping."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -16,20 +15,3 @@ def nan_to_null(col: Column | str) -> Column:
 def clip(col: Column, lo: float, hi: float) -> Column:
     """Clip to [lo, hi]; NULL stays NULL (``least``/``greatest`` skip NULLs)."""
     return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))
-
-
-def _rounded(col: Column, dtype: T.DataType, digits: int) -> Column:
-    if isinstance(dtype, T.DoubleType):
-        return F.round(col, digits)
-    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.DoubleType, T.StructType)):
-        return F.transform(col, lambda x: _rounded(x, dtype.elementType, digits))
-    if isinstance(dtype, T.StructType) and any(
-            isinstance(f.dataType, (T.DoubleType, T.StructType, T.ArrayType)) for f in dtype.fields):
-        fields = [_rounded(col.getField(f.name), f.dataType, digits).alias(f.name) for f in dtype.fields]
-        return F.when(col.isNotNull(), F.struct(*fields))
-    return col
-
-
-def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column (also inside arrays and structs) for stable reports."""
-    return df.select([_rounded(F.col(f.name), f.dataType, digits).alias(f.name) for f in df.schema.fields])

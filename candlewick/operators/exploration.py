@@ -71,7 +71,7 @@ def return_histogram(returns: DataFrame, ret: str = "daily_return", bins: int =
 
 
 _PAIR_SCHEMA = ("watchlist_id long, i int, j int, n long, sx double, sy double, sxx double, syy double, "
-                "sxy double")
+                "sxy double, x_lo double, x_hi double, y_lo double, y_hi double")
 
 
 def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -92,12 +92,18 @@ def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     sx = x.T @ m          # sx[i, j]: sum of x_i over dates where both i and j trade
     sxx = (x * x).T @ m
     sxy = x.T @ x
+    low, high = np.empty((k, k)), np.empty((k, k))  # [i, j]: range of x_j over dates where both trade
+    for i in range(k):
+        both = (m * m[:, [i]]) > 0
+        low[i] = np.where(both, x, np.inf).min(axis=0)
+        high[i] = np.where(both, x, -np.inf).max(axis=0)
     iu, ju = np.triu_indices(k, 1)
     keep = n[iu, ju] > 0
     iu, ju = iu[keep], ju[keep]
     return pd.DataFrame({
         "watchlist_id": wl, "i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju].astype("int64"),
-        "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju]})
+        "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju],
+        "x_lo": low[ju, iu], "x_hi": high[ju, iu], "y_lo": low[iu, ju], "y_hi": high[iu, ju]})
 
 
 def pair_correlation(symbols: DataFrame, bars: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def pair_correlation(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     co-moment sums for all pairs (a small matrix product in pandas), and a
     Spark aggregation adds the partials per pair. Closes are shifted by the
     symbol's first close in range so the sums stay well conditioned and a
-    constant series has exactly zero variance.
+    series that is constant on the shared dates is told by its range there.
     """
     idx = symbol_index(symbols)
     k = idx.groupBy("watchlist_id").agg(F.count(F.lit(1)).alias("k"))
@@ -120,12 +126,14 @@ def pair_correlation(symbols: DataFrame, bars: DataFrame) -> DataFrame:
             .select("watchlist_id", F.year("date").alias("yr"), "date", "idx", "x", "k"))
     partial = rows.groupBy("watchlist_id", "yr").applyInPandas(_pair_sums, _PAIR_SCHEMA)
     sums = partial.groupBy("watchlist_id", "i", "j").agg(*[F.sum(c).alias(c) for c in
-                                                           ("n", "sx", "sy", "sxx", "syy", "sxy")])
+                                                           ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                                         *[F.min(c).alias(c) for c in ("x_lo", "y_lo")],
+                                                         *[F.max(c).alias(c) for c in ("x_hi", "y_hi")])
     n = F.col("n").cast("double")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    corr = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    corr = F.when(F.expr("n >= 2 AND x_lo < x_hi AND y_lo < y_hi") & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     lists = idx.select("watchlist_id", "symbols").distinct()
     pair_list = F.flatten(F.transform(F.col("symbols"), lambda a, i: F.transform(
         F.slice(F.col("symbols"), i + 2, F.greatest(F.size("symbols") - i - 1, F.lit(1))),

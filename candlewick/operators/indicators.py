@@ -39,55 +39,43 @@ def rolling(fn, x: Column | str, n: int, min_rows: int | None = None) -> Column:
     return F.when(F.count(x).over(w) >= m, fn(x).over(w))
 
 
-LONG_WINDOW = 50
-
-
 def rolling_moments(df: DataFrame, x: str, n: int, prefix: str) -> DataFrame:
     """Count, mean and sample deviation of ``x`` over each row's last ``n`` rows.
 
     A bounded ROWS frame makes Spark re-aggregate the whole frame for every
-    row (O(n) per row). For long windows this computes running sums instead
-    (O(1) per row) and takes differences ``n`` rows apart. Values are
-    shifted by the symbol's first value to keep the sums well conditioned,
-    and a running count of value changes marks windows whose values are all
-    equal, whose deviation is then exactly 0. Adds ``<prefix>_n``,
-    ``<prefix>_mean`` and ``<prefix>_sd``.
+    row (O(n) per row). Here the rows of a symbol are cut into blocks of ``n``,
+    so every window is the end of one block and the start of the next. Running
+    aggregates from either side of a block give both parts (O(1) per row), and
+    a window never depends on values outside it. Adds ``<prefix>_n``,
+    ``<prefix>_mean`` and ``<prefix>_sd``; the deviation of equal values is exactly 0.
     """
-    w = "(PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    o = "(PARTITION BY symbol ORDER BY date)"
     t = f"__{prefix}"
-    whole = "(PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    df = df.withColumn(f"{t}_c", F.expr(f"first(`{x}`, true) OVER {whole}"))
-    df = df.withColumns({
-        f"{t}_cn": F.expr(f"count(`{x}`) OVER {w}"),
-        f"{t}_cs": F.expr(f"sum(`{x}` - `{t}_c`) OVER {w}"),
-        f"{t}_cq": F.expr(f"sum((`{x}` - `{t}_c`) * (`{x}` - `{t}_c`)) OVER {w}"),
-        f"{t}_ch": F.expr(f"sum(CASE WHEN `{x}` IS NOT NULL AND lag(`{x}`) OVER {o} IS NOT NULL "
-                          f"AND `{x}` <> lag(`{x}`) OVER {o} THEN 1 ELSE 0 END) OVER {w}"),
-    })
-    diff = {c: F.expr(f"`{t}_{c}` - coalesce(lag(`{t}_{c}`, {n}) OVER {o}, 0)") for c in ("cn", "cs", "cq")}
-    diff["ch"] = F.expr(f"`{t}_ch` - coalesce(lag(`{t}_ch`, {n - 1}) OVER {o}, 0)")
-    df = df.withColumns({f"{t}_{k}w": v for k, v in diff.items()})
-    var = (f"CASE WHEN `{t}_chw` = 0 THEN 0D ELSE greatest((`{t}_cqw` - `{t}_csw` * `{t}_csw` / `{t}_cnw`) "
-           f"/ (`{t}_cnw` - 1), 0D) END")
-    df = df.withColumns({
-        f"{prefix}_n": F.col(f"{t}_cnw"),
-        f"{prefix}_mean": F.expr(f"CASE WHEN `{t}_cnw` > 0 THEN `{t}_c` + `{t}_csw` / `{t}_cnw` END"),
-        f"{prefix}_sd": F.expr(f"CASE WHEN `{t}_cnw` > 1 THEN sqrt({var}) END"),
-    })
-    return df.drop(*[f"{t}_{k}" for k in ("c", "cn", "cs", "cq", "ch", "cnw", "csw", "cqw", "chw")])
+    df = df.withColumn(f"{t}_row", F.expr("row_number() OVER (PARTITION BY symbol ORDER BY date) - 1"))
+    df = df.withColumn(f"{t}_block", F.expr(f"cast(floor(`{t}_row` / {n}) AS int)"))
+    parts = {"n": "count", "m": "avg", "v": "var_pop", "lo": "min", "hi": "max"}
+    for side, order in (("a", "date DESC"), ("b", "date")):
+        w = f"(PARTITION BY symbol, `{t}_block` ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        df = df.withColumn(f"{t}_{side}", F.expr(
+            "struct(" + ", ".join(f"{fn}(`{x}`) OVER {w} AS {k}" for k, fn in parts.items()) + ")"))
+    before = f"lag(`{t}_a`, {n - 1}) OVER (PARTITION BY symbol ORDER BY date)"
+    df = df.withColumn(f"{t}_a", F.expr(f"CASE WHEN `{t}_row` % {n} != {n - 1} THEN {before} END"))
+    a, b = f"`{t}_a`", f"`{t}_b`"
+    df = df.withColumn(f"{prefix}_n", F.expr(f"coalesce({a}.n, 0) + {b}.n"))
+    total = f"`{prefix}_n`"
+    mean = f"(coalesce({a}.n * {a}.m, 0) + coalesce({b}.n * {b}.m, 0)) / {total}"
+    spread = (f"coalesce({a}.n * {a}.v, 0) + coalesce({b}.n * {b}.v, 0) + coalesce({a}.n * {b}.n / {total} "
+              f"* ({a}.m - {b}.m) * ({a}.m - {b}.m), 0)")
+    flat = f"least({a}.lo, {b}.lo) = greatest({a}.hi, {b}.hi)"
+    return df.withColumns({
+        f"{prefix}_mean": F.expr(f"CASE WHEN {total} > 0 THEN {mean} END"),
+        f"{prefix}_sd": F.expr(f"CASE WHEN {total} > 1 THEN CASE WHEN {flat} THEN 0D "
+                               f"ELSE sqrt(({spread}) / ({total} - 1)) END END"),
+    }).drop(*[f"{t}_{k}" for k in ("row", "block", "a", "b")])
 
 
 def add_sma(df: DataFrame, windows=(20, 50, 200), col: str = "close") -> DataFrame:
-    """Mean of the last n closes, NULL until n bars exist; long windows use running sums."""
-    for n in windows:
-        if n >= LONG_WINDOW:
-            df = rolling_moments(df, col, n, f"__m{n}")
-            df = df.withColumn(f"sma_{n}", F.expr(f"CASE WHEN `__m{n}_n` >= {n} THEN `__m{n}_mean` END")).drop(
-                f"__m{n}_n", f"__m{n}_mean", f"__m{n}_sd")
-        else:
-            df = df.withColumn(f"sma_{n}", rolling("avg", f"`{col}`", n))
-    return df
+    """Mean of the last n closes, NULL until n bars exist."""
+    return df.withColumns({f"sma_{n}": rolling("avg", f"`{col}`", n) for n in windows})
 
 
 def add_daily_return(df: DataFrame, col: str = "close", out: str = "daily_return") -> DataFrame:

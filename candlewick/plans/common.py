@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import round_doubles
 from candlewick.operators.bars import clean_bars, number_bars
 from candlewick.sources.tables import read_table
 
-REPORT_DIGITS = 6
-
-
-def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, numbered bars of the stored price table."""
-    return number_bars(clean_bars(read_table(spark, data_dir, "bar_store")))
-
-
-def finish(df: DataFrame) -> DataFrame:
-    """Final projection of a report: doubles rounded to ``REPORT_DIGITS`` places."""
-    return round_doubles(df, REPORT_DIGITS)
+def bars(spark: SparkSession, data_dir: str, start: dt.date | None = None) -> DataFrame:
+    """Clean, numbered bars of the stored price table, from ``start`` on."""
+    stored = read_table(spark, data_dir, "bar_store")
+    return number_bars(clean_bars(stored.where(F.col("date") >= F.lit(start)) if start else stored))
 
 
 # Clean bars of the price table in DuckDB SQL: usable close, smallest id per

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import dataset as ds
-from candlewick.plans.common import bars, finish
+from candlewick.plans.common import bars
 from candlewick.plans.indicator_reports import EMA_RECURSIVE_CTE
 from candlewick.schemas import FEATURE_COLUMNS
 
@@ -22,19 +22,19 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 model features for every bar, complete rows only."""
     df = ds.feature_rows(bars(spark, data_dir))
-    return finish(df.select("symbol", "date", *FEATURE_COLUMNS))
+    return df.select("symbol", "date", *FEATURE_COLUMNS)
 
 
 def labelled_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete feature rows with their 7-bar forward label: the training table."""
     df = labelled(spark, data_dir)
-    return finish(df.select("symbol", "date", *FEATURE_COLUMNS, "future_close", "future_return", "target"))
+    return df.select("symbol", "date", *FEATURE_COLUMNS, "future_close", "future_return", "target")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's 17 features packed in model order."""
     df = labelled(spark, data_dir)
-    return finish(df.select("symbol", "date", ds.feature_array().alias("features"), "target"))
+    return df.select("symbol", "date", ds.feature_array().alias("features"), "target")
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +42,16 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ds.label_balance(labelled(spark, data_dir)))
+    return ds.label_balance(labelled(spark, data_dir))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ds.split_summary(split_rows(spark, data_dir)))
+    return ds.split_summary(split_rows(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split_rows(spark, data_dir).filter(F.col("split") == "train")
-    return finish(ds.class_weights(train))
+    return ds.class_weights(train)
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ complete AS (
 ),
 labelled AS (SELECT * FROM complete WHERE future_close IS NOT NULL)"""
 
-_FEATURES_ROUNDED = ", ".join(f"ROUND({c}, 6) AS {c}" for c in FEATURE_COLUMNS)
+_FEATURES_ROUNDED = ", ".join(f"({c}) AS {c}" for c in FEATURE_COLUMNS)
 
 FEATURE_TABLE_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE}
@@ -124,14 +124,14 @@ SELECT symbol, date, {_FEATURES_ROUNDED} FROM complete
 
 LABELLED_SET_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE}
-SELECT symbol, date, {_FEATURES_ROUNDED}, ROUND(future_close, 6) AS future_close,
-  ROUND(future_return, 6) AS future_return, target
+SELECT symbol, date, {_FEATURES_ROUNDED}, future_close AS future_close,
+  future_return AS future_return, target
 FROM labelled
 """
 
 FEATURE_MATRIX_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE}
-SELECT symbol, date, [{", ".join(f"ROUND({c}, 6)" for c in FEATURE_COLUMNS)}] AS features, target FROM labelled
+SELECT symbol, date, [{", ".join(f"({c})" for c in FEATURE_COLUMNS)}] AS features, target FROM labelled
 """
 
 TIME_SPLIT_SQL = f"""
@@ -142,8 +142,8 @@ FROM labelled WHERE date <= DATE '2024-12-25' OR date >= DATE '2024-12-26'
 
 LABEL_BALANCE_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE}
-SELECT target, COUNT(*) AS n_rows, ROUND(COUNT(*) / SUM(COUNT(*)) OVER (), 6) AS share,
-  ROUND(SUM(SUM(target)) OVER () / SUM(COUNT(*)) OVER (), 6) AS buy_rate
+SELECT target, COUNT(*) AS n_rows, (COUNT(*) / SUM(COUNT(*)) OVER ()) AS share,
+  (SUM(SUM(target)) OVER () / SUM(COUNT(*)) OVER ()) AS buy_rate
 FROM labelled GROUP BY target
 """
 
@@ -151,14 +151,14 @@ SPLIT_SUMMARY_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE},
 s AS (SELECT *, CASE WHEN date <= DATE '2024-12-25' THEN 'train' WHEN date >= DATE '2024-12-26' THEN 'test' END AS split
       FROM labelled)
-SELECT split, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS n_rows, ROUND(AVG(target), 6) AS buy_rate
+SELECT split, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS n_rows, AVG(target) AS buy_rate
 FROM s WHERE split IS NOT NULL GROUP BY split
 """
 
 CLASS_WEIGHTS_SQL = f"""
 WITH RECURSIVE {LABELLED_CTE}
 SELECT COUNT(*) FILTER (WHERE target = 0) AS n_neg, COUNT(*) FILTER (WHERE target = 1) AS n_pos,
-  ROUND(COUNT(*) FILTER (WHERE target = 0) / NULLIF(COUNT(*) FILTER (WHERE target = 1), 0), 6) AS scale_pos_weight
+  (COUNT(*) FILTER (WHERE target = 0) / NULLIF(COUNT(*) FILTER (WHERE target = 1), 0)) AS scale_pos_weight
 FROM labelled WHERE date <= DATE '2024-12-25'
 """
 

@@ -8,25 +8,25 @@ from candlewick.operators import exploration as ex
 from candlewick.operators import indicators as ind
 from candlewick.operators import universe as uv
 from candlewick.operators.bars import clean_bars
-from candlewick.plans.common import BARS_CTE, bars, finish
+from candlewick.plans.common import BARS_CTE, bars
 from candlewick.sources.tables import read_table
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ex.price_summary(clean_bars(read_table(spark, data_dir, "bar_store"))))
+    return ex.price_summary(clean_bars(read_table(spark, data_dir, "bar_store")))
 
 
 def approx_price_summary(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """As price_summary, with approximate quartiles (rank error at most n / accuracy)."""
-    return finish(ex.price_summary(clean_bars(read_table(spark, data_dir, "bar_store")), approx_accuracy=accuracy))
+    return ex.price_summary(clean_bars(read_table(spark, data_dir, "bar_store")), approx_accuracy=accuracy)
 
 
 def return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ex.return_stats(ind.add_daily_return(bars(spark, data_dir))))
+    return ex.return_stats(ind.add_daily_return(bars(spark, data_dir)))
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    return finish(ex.return_histogram(ind.add_daily_return(bars(spark, data_dir)), bins=bins))
+    return ex.return_histogram(ind.add_daily_return(bars(spark, data_dir)), bins=bins)
 
 
 def _known(spark, data_dir):
@@ -41,33 +41,33 @@ def watchlist_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     b = clean_bars(read_table(spark, data_dir, "bar_store"))
     out = uv.watchlist_bars(_known(spark, data_dir), b)
-    return finish(out.select("watchlist_id", "symbol", "date", "open", "high", "low", "close", "volume"))
+    return out.select("watchlist_id", "symbol", "date", "open", "high", "low", "close", "volume")
 
 
 def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     b = clean_bars(read_table(spark, data_dir, "bar_store"))
-    return finish(uv.close_panel(_known(spark, data_dir), b))
+    return uv.close_panel(_known(spark, data_dir), b)
 
 
 def price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = clean_bars(read_table(spark, data_dir, "bar_store"))
-    return finish(ex.pair_correlation(_known(spark, data_dir), b))
+    return ex.pair_correlation(_known(spark, data_dir), b)
 
 
 PRICE_SUMMARY_SQL = f"""
 WITH {BARS_CTE}
-SELECT symbol, COUNT(close) AS n, ROUND(AVG(close), 6) AS mean, ROUND(STDDEV_SAMP(close), 6) AS std,
-  ROUND(MIN(close), 6) AS min, ROUND(QUANTILE_CONT(close, 0.25), 6) AS q25, ROUND(QUANTILE_CONT(close, 0.5), 6) AS q50,
-  ROUND(QUANTILE_CONT(close, 0.75), 6) AS q75, ROUND(MAX(close), 6) AS max
+SELECT symbol, COUNT(close) AS n, AVG(close) AS mean, STDDEV_SAMP(close) AS std,
+  MIN(close) AS min, QUANTILE_CONT(close, 0.25) AS q25, QUANTILE_CONT(close, 0.5) AS q50,
+  QUANTILE_CONT(close, 0.75) AS q75, MAX(close) AS max
 FROM bars GROUP BY symbol
 """
 
 RETURN_STATS_SQL = f"""
 WITH {BARS_CTE},
 r AS (SELECT symbol, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r FROM bars)
-SELECT symbol, COUNT(r) AS n, ROUND(AVG(r) * 252, 6) AS ann_mean, ROUND(STDDEV_SAMP(r) * SQRT(252), 6) AS ann_vol,
-  ROUND(CASE WHEN COUNT(r) < 3 THEN NULL WHEN STDDEV_SAMP(r) = 0 THEN 0 ELSE SKEWNESS(r) END, 6) AS skew,
-  ROUND(CASE WHEN COUNT(r) < 4 THEN NULL WHEN STDDEV_SAMP(r) = 0 THEN 0 ELSE KURTOSIS(r) END, 6) AS kurt
+SELECT symbol, COUNT(r) AS n, (AVG(r) * 252) AS ann_mean, (STDDEV_SAMP(r) * SQRT(252)) AS ann_vol,
+  (CASE WHEN COUNT(r) < 3 THEN NULL WHEN STDDEV_SAMP(r) = 0 THEN 0 ELSE SKEWNESS(r) END) AS skew,
+  (CASE WHEN COUNT(r) < 4 THEN NULL WHEN STDDEV_SAMP(r) = 0 THEN 0 ELSE KURTOSIS(r) END) AS kurt
 FROM r GROUP BY symbol
 """
 
@@ -76,7 +76,7 @@ WITH {BARS_CTE},
 r AS (SELECT symbol, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r FROM bars),
 b AS (SELECT symbol, r, MIN(r) OVER (PARTITION BY symbol) AS lo, MAX(r) OVER (PARTITION BY symbol) AS hi FROM r WHERE r IS NOT NULL),
 c AS (SELECT symbol, lo, hi, CAST(CASE WHEN hi = lo THEN 1 ELSE LEAST(FLOOR((r - lo) / (hi - lo) * 50) + 1, 50) END AS INTEGER) AS bin FROM b)
-SELECT symbol, bin, ROUND(ANY_VALUE(lo) + (bin - 1) * (ANY_VALUE(hi) - ANY_VALUE(lo)) / 50, 6) AS bin_low, COUNT(*) AS n
+SELECT symbol, bin, (ANY_VALUE(lo) + (bin - 1) * (ANY_VALUE(hi) - ANY_VALUE(lo)) / 50) AS bin_low, COUNT(*) AS n
 FROM c GROUP BY symbol, bin
 """
 
@@ -124,7 +124,7 @@ cells AS (
   FROM d JOIN lists l USING (watchlist_id), UNNEST(l.symbols) WITH ORDINALITY AS s(symbol, pos)
 )
 SELECT c.watchlist_id, c.date, ANY_VALUE(c.symbols) AS symbols,
-  LIST(ROUND(i.close, 6) ORDER BY c.pos) AS closes
+  LIST(i.close ORDER BY c.pos) AS closes
 FROM cells c LEFT JOIN inrange i ON i.watchlist_id = c.watchlist_id AND i.date = c.date AND i.symbol = c.symbol
 GROUP BY c.watchlist_id, c.date
 """
@@ -149,6 +149,6 @@ agg AS (
     CASE WHEN COUNT(*) >= 2 AND VAR_SAMP(xa) > 0 AND VAR_SAMP(xb) > 0 THEN CORR(xa, xb) END AS c
   FROM joined GROUP BY ALL
 )
-SELECT p.watchlist_id, p.symbol_a, p.symbol_b, ROUND(a.c, 6) AS corr, COALESCE(a.n, 0) AS n_dates
+SELECT p.watchlist_id, p.symbol_a, p.symbol_b, a.c AS corr, COALESCE(a.n, 0) AS n_dates
 FROM pairs p LEFT JOIN agg a USING (watchlist_id, symbol_a, symbol_b)
 """

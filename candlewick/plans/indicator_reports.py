@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators.evaluation import trade_stats
-from candlewick.plans.common import BARS_CTE, bars, finish
+from candlewick.plans.common import BARS_CTE, bars
 
 
 def oversold_backtest(spark: SparkSession, data_dir: str, rsi_below: float = 30.0, horizon: int = 7) -> DataFrame:
@@ -20,65 +20,65 @@ def oversold_backtest(spark: SparkSession, data_dir: str, rsi_below: float = 30.
     b = ind.add_rsi_simple(bars(spark, data_dir))
     b = ind.add_forward_label(b, horizon)
     trades = b.filter(F.col("rsi") < rsi_below)
-    return finish(trade_stats(trades, keys=["symbol"], zeros_when_empty=False))
+    return trade_stats(trades, keys=["symbol"], zeros_when_empty=False)
 
 
 def sma(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_sma(bars(spark, data_dir)).select("symbol", "date", "close", "sma_20", "sma_50", "sma_200"))
+    return ind.add_sma(bars(spark, data_dir)).select("symbol", "date", "close", "sma_20", "sma_50", "sma_200")
 
 
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_daily_return(bars(spark, data_dir)).select("symbol", "date", "close", "daily_return"))
+    return ind.add_daily_return(bars(spark, data_dir)).select("symbol", "date", "close", "daily_return")
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_volatility(ind.add_daily_return(bars(spark, data_dir)))
-    return finish(b.select("symbol", "date", "daily_return", "volatility"))
+    return b.select("symbol", "date", "daily_return", "volatility")
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_drawdown(bars(spark, data_dir)).select("symbol", "date", "close", "peak", "drawdown"))
+    return ind.add_drawdown(bars(spark, data_dir)).select("symbol", "date", "close", "peak", "drawdown")
 
 
 def rsi_simple(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_rsi_simple(bars(spark, data_dir)).select("symbol", "date", "rsi"))
+    return ind.add_rsi_simple(bars(spark, data_dir)).select("symbol", "date", "rsi")
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_ema(bars(spark, data_dir)).select("symbol", "date", "ema_12", "ema_26"))
+    return ind.add_ema(bars(spark, data_dir)).select("symbol", "date", "ema_12", "ema_26")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_macd(bars(spark, data_dir)).select("symbol", "date", "macd", "macd_signal"))
+    return ind.add_macd(bars(spark, data_dir)).select("symbol", "date", "macd", "macd_signal")
 
 
 def bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_bollinger(bars(spark, data_dir))
-    return finish(b.select("symbol", "date", "bb_middle", "bb_upper", "bb_lower", "bb_width"))
+    return b.select("symbol", "date", "bb_middle", "bb_upper", "bb_lower", "bb_width")
 
 
 def bollinger_pop(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_bollinger(bars(spark, data_dir), population=True, width=None)
-    return finish(b.select("symbol", "date", "bb_middle", "bb_upper", "bb_lower"))
+    return b.select("symbol", "date", "bb_middle", "bb_upper", "bb_lower")
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ind.add_rsi_wilder(bars(spark, data_dir)).select("symbol", "date", "rsi_wilder"))
+    return ind.add_rsi_wilder(bars(spark, data_dir)).select("symbol", "date", "rsi_wilder")
 
 
 def macd_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_macd_warm(bars(spark, data_dir))
-    return finish(b.select("symbol", "date", "macd", "macd_signal", "macd_diff"))
+    return b.select("symbol", "date", "macd", "macd_signal", "macd_diff")
 
 
 def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_rolling_sharpe(ind.add_daily_return(bars(spark, data_dir)))
-    return finish(b.select("symbol", "date", "rolling_sharpe"))
+    return b.select("symbol", "date", "rolling_sharpe")
 
 
 def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ind.add_forward_label(bars(spark, data_dir))
-    return finish(b.select("symbol", "date", "close", "future_close", "future_return", "target"))
+    return b.select("symbol", "date", "close", "future_close", "future_return", "target")
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     last = b.groupBy("symbol").agg(F.max_by(F.struct(*fields), "date").alias("l")).select("symbol", "l.*")
     r = F.col("rsi_wilder")
     zone = F.when(r > 70, "Overbought").when(r < 30, "Oversold").otherwise("Neutral")
-    return finish(last.withColumn("zone", zone))
+    return last.withColumn("zone", zone)
 
 
 OVERSOLD_BACKTEST_SQL = f"""
@@ -110,40 +110,40 @@ t AS (
   FROM g WHERE future_close IS NOT NULL
 )
 SELECT symbol, COUNT(*) AS n_trades, CAST(SUM(CASE WHEN r > 0.03 THEN 1 ELSE 0 END) AS BIGINT) AS n_winners,
-  ROUND(SUM(CASE WHEN r > 0.03 THEN 1 ELSE 0 END) / COUNT(*), 6) AS win_rate,
-  ROUND(AVG(r), 6) AS avg_return, ROUND(QUANTILE_CONT(r, 0.5), 6) AS median_return,
-  ROUND(STDDEV_SAMP(r), 6) AS std_return,
-  ROUND(CASE WHEN STDDEV_SAMP(r) > 0 THEN AVG(r) / STDDEV_SAMP(r) * SQRT(52) ELSE 0 END, 6) AS sharpe
+  (SUM(CASE WHEN r > 0.03 THEN 1 ELSE 0 END) / COUNT(*)) AS win_rate,
+  AVG(r) AS avg_return, QUANTILE_CONT(r, 0.5) AS median_return,
+  STDDEV_SAMP(r) AS std_return,
+  (CASE WHEN STDDEV_SAMP(r) > 0 THEN AVG(r) / STDDEV_SAMP(r) * SQRT(52) ELSE 0 END) AS sharpe
 FROM t WHERE rsi < 30 GROUP BY symbol
 """
 
 SMA_SQL = f"""
 WITH {BARS_CTE}
 SELECT symbol, date, close,
-  ROUND(CASE WHEN rn >= 20 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END, 6) AS sma_20,
-  ROUND(CASE WHEN rn >= 50 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END, 6) AS sma_50,
-  ROUND(CASE WHEN rn >= 200 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) END, 6) AS sma_200
+  (CASE WHEN rn >= 20 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END) AS sma_20,
+  (CASE WHEN rn >= 50 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END) AS sma_50,
+  (CASE WHEN rn >= 200 THEN AVG(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) END) AS sma_200
 FROM bars
 """
 
 DAILY_RETURN_SQL = f"""
 WITH {BARS_CTE}
-SELECT symbol, date, close, ROUND(close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1, 6) AS daily_return
+SELECT symbol, date, close, (close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1) AS daily_return
 FROM bars
 """
 
 VOLATILITY_SQL = f"""
 WITH {BARS_CTE},
 r AS (SELECT *, close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS daily_return FROM bars)
-SELECT symbol, date, ROUND(daily_return, 6) AS daily_return,
-  ROUND(CASE WHEN COUNT(daily_return) OVER w >= 20 THEN STDDEV_SAMP(daily_return) OVER w END, 6) AS volatility
+SELECT symbol, date, daily_return AS daily_return,
+  (CASE WHEN COUNT(daily_return) OVER w >= 20 THEN STDDEV_SAMP(daily_return) OVER w END) AS volatility
 FROM r WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
 
 DRAWDOWN_SQL = f"""
 WITH {BARS_CTE},
 p AS (SELECT *, MAX(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM bars)
-SELECT symbol, date, close, peak, ROUND((close - peak) / peak, 6) AS drawdown FROM p
+SELECT symbol, date, close, peak, ((close - peak) / peak) AS drawdown FROM p
 """
 
 RSI_SIMPLE_SQL = f"""
@@ -156,7 +156,7 @@ g AS (
   FROM d WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
 )
 SELECT symbol, date,
-  ROUND(CASE WHEN loss = 0 THEN CASE WHEN gain > 0 THEN 100.0 END ELSE 100 - 100 / (1 + gain / loss) END, 6) AS rsi
+  (CASE WHEN loss = 0 THEN CASE WHEN gain > 0 THEN 100.0 END ELSE 100 - 100 / (1 + gain / loss) END) AS rsi
 FROM g
 """
 
@@ -183,20 +183,20 @@ rec AS (
 
 EMA_SQL = f"""
 WITH RECURSIVE {EMA_RECURSIVE_CTE}
-SELECT b.symbol, b.date, ROUND(e12, 6) AS ema_12, ROUND(e26, 6) AS ema_26
+SELECT b.symbol, b.date, e12 AS ema_12, e26 AS ema_26
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
 MACD_SQL = f"""
 WITH RECURSIVE {EMA_RECURSIVE_CTE}
-SELECT b.symbol, b.date, ROUND(e12 - e26, 6) AS macd, ROUND(sig, 6) AS macd_signal
+SELECT b.symbol, b.date, (e12 - e26) AS macd, sig AS macd_signal
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
 RSI_WILDER_SQL = f"""
 WITH RECURSIVE {EMA_RECURSIVE_CTE}
 SELECT b.symbol, b.date,
-  ROUND(CASE WHEN b.rn >= 14 THEN CASE WHEN wl = 0 THEN 100.0 ELSE 100 - 100 / (1 + wg / wl) END END, 6) AS rsi_wilder
+  (CASE WHEN b.rn >= 14 THEN CASE WHEN wl = 0 THEN 100.0 ELSE 100 - 100 / (1 + wg / wl) END END) AS rsi_wilder
 FROM bars b JOIN rec r ON r.symbol = b.symbol AND r.rn = b.rn
 """
 
@@ -216,9 +216,9 @@ s AS (
 
 MACD_WARM_SQL = f"""
 WITH RECURSIVE {MACD_WARM_RECURSIVE_CTE}
-SELECT w.symbol, w.date, ROUND(w.m, 6) AS macd,
-  ROUND(CASE WHEN w.rn >= 34 THEN s.sig END, 6) AS macd_signal,
-  ROUND(CASE WHEN w.rn >= 34 THEN w.m - s.sig END, 6) AS macd_diff
+SELECT w.symbol, w.date, w.m AS macd,
+  (CASE WHEN w.rn >= 34 THEN s.sig END) AS macd_signal,
+  (CASE WHEN w.rn >= 34 THEN w.m - s.sig END) AS macd_diff
 FROM w LEFT JOIN s ON s.symbol = w.symbol AND s.rn = w.rn
 """
 
@@ -231,8 +231,8 @@ x AS (
     ROW_NUMBER() OVER (PARTITION BY w.symbol ORDER BY w.date DESC) AS k
   FROM w LEFT JOIN s ON s.symbol = w.symbol AND s.rn = w.rn
 )
-SELECT symbol, date, ROUND(rsi_wilder, 6) AS rsi_wilder, ROUND(macd, 6) AS macd, ROUND(macd_signal, 6) AS macd_signal,
-  ROUND(ema_12, 6) AS ema_12, ROUND(ema_26, 6) AS ema_26,
+SELECT symbol, date, rsi_wilder AS rsi_wilder, macd AS macd, macd_signal AS macd_signal,
+  ema_12 AS ema_12, ema_26 AS ema_26,
   CASE WHEN rsi_wilder > 70 THEN 'Overbought' WHEN rsi_wilder < 30 THEN 'Oversold' ELSE 'Neutral' END AS zone
 FROM x WHERE k = 1
 """
@@ -245,8 +245,8 @@ s AS (
     CASE WHEN COUNT(close) OVER w >= 20 THEN STDDEV_SAMP(close) OVER w END AS sd
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 )
-SELECT symbol, date, ROUND(mid, 6) AS bb_middle, ROUND(mid + 2 * sd, 6) AS bb_upper, ROUND(mid - 2 * sd, 6) AS bb_lower,
-  ROUND(((mid + 2 * sd) - (mid - 2 * sd)) / mid, 6) AS bb_width
+SELECT symbol, date, mid AS bb_middle, (mid + 2 * sd) AS bb_upper, (mid - 2 * sd) AS bb_lower,
+  (((mid + 2 * sd) - (mid - 2 * sd)) / mid) AS bb_width
 FROM s
 """
 
@@ -258,7 +258,7 @@ s AS (
     CASE WHEN COUNT(close) OVER w >= 20 THEN STDDEV_POP(close) OVER w END AS sd
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 )
-SELECT symbol, date, ROUND(mid, 6) AS bb_middle, ROUND(mid + 2 * sd, 6) AS bb_upper, ROUND(mid - 2 * sd, 6) AS bb_lower
+SELECT symbol, date, mid AS bb_middle, (mid + 2 * sd) AS bb_upper, (mid - 2 * sd) AS bb_lower
 FROM s
 """
 
@@ -271,13 +271,13 @@ s AS (
     CASE WHEN COUNT(ret) OVER w >= 252 THEN STDDEV_SAMP(ret) OVER w END AS sd
   FROM r WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
 )
-SELECT symbol, date, ROUND(m / NULLIF(sd, 0) * SQRT(252), 6) AS rolling_sharpe FROM s
+SELECT symbol, date, (m / NULLIF(sd, 0) * SQRT(252)) AS rolling_sharpe FROM s
 """
 
 FORWARD_LABEL_SQL = f"""
 WITH {BARS_CTE},
 f AS (SELECT *, LEAD(close, 7) OVER (PARTITION BY symbol ORDER BY date) AS future_close FROM bars)
-SELECT symbol, date, close, future_close, ROUND((future_close - close) / close, 6) AS future_return,
+SELECT symbol, date, close, future_close, ((future_close - close) / close) AS future_return,
   CAST((future_close - close) / close > 0.03 AS INTEGER) AS target
 FROM f WHERE future_close IS NOT NULL
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import extracts as ext
 from candlewick.operators import refresh as rf
 from candlewick.operators.bars import clean_bars
-from candlewick.plans.common import BARS_CTE, finish
+from candlewick.plans.common import BARS_CTE
 from candlewick.schemas import BAR_COLUMNS
 from candlewick.session import run_folder
 from candlewick.sources import sinks
@@ -37,7 +37,7 @@ def bars_ingest(spark: SparkSession, data_dir: str, rejects_dir: str | None = No
     v = validated(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     path = rejects_dir or os.path.join(run_folder(spark, "bar_rejects"), "rejects")
     sinks.write_parquet(ext.rejects(v), path)
-    return finish(ext.first_deliveries(v))
+    return ext.first_deliveries(v)
 
 
 def bar_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def bar_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ext.conform(read_table(spark, data_dir, "bar_extracts")))
+    return ext.conform(read_table(spark, data_dir, "bar_extracts"))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK)
     counts = marked.agg(F.count_if("stored").alias("skipped"), F.count_if(~F.col("stored")).alias("new")).first()
     log.info("new bars: %d, skipped (already stored): %d", counts["new"], counts["skipped"])
-    return finish(marked.filter(~F.col("stored")).select("symbol", "date", *BAR_COLUMNS))
+    return marked.filter(~F.col("stored")).select("symbol", "date", *BAR_COLUMNS)
 
 
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = rf.first_stored(read_table(spark, data_dir, "bar_store"))
-    return finish(rf.merge_history(stored, incoming(spark, data_dir)))
+    return rf.merge_history(stored, incoming(spark, data_dir))
 
 
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,15 @@ from candlewick.ml import search
 from candlewick.operators import dataset as ds
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
-from candlewick.plans.common import bars, finish
+from candlewick.plans.common import bars
 from candlewick.schemas import FEATURE_COLUMNS
 from candlewick.session import run_folder, shared_dir
 from candlewick.sources import sinks
 
 log = logging.getLogger(__name__)
+#: The classifier that the training job saved, and the one that other jobs fit while there is none.
 MODEL_NAME = "buy_signal_classifier"
+STAND_IN = "stand_in_classifier"
 
 
 def model_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +53,12 @@ def _models(spark) -> str:
     return os.path.join(shared_dir(spark), "models", MODEL_NAME)
 
 
-def _data_key(data_dir: str) -> str:
-    return os.path.abspath(data_dir)
-
-
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted classifier fitted on the training period, scoring the test period."""
     data = model_data(spark, data_dir)
     model = clf.fit(data.filter(F.col("split") == "train"))
     test = data.filter(F.col("split") == "test")
-    return finish(clf.score(model, test).select("symbol", "date", "target", "pred_proba"))
+    return clf.score(model, test).select("symbol", "date", "target", "pred_proba")
 
 
 def importance_table(spark: SparkSession, model) -> DataFrame:
@@ -74,7 +72,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 features ranked by the fitted classifier's importance (summing to 1)."""
     data = model_data(spark, data_dir)
     model = clf.fit(data.filter(F.col("split") == "train"))
-    return finish(importance_table(spark, model))
+    return importance_table(spark, model)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +104,7 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, parallelism: int
               .agg(F.sum(F.when(F.col("part") == "train", F.col("n")).otherwise(0)).cast("long").alias("train_rows"),
                    F.sum(F.when(F.col("part") == "test", F.col("n")).otherwise(0)).cast("long").alias("test_rows")))
     aucs = spark.createDataFrame([(r["fold"], r["test_auc"]) for r in results], "fold INT, auc DOUBLE")
-    return finish(counts.join(aucs, "fold").select("fold", "train_rows", "test_rows", "auc"))
+    return counts.join(aucs, "fold").select("fold", "train_rows", "test_rows", "auc")
 
 
 _PARAMS_TYPE = T.StructType([
@@ -156,14 +154,14 @@ def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 30, pa
     data = model_data(spark, data_dir)
     table, best, model = run_search(spark, data, n_candidates, parallelism)
     path = clf.save(model, _models(spark))
-    clf.register(spark, _registry(spark), MODEL_NAME, _data_key(data_dir), path)
+    clf.register(spark, _registry(spark), STAND_IN, clf.data_key(data_dir), path)
     log.info("best candidate %s saved to %s", best["candidate"], path)
-    return finish(table)
+    return table
 
 
 def split_metrics(model, data: DataFrame) -> DataFrame:
     scored = sc.with_signal(clf.score(model, data, "score"))
-    return finish(ev.metrics_by_split(scored))
+    return ev.metrics_by_split(scored)
 
 
 def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 32) -> DataFrame:
@@ -172,23 +170,24 @@ def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, par
     out = run_folder(spark, "training_job")
     table, best, model = run_search(spark, data, n_candidates, parallelism)
     path = clf.save(model, _models(spark))
-    clf.register(spark, _registry(spark), MODEL_NAME, _data_key(data_dir), path)
-    sinks.write_parquet(finish(table), os.path.join(out, "tuning_results"))
-    sinks.write_parquet(finish(importance_table(spark, model)), os.path.join(out, "feature_importance"))
+    clf.register(spark, _registry(spark), MODEL_NAME, clf.data_key(data_dir), path)
+    sinks.write_parquet(table, os.path.join(out, "tuning_results"))
+    sinks.write_parquet(importance_table(spark, model), os.path.join(out, "feature_importance"))
     test_scores = clf.score(model, data.filter(F.col("split") == "test"), "score")
     trades = test_scores.filter(F.col("score") >= 0.5)
-    sinks.write_parquet(finish(ev.trade_stats(trades)), os.path.join(out, "trading_metrics"))
+    sinks.write_parquet(ev.trade_stats(trades), os.path.join(out, "trading_metrics"))
     return sinks.save_and_reload(split_metrics(model, data), os.path.join(out, "model_metrics"))
 
 
 def saved_model(spark: SparkSession, data_dir: str, data: DataFrame):
-    """The latest registered classifier for this data; a default fit is saved first if none exists."""
-    path = clf.latest(spark, _registry(spark), MODEL_NAME, _data_key(data_dir))
+    """The training job's latest classifier for this data, else a stand-in, which is fitted and saved if need be."""
+    path = (clf.latest(spark, _registry(spark), MODEL_NAME, clf.data_key(data_dir))
+            or clf.latest(spark, _registry(spark), STAND_IN, clf.data_key(data_dir)))
     if path is None:
         model = clf.fit(data.filter(F.col("split") == "train"))
         path = clf.save(model, _models(spark))
-        clf.register(spark, _registry(spark), MODEL_NAME, _data_key(data_dir), path)
-        log.info("no saved classifier for %s; fitted and saved %s", data_dir, path)
+        clf.register(spark, _registry(spark), STAND_IN, clf.data_key(data_dir), path)
+        log.warning("no saved classifier for %s; fitted and saved %s", data_dir, path)
     return clf.load(path)
 
 
@@ -200,7 +199,7 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = scored.select("symbol", "date", "target", "future_return", "pred_proba",
                           (F.col("pred_proba") > 0.5).cast("int").alias("prediction"))
     path = os.path.join(run_folder(spark, "batch_predict"), "predictions")
-    return sinks.save_and_reload(finish(preds), path)
+    return sinks.save_and_reload(preds, path)
 
 
 def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +208,7 @@ def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_model(spark, data_dir, data)
     out = run_folder(spark, "evaluation_job")
     test_scores = clf.score(model, data.filter(F.col("split") == "test"), "score")
-    sinks.write_parquet(finish(ev.trade_stats(test_scores.filter(F.col("score") >= 0.5))),
+    sinks.write_parquet(ev.trade_stats(test_scores.filter(F.col("score") >= 0.5)),
                         os.path.join(out, "trading_metrics"))
     return sinks.save_and_reload(split_metrics(model, data), os.path.join(out, "model_metrics"))
 
@@ -230,4 +229,4 @@ def signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("close") / F.col("__prev") - 1) * 100).alias("price_change_pct"),
         (F.col("close") * 1.03).alias("target_price"), "rsi", "macd", "volatility",
         (F.col("drawdown") * 100).alias("drawdown_pct"), "sma_20", "sma_50")
-    return finish(out)
+    return out

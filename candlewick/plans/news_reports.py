@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import sentiment as st
-from candlewick.plans.common import finish
 from candlewick.sources.tables import read_table
 
 
@@ -19,13 +18,13 @@ def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = st.article_texts(read_table(spark, data_dir, "news_feed"))
-    return finish(st.polarity(texts, read_table(spark, data_dir, "lexicon")))
+    return st.polarity(texts, read_table(spark, data_dir, "lexicon"))
 
 
 def symbol_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = st.article_texts(read_table(spark, data_dir, "news_feed"))
     pol = st.polarity(texts, read_table(spark, data_dir, "lexicon"))
-    return finish(st.symbol_sentiment(pol, read_table(spark, data_dir, "listings")))
+    return st.symbol_sentiment(pol, read_table(spark, data_dir, "listings"))
 
 
 NEWS_ARTICLES_SQL = r"""
@@ -76,12 +75,12 @@ SELECT symbol, pos, text FROM texts
 
 ARTICLE_POLARITY_SQL = f"""
 WITH {ARTICLE_TEXT_CTE}
-SELECT symbol, pos, ROUND(polarity, 6) AS polarity FROM pol
+SELECT symbol, pos, polarity AS polarity FROM pol
 """
 
 SYMBOL_SENTIMENT_SQL = f"""
 WITH {ARTICLE_TEXT_CTE},
 per AS (SELECT symbol, AVG(polarity) AS s, COUNT(*) AS n FROM pol GROUP BY symbol)
-SELECT l.symbol, ROUND(COALESCE(per.s, 0.0), 6) AS sentiment_score, COALESCE(per.n, 0) AS n_articles
+SELECT l.symbol, COALESCE(per.s, 0.0) AS sentiment_score, COALESCE(per.n, 0) AS n_articles
 FROM (SELECT DISTINCT symbol FROM listings) l LEFT JOIN per USING (symbol)
 """

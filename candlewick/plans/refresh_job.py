@@ -100,7 +100,8 @@ def indicators_for_new(store: DataFrame, appended: DataFrame) -> DataFrame:
     """
     bars_cols = ["symbol", "date", *BAR_COLUMNS]
     stored = clean_bars(store).join(appended.select("symbol").distinct(), "symbol", "left_semi")
-    history = stored.select(*bars_cols).unionByName(appended.select(*bars_cols))
+    new = appended.join(stored.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    history = stored.select(*bars_cols).unionByName(new.select(*bars_cols))
     feats = ind.add_features(number_bars(history))
     return (feats.join(appended.select("symbol", "date"), ["symbol", "date"], "left_semi")
             .select(*bars_cols, *INDICATOR_COLUMNS))

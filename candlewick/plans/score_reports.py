@@ -15,32 +15,36 @@ from pyspark.sql import functions as F
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
 from candlewick.operators.dataset import TEST_START, TRAIN_END
-from candlewick.plans.common import BARS_CTE, bars, finish
+from candlewick.plans.common import BARS_CTE, bars
 from candlewick.schemas import PREDICTIONS
 from candlewick.session import run_folder
 from candlewick.sources import sinks
 from candlewick.sources.tables import read_table
 
 
-def scored(spark: SparkSession, data_dir: str, model_id: str = sc.DEFAULT_MODEL) -> DataFrame:
-    """Latest score per (symbol, date) with its forward label."""
+def scored(spark: SparkSession, data_dir: str, model_id: str = sc.DEFAULT_MODEL,
+           start: dt.date | None = None) -> DataFrame:
+    """Latest score per (symbol, date) with its forward label, from ``start`` on.
+
+    A label looks only forward, so older bars are never read.
+    """
     scores = sc.latest_scores(read_table(spark, data_dir, "signal_scores"), model_id)
-    return sc.labelled_scores(scores, sc.bar_labels(bars(spark, data_dir)))
+    return sc.labelled_scores(scores, sc.bar_labels(bars(spark, data_dir, start)))
 
 
 def test_rows(spark: SparkSession, data_dir: str, test_start: dt.date = TEST_START) -> DataFrame:
-    return scored(spark, data_dir).filter(F.col("date") >= F.lit(test_start))
+    return scored(spark, data_dir, start=test_start)
 
 
 def threshold_signal(spark: SparkSession, data_dir: str, threshold: float = 0.5, inclusive: bool = True) -> DataFrame:
     s = sc.latest_scores(read_table(spark, data_dir, "signal_scores"))
-    return finish(sc.with_signal(s, threshold=threshold, inclusive=inclusive)
+    return (sc.with_signal(s, threshold=threshold, inclusive=inclusive)
                   .select("symbol", "date", "score", "prediction", "signal"))
 
 
 def signal_filter(spark: SparkSession, data_dir: str, only_buys: bool = True, min_confidence: float = 0.0) -> DataFrame:
     s = sc.with_signal(sc.latest_scores(read_table(spark, data_dir, "signal_scores")))
-    return finish(sc.filter_signals(s, only_buys, min_confidence).select("symbol", "date", "score", "signal"))
+    return sc.filter_signals(s, only_buys, min_confidence).select("symbol", "date", "score", "signal")
 
 
 def _predicted_test(spark, data_dir):
@@ -53,19 +57,19 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ev.metrics_from_counts(ev.confusion_counts(_predicted_test(spark, data_dir)))
-    return finish(m.select("accuracy", "precision", "recall", "f1"))
+    return m.select("accuracy", "precision", "recall", "f1")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ev.roc_auc_global(test_rows(spark, data_dir)))
+    return ev.roc_auc_global(test_rows(spark, data_dir))
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 10000) -> DataFrame:
-    return finish(ev.roc_auc_binned(test_rows(spark, data_dir), bins=bins).select("roc_auc"))
+    return ev.roc_auc_binned(test_rows(spark, data_dir), bins=bins).select("roc_auc")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finish(ev.class_report(ev.confusion_counts(_predicted_test(spark, data_dir))))
+    return ev.class_report(ev.confusion_counts(_predicted_test(spark, data_dir)))
 
 
 def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     split = (F.when(F.col("date") <= F.lit(TRAIN_END), "train")
              .when(F.col("date") >= F.lit(TEST_START), "test"))
     df = sc.with_signal(df.withColumn("split", split).filter(F.col("split").isNotNull()))
-    table = finish(ev.metrics_by_split(df))
+    table = ev.metrics_by_split(df)
     path = out_dir or os.path.join(run_folder(spark, "model_metrics"), "model_metrics")
     return sinks.save_and_reload(table, path)
 
@@ -82,13 +86,13 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def trading_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
     """The test period traded as 'buy when the score reaches the threshold', written as a table."""
     trades = test_rows(spark, data_dir).filter(F.col("score") >= threshold)
-    table = finish(ev.trade_stats(trades))
+    table = ev.trade_stats(trades)
     path = out_dir or os.path.join(run_folder(spark, "trading_metrics"), "trading_metrics")
     return sinks.save_and_reload(table, path)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(0.4, 0.5, 0.6)) -> DataFrame:
-    return finish(ev.threshold_sweep(test_rows(spark, data_dir), thresholds))
+    return ev.threshold_sweep(test_rows(spark, data_dir), thresholds)
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +167,8 @@ m AS (
 
 CLASSIFICATION_METRICS_SQL = f"""
 WITH {SCORED_CTE}, {_COUNTS}
-SELECT ROUND(accuracy, 6) AS accuracy, ROUND(p1, 6) AS precision, ROUND(r1, 6) AS recall,
-  ROUND(COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0), 6) AS f1
+SELECT accuracy AS accuracy, p1 AS precision, r1 AS recall,
+  (COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0)) AS f1
 FROM m
 """
 
@@ -172,13 +176,13 @@ CLASSIFICATION_REPORT_SQL = f"""
 WITH {SCORED_CTE}, {_COUNTS},
 f AS (SELECT *, COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f0, COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1,
         tn + fp AS s0, tp + fn AS s1 FROM m)
-SELECT 'Don''t Buy' AS label, ROUND(p0, 6) AS precision, ROUND(r0, 6) AS recall, ROUND(f0, 6) AS f1, s0 AS support FROM f
-UNION ALL SELECT 'Buy', ROUND(p1, 6), ROUND(r1, 6), ROUND(f1, 6), s1 FROM f
-UNION ALL SELECT 'accuracy', NULL, NULL, ROUND(accuracy, 6), s0 + s1 FROM f
-UNION ALL SELECT 'macro avg', ROUND((p0 + p1) / 2, 6), ROUND((r0 + r1) / 2, 6), ROUND((f0 + f1) / 2, 6), s0 + s1 FROM f
-UNION ALL SELECT 'weighted avg', ROUND(COALESCE((p0 * s0 + p1 * s1) / NULLIF(s0 + s1, 0), 0), 6),
-  ROUND(COALESCE((r0 * s0 + r1 * s1) / NULLIF(s0 + s1, 0), 0), 6),
-  ROUND(COALESCE((f0 * s0 + f1 * s1) / NULLIF(s0 + s1, 0), 0), 6), s0 + s1 FROM f
+SELECT 'Don''t Buy' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT 'Buy', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, accuracy, s0 + s1 FROM f
+UNION ALL SELECT 'macro avg', ((p0 + p1) / 2), ((r0 + r1) / 2), ((f0 + f1) / 2), s0 + s1 FROM f
+UNION ALL SELECT 'weighted avg', (COALESCE((p0 * s0 + p1 * s1) / NULLIF(s0 + s1, 0), 0)),
+  (COALESCE((r0 * s0 + r1 * s1) / NULLIF(s0 + s1, 0), 0)),
+  (COALESCE((f0 * s0 + f1 * s1) / NULLIF(s0 + s1, 0), 0)), s0 + s1 FROM f
 """
 
 # Exact AUC by brute force over all (positive, negative) pairs: the share of
@@ -191,7 +195,7 @@ pairs AS (
   SELECT SUM(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS u
   FROM pos p, neg n
 )
-SELECT ROUND(CASE WHEN n_pos > 0 AND n_neg > 0 THEN u / (n_pos * n_neg) END, 6) AS roc_auc, n_pos, n_neg
+SELECT (CASE WHEN n_pos > 0 AND n_neg > 0 THEN u / (n_pos * n_neg) END) AS roc_auc, n_pos, n_neg
 FROM cnt, pairs
 """
 
@@ -201,10 +205,10 @@ tr AS (SELECT future_return AS r FROM te WHERE score >= 0.5)"""
 TRADING_METRICS_SQL = f"""
 WITH {SCORED_CTE}, {_TRADES}
 SELECT COUNT(r) AS n_trades, COUNT(*) FILTER (WHERE r > 0.03) AS n_winners,
-  ROUND(COALESCE(COUNT(*) FILTER (WHERE r > 0.03) / NULLIF(COUNT(r), 0), 0), 6) AS win_rate,
-  ROUND(COALESCE(AVG(r), 0), 6) AS avg_return, ROUND(COALESCE(QUANTILE_CONT(r, 0.5), 0), 6) AS median_return,
-  ROUND(COALESCE(STDDEV_SAMP(r), 0), 6) AS std_return,
-  ROUND(CASE WHEN STDDEV_SAMP(r) > 0 THEN AVG(r) / STDDEV_SAMP(r) * SQRT(52) ELSE 0 END, 6) AS sharpe
+  (COALESCE(COUNT(*) FILTER (WHERE r > 0.03) / NULLIF(COUNT(r), 0), 0)) AS win_rate,
+  (COALESCE(AVG(r), 0)) AS avg_return, (COALESCE(QUANTILE_CONT(r, 0.5), 0)) AS median_return,
+  (COALESCE(STDDEV_SAMP(r), 0)) AS std_return,
+  (CASE WHEN STDDEV_SAMP(r) > 0 THEN AVG(r) / STDDEV_SAMP(r) * SQRT(52) ELSE 0 END) AS sharpe
 FROM tr
 """
 
@@ -212,9 +216,9 @@ THRESHOLD_SWEEP_SQL = f"""
 WITH {SCORED_CTE},
 t AS (SELECT UNNEST([0.4, 0.5, 0.6]) AS threshold)
 SELECT CAST(t.threshold AS DOUBLE) AS threshold, COUNT(te.score) AS n_trades,
-  ROUND(COALESCE(COUNT(*) FILTER (WHERE te.future_return > 0.03) / NULLIF(COUNT(te.score), 0), 0), 6) AS win_rate,
-  ROUND(COALESCE(AVG(te.future_return), 0), 6) AS avg_return,
-  ROUND(CASE WHEN STDDEV_SAMP(te.future_return) > 0 THEN AVG(te.future_return) / STDDEV_SAMP(te.future_return) * SQRT(52) ELSE 0 END, 6) AS sharpe
+  (COALESCE(COUNT(*) FILTER (WHERE te.future_return > 0.03) / NULLIF(COUNT(te.score), 0), 0)) AS win_rate,
+  (COALESCE(AVG(te.future_return), 0)) AS avg_return,
+  (CASE WHEN STDDEV_SAMP(te.future_return) > 0 THEN AVG(te.future_return) / STDDEV_SAMP(te.future_return) * SQRT(52) ELSE 0 END) AS sharpe
 FROM t LEFT JOIN te ON te.score >= t.threshold
 GROUP BY t.threshold
 """
@@ -246,8 +250,8 @@ m AS (
   FROM c LEFT JOIN auc ON auc.split = c.split
 ),
 v AS (SELECT split, acc, p, r, COALESCE(2 * p * r / NULLIF(p + r, 0), 0) AS f, a FROM m)
-SELECT metric, ROUND(MAX(CASE WHEN split = 'train' THEN val END), 6) AS train,
-  ROUND(MAX(CASE WHEN split = 'test' THEN val END), 6) AS test
+SELECT metric, MAX(CASE WHEN split = 'train' THEN val END) AS train,
+  MAX(CASE WHEN split = 'test' THEN val END) AS test
 FROM (
   SELECT split, 'Accuracy' AS metric, acc AS val FROM v UNION ALL SELECT split, 'Precision', p FROM v
   UNION ALL SELECT split, 'Recall', r FROM v UNION ALL SELECT split, 'F1 Score', f FROM v

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators import scores as sc
-from candlewick.plans.common import BARS_CTE, bars, finish
+from candlewick.plans.common import BARS_CTE, bars
 from candlewick.sources.tables import read_table
 
 
@@ -17,12 +17,12 @@ def score_screen(spark: SparkSession, data_dir: str, model_id: str = sc.DEFAULT_
 
 def ranked_signals(spark: SparkSession, data_dir: str, only_buys: bool = False, min_confidence: float = 0.0) -> DataFrame:
     s = sc.filter_signals(score_screen(spark, data_dir), only_buys, min_confidence, score="confidence")
-    return finish(sc.rank_by_confidence(s).select("symbol", "date", "confidence", "signal", "rank"))
+    return sc.rank_by_confidence(s).select("symbol", "date", "confidence", "signal", "rank")
 
 
 def top_buys(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     buys = score_screen(spark, data_dir).filter(F.col("signal") == "BUY")
-    return finish(sc.top_confidence(buys, k).select("symbol", "date", "confidence", "rank"))
+    return sc.top_confidence(buys, k).select("symbol", "date", "confidence", "rank")
 
 
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_if(F.col("confidence") >= 0.7).alias("n_confident"),
                 F.avg("price_change_pct").alias("avg_price_change_pct"))
     out = out.withColumn("buy_share", F.try_divide(F.col("n_buys").cast("double"), F.col("n_rows")))
-    return finish(out.select("n_rows", "n_buys", "buy_share", "avg_confidence", "n_confident",
-                             "avg_price_change_pct"))
+    return out.select("n_rows", "n_buys", "buy_share", "avg_confidence", "n_confident",
+                             "avg_price_change_pct")
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    return finish(sc.confidence_bins(score_screen(spark, data_dir), bins))
+    return sc.confidence_bins(score_screen(spark, data_dir), bins)
 
 
 # Each symbol's latest-date score of model gbt_v1 (null scores dropped first).
@@ -78,14 +78,14 @@ SIGNAL_SUMMARY_SQL = f"""
 WITH {SCREEN_CTE},
 chg AS (SELECT symbol, date, (close / LAG(close) OVER (PARTITION BY symbol ORDER BY date) - 1) * 100 AS pc FROM bars)
 SELECT COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE signal = 'BUY') AS n_buys,
-  ROUND(COUNT(*) FILTER (WHERE signal = 'BUY') / NULLIF(COUNT(*), 0), 6) AS buy_share,
-  ROUND(AVG(confidence), 6) AS avg_confidence, COUNT(*) FILTER (WHERE confidence >= 0.7) AS n_confident,
-  ROUND(AVG(pc), 6) AS avg_price_change_pct
+  (COUNT(*) FILTER (WHERE signal = 'BUY') / NULLIF(COUNT(*), 0)) AS buy_share,
+  AVG(confidence) AS avg_confidence, COUNT(*) FILTER (WHERE confidence >= 0.7) AS n_confident,
+  AVG(pc) AS avg_price_change_pct
 FROM scr LEFT JOIN chg USING (symbol, date)
 """
 
 CONFIDENCE_HISTOGRAM_SQL = f"""
 WITH {SCREEN_CTE},
 b AS (SELECT signal, CAST(LEAST(FLOOR(confidence * 20) + 1, 20) AS INTEGER) AS bin FROM scr)
-SELECT signal, bin, ROUND((bin - 1) / 20, 6) AS bin_low, COUNT(*) AS n FROM b GROUP BY signal, bin
+SELECT signal, bin, ((bin - 1) / 20) AS bin_low, COUNT(*) AS n FROM b GROUP BY signal, bin
 """

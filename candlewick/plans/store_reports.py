@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.plans.common import finish
 from candlewick.sources import csv_cache
 from candlewick.sources import price_store as ps
 from candlewick.sources.tables import read_table, table_path
@@ -12,7 +11,7 @@ from candlewick.sources.tables import read_table, table_path
 
 def bars_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bars from the cache files, columns matched by each file's header."""
-    return finish(csv_cache.parse_cache_lines(read_table(spark, data_dir, "cache_lines")))
+    return csv_cache.parse_cache_lines(read_table(spark, data_dir, "cache_lines"))
 
 
 def prices_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,8 @@ cache_bars AS (
 
 BARS_CSV_SCAN_SQL = f"""
 WITH {CACHE_BARS_CTE}
-SELECT symbol, date, ROUND(open, 6) AS open, ROUND(high, 6) AS high, ROUND(low, 6) AS low, ROUND(close, 6) AS close,
-  ROUND(volume, 6) AS volume
+SELECT symbol, date, open AS open, high AS high, low AS low, close AS close,
+  volume AS volume
 FROM cache_bars
 """
 

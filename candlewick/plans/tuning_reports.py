@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import tuning
-from candlewick.plans.common import finish
 from candlewick.sources.tables import read_table
 
 
 def cv_leaderboard(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    return finish(tuning.leaderboard(read_table(spark, data_dir, "tuning_trials"), top=top))
+    return tuning.leaderboard(read_table(spark, data_dir, "tuning_trials"), top=top)
 
 
 CV_LEADERBOARD_SQL = """
@@ -30,10 +29,10 @@ r AS (
 ),
 k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY rank_test, candidate) AS kk FROM r)
 SELECT run_id, candidate,
-  {'n_estimators': params.n_estimators, 'max_depth': params.max_depth, 'learning_rate': ROUND(params.learning_rate, 6),
-   'min_child_weight': params.min_child_weight, 'gamma': ROUND(params.gamma, 6), 'subsample': ROUND(params.subsample, 6),
-   'colsample_bytree': ROUND(params.colsample_bytree, 6), 'reg_alpha': ROUND(params.reg_alpha, 6),
-   'reg_lambda': ROUND(params.reg_lambda, 6)} AS params,
-  ROUND(m, 6) AS mean_test_auc, ROUND(s, 6) AS std_test_auc, ROUND(tr, 6) AS mean_train_auc, rank_test
+  {'n_estimators': params.n_estimators, 'max_depth': params.max_depth, 'learning_rate': params.learning_rate,
+   'min_child_weight': params.min_child_weight, 'gamma': params.gamma, 'subsample': params.subsample,
+   'colsample_bytree': params.colsample_bytree, 'reg_alpha': params.reg_alpha,
+   'reg_lambda': params.reg_lambda} AS params,
+  m AS mean_test_auc, s AS std_test_auc, tr AS mean_train_auc, rank_test
 FROM k WHERE kk <= 5
 """

@@ -43,7 +43,8 @@ def parse_cache_lines(lines: DataFrame, keep_line_no: bool = False) -> DataFrame
         pos = F.array_position(F.col("__h"), F.lit(name))
         return F.when(pos > 0, F.try_element_at(F.col("__f"), pos.cast("int")))
 
-    date = F.to_date(F.substring(F.trim(field(HEADER_NAMES["date"])), 1, 10))
+    day = F.substring(F.trim(field(HEADER_NAMES["date"])), 1, 10)
+    date = F.to_date(F.when(~F.lower(day).isin("", "nan"), day))
     return joined.select(
         symbol_from_file().alias("symbol"), date.alias("date"),
         *[_number(field(HEADER_NAMES[c])).alias(c) for c in ("open", "high", "low", "close", "volume")],
