@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,25 +36,20 @@ class IncrementalLoad:
         self.store_path = store_path
         self.plan_path = os.path.join(work_dir, "plan")
         self.progress_path = os.path.join(work_dir, "progress")
-        self.rejects_path = rejects_path
+        self.rejects_path = os.path.join(rejects_path, f"load={os.path.basename(os.path.normpath(work_dir))}")
         self.n_chunks = n_chunks
         self.default_start = default_start
 
-    def _make_plan(self, extracts: DataFrame, listings: DataFrame) -> None:
-        store = ps.scan_prices(self.spark, self.store_path)
-        v = ext.with_validation(extracts)
-        load_id = uuid.uuid4().hex
-        rows = rf.loadable(ext.first_deliveries(v), listings, store, self.default_start)
-        rows = rows.withColumn("chunk", F.pmod(F.hash("symbol"), F.lit(self.n_chunks)).cast("int"))
-        rejects = ext.rejects(v).withColumn("load_id", F.lit(load_id))
-        rejects.write.mode("append").parquet(self.rejects_path)
-        rows.withColumn("load_id", F.lit(load_id)).write.parquet(self.plan_path)
-
     def plan(self, extracts: DataFrame, listings: DataFrame) -> DataFrame:
-        """The durable plan; written on the first run, reused after a restart."""
-        if not ps.path_exists(self.spark, self.plan_path):
-            self._make_plan(extracts, listings)
-        return self.spark.read.parquet(self.plan_path)
+        """The durable plan; written on the first run and reused after a restart once it is complete."""
+        done = ps.finished_folders(self.spark, f"{self.plan_path}/*")
+        if not done:
+            rows = rf.loadable(ext.first_deliveries(ext.with_validation(extracts)), listings,
+                               ps.scan_prices(self.spark, self.store_path), self.default_start)
+            rows = rows.withColumn("chunk", F.pmod(F.hash("symbol"), F.lit(self.n_chunks)).cast("int"))
+            done = [ps.write_once(rows, self.plan_path)]
+        ps.write_once(ext.rejects(ext.with_validation(extracts)), self.rejects_path)
+        return self.spark.read.parquet(done[0])
 
     def done_chunks(self) -> set[int]:
         if not ps.path_exists(self.spark, self.progress_path):
@@ -76,7 +70,7 @@ class IncrementalLoad:
         if max_chunks is not None:
             todo = todo[:max_chunks]
         for c in todo:
-            rows = plan.filter(F.col("chunk") == c).drop("chunk", "load_id")
+            rows = plan.filter(F.col("chunk") == c).drop("chunk")
             if transform is not None:
                 rows = transform(rows)
             n = ps.append_prices(self.spark, self.store_path, rows)
@@ -86,7 +80,7 @@ class IncrementalLoad:
         if todo:
             total = plan.count()
             log.info("load: %d planned bars, chunks done %d/%d", total, len(done) + len(todo), self.n_chunks)
-        return plan.drop("chunk", "load_id")
+        return plan.drop("chunk")
 
     def finished(self) -> bool:
         return len(self.done_chunks()) == self.n_chunks

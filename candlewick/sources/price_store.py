@@ -8,6 +8,8 @@ schemas, so older files read NULL in the new columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write came to its end, in order of their names."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` to a new folder inside ``folder``, unless an earlier attempt is there in full; returns the full one.
+
+    What a stopped attempt left behind stays where it is and is never read.
+    """
+    done = finished_folders(df.sparkSession, f"{folder}/*")
+    if not done:
+        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        done = finished_folders(df.sparkSession, f"{folder}/*")
+    return done[0]
+
+
 def create_prices(spark: SparkSession, path: str, replace: bool = False,
                   schema: T.StructType = BAR_STORE) -> DataFrame:
     """Create the table empty if absent; drop and recreate it only when ``replace``."""

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.functions.text import strip_unicode
 from candlewick.operators.sentiment import MAX_ARTICLES, MIN_CHARS, NEGATION_FACTOR, WORD_PATTERN
 from candlewick.schemas import NEWS_FEED
-from candlewick.sources.price_store import path_exists
+from candlewick.sources.price_store import finished_folders, write_once
 
 LEXICON_MAX_WORDS = 200_000
 
@@ -83,9 +83,7 @@ def start_news_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame,
     table = latest_per_symbol(fetch_sentiment(stream, pol, neg))
 
     def write_epoch(df: DataFrame, epoch: int) -> None:
-        target = os.path.join(out_path, f"epoch={epoch:012d}")
-        if not path_exists(spark, target):
-            df.write.parquet(target)
+        write_once(df, os.path.join(out_path, f"epoch={epoch:012d}"))
 
     writer = (table.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_epoch))
@@ -95,7 +93,5 @@ def start_news_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame,
 
 def current_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest epoch's per-symbol sentiment table."""
-    epochs = spark.read.parquet(out_path)
-    last = epochs.agg(F.max("epoch").alias("e"))
-    return (epochs.join(last, epochs["epoch"] == last["e"], "left_semi")
-            .select("symbol", "sentiment_score", "n_articles"))
+    return spark.read.parquet(finished_folders(spark, f"{out_path}/*/*")[-1]).select(
+        "symbol", "sentiment_score", "n_articles")
