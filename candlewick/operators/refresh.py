@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.numeric import nan_to_null
 from candlewick.schemas import BAR_COLUMNS
 
 HISTORY_START = dt.date(2020, 1, 1)
@@ -37,6 +38,19 @@ def first_stored(store: DataFrame) -> DataFrame:
     return store.groupBy("symbol", "date").agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in cols])
 
 
+def disagreements(cached: DataFrame, stored: DataFrame) -> DataFrame:
+    """(symbol, date) keys whose bars differ between two tables that hold each key once; NaN counts as null."""
+    def side(bars: DataFrame, name: str) -> DataFrame:
+        return bars.select("symbol", "date", F.struct(*[nan_to_null(c).alias(c) for c in BAR_COLUMNS]).alias(name))
+
+    both = side(cached, "cached").join(side(stored, "stored"), ["symbol", "date"], "full")
+    problem = (F.when(F.col("stored").isNull(), "missing_in_store").when(F.col("cached").isNull(), "missing_in_cache")
+               .when(~F.col("cached").eqNullSafe(F.col("stored")), "different"))
+    return (both.select("symbol", "date", problem.alias("problem"), F.col("cached.close").alias("cached_close"),
+                        F.col("stored.close").alias("stored_close"))
+            .filter(F.col("problem").isNotNull()))
+
+
 def merge_history(stored: DataFrame, new: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     """Union by name, one row per (symbol, date), the stored row winning."""
     s = stored.select("symbol", "date", *[c for c in columns if c in stored.columns]).withColumn("source", F.lit("stored"))

@@ -16,16 +16,21 @@ from candlewick.operators.evaluation import threshold_flag
 DEFAULT_MODEL = "gbt_v1"
 
 
-def latest_scores(scores: DataFrame, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """One score per (symbol, date): latest scored_at, then larger score_id.
+def latest_scores_by_model(scores: DataFrame) -> DataFrame:
+    """One score per (model_id, symbol, date): latest scored_at, then larger score_id.
 
     Rows with a null (or NaN) score are dropped before the choice.
     """
     s = F.col("score")
-    return (scores.filter((F.col("model_id") == model_id) & s.isNotNull() & ~F.isnan(s))
-            .groupBy("symbol", "date")
+    return (scores.filter(s.isNotNull() & ~F.isnan(s))
+            .groupBy("model_id", "symbol", "date")
             .agg(F.max(F.struct("scored_at", "score_id", "score")).alias("__s"))
-            .select("symbol", "date", F.col("__s.score").alias("score")))
+            .select("model_id", "symbol", "date", F.col("__s.score").alias("score")))
+
+
+def latest_scores(scores: DataFrame, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """One score of ``model_id`` per (symbol, date), chosen as in ``latest_scores_by_model``."""
+    return latest_scores_by_model(scores.filter(F.col("model_id") == model_id)).drop("model_id")
 
 
 def with_signal(df: DataFrame, score: str = "score", threshold: float = 0.5, inclusive: bool = True) -> DataFrame:
@@ -57,6 +62,23 @@ def screen(scores: DataFrame) -> DataFrame:
     return with_signal(latest, "confidence").drop("prediction")
 
 
+def latest_feature_rows(features: DataFrame) -> DataFrame:
+    """Each symbol's last row, with the close of the row before it as ``previous_close``."""
+    w = ind.by_symbol()
+    return (features.withColumns({"previous_close": F.lag("close").over(w), "__next": F.lead("date").over(w)})
+            .filter(F.col("__next").isNull()).drop("__next"))
+
+
+def feature_screen(rows: DataFrame, keys: tuple[str, ...] = ("symbol",), threshold: float = 0.5) -> DataFrame:
+    """The BUY/HOLD screen of ``latest_feature_rows`` that carry a ``confidence``."""
+    return rows.select(
+        *keys, F.when(F.col("confidence") >= threshold, "BUY").otherwise("HOLD").alias("signal"), "confidence",
+        F.col("close").alias("current_price"),
+        ((F.col("close") / F.col("previous_close") - 1) * 100).alias("price_change_pct"),
+        (F.col("close") * 1.03).alias("target_price"), "rsi", "macd", "volatility",
+        (F.col("drawdown") * 100).alias("drawdown_pct"), "sma_20", "sma_50")
+
+
 def rank_by_confidence(df: DataFrame) -> DataFrame:
     """rank 1..n by confidence descending, ties by symbol.
 

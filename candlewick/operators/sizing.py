@@ -81,6 +81,31 @@ def allocate(df: DataFrame, size: str, value: float = PORTFOLIO_VALUE, ret: str
             .withColumn("profit", F.col("capital_allocated") * F.col(ret)))
 
 
+def daily_account(trades: DataFrame, value: float = PORTFOLIO_VALUE) -> DataFrame:
+    """One row per day on which a trade opens (``date``) or closes (``closes_on``), with the running account.
+
+    Trades are summed per day before the unpartitioned windows, which hold at most one row per calendar day.
+    """
+    capital = F.col("capital_allocated")
+    opened = trades.select("date", F.lit(1).alias("opened"), F.lit(0).alias("closed"), capital.alias("capital"),
+                           F.lit(0.0).alias("profit"))
+    closed = trades.select(F.col("closes_on").alias("date"), F.lit(0).alias("opened"), F.lit(1).alias("closed"),
+                           (-capital).alias("capital"), "profit")
+    days = opened.unionByName(closed).groupBy("date").agg(
+        F.sum("opened").alias("n_opened"), F.sum("closed").alias("n_closed"), F.sum("capital").alias("__capital"),
+        F.sum("profit").alias("profit_booked"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumns({
+        "open_positions": F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far),
+        "__capital": F.sum("__capital").over(so_far),
+        "equity": value + F.sum("profit_booked").over(so_far)})
+    days = days.withColumn("__peak", F.greatest(F.max("equity").over(so_far), F.lit(value)))
+    return days.select(
+        "date", "n_opened", "n_closed", "open_positions",
+        F.when(F.col("open_positions") > 0, F.col("__capital")).otherwise(0.0).alias("capital_in_use"),
+        "profit_booked", "equity", ((F.col("equity") - F.col("__peak")) / F.col("__peak")).alias("drawdown_pct"))
+
+
 def sharpe(profit: str = "profit", annualise: float = math.sqrt(252)):
     sd = F.stddev_samp(profit)
     return F.when(sd != 0, F.avg(profit) / sd * annualise)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.numeric import nan_to_null
 from candlewick.functions.text import split_symbol_list
 
 
@@ -45,24 +46,30 @@ def watchlist_bars(symbols: DataFrame, bars: DataFrame, use_lookback: bool = Tru
     return symbols.join(bars, "symbol").filter(cond)
 
 
+def lookback_windows(symbols: DataFrame, default_days: int = 365) -> DataFrame:
+    """Each watchlist's symbols with the lookback window before ``as_of``: first_day <= date < end_day."""
+    first = F.date_sub("as_of", F.coalesce("lookback_days", F.lit(default_days)))
+    return symbols.select("watchlist_id", "symbol", first.alias("first_day"), F.col("as_of").alias("end_day")).distinct()
+
+
 def symbol_index(symbols: DataFrame) -> DataFrame:
     """Each watchlist's known symbols sorted by code point, with their 0-based position."""
     lists = symbols.groupBy("watchlist_id").agg(F.array_sort(F.collect_set("symbol")).alias("symbols"))
     return lists.select("watchlist_id", "symbols", F.posexplode("symbols").alias("idx", "symbol"))
 
 
-def close_panel(symbols: DataFrame, bars: DataFrame) -> DataFrame:
-    """Date x symbol panel of closes per watchlist, as aligned arrays.
+def bar_panel(symbols: DataFrame, bars: DataFrame, column: str = "close", out: str = "closes") -> DataFrame:
+    """Date x symbol panel of one bar column per watchlist, as aligned arrays.
 
-    A panel row gathers at most one close per listed symbol of the
+    A panel row gathers at most one value per listed symbol of the
     watchlist, so the per-(watchlist, date) group is bounded by the list.
     """
     idx = symbol_index(symbols)
     rows = (idx.join(symbols.select("watchlist_id", "symbol", "start_date", "end_date"), ["watchlist_id", "symbol"])
-            .join(bars.select("symbol", "date", "close"), "symbol")
+            .join(bars.select("symbol", "date", nan_to_null(column).alias("value")), "symbol")
             .filter(in_window(lookback=None)))
     panel = rows.groupBy("watchlist_id", "date").agg(
         F.first("symbols").alias("symbols"),
-        F.map_from_entries(F.collect_list(F.struct("idx", "close"))).alias("__m"))
-    closes = F.transform(F.col("symbols"), lambda s, i: F.element_at(F.col("__m"), i.cast("int")))
-    return panel.select("watchlist_id", "date", "symbols", closes.alias("closes"))
+        F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("__m"))
+    values = F.transform(F.col("symbols"), lambda s, i: F.element_at(F.col("__m"), i.cast("int")))
+    return panel.select("watchlist_id", "date", "symbols", values.alias(out))

@@ -46,7 +46,13 @@ def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     b = clean_bars(read_table(spark, data_dir, "bar_store"))
-    return uv.close_panel(_known(spark, data_dir), b)
+    return uv.bar_panel(_known(spark, data_dir), b)
+
+
+def volume_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As price_panel, with traded volumes: a date with a bar but no volume stays, with a null."""
+    b = clean_bars(read_table(spark, data_dir, "bar_store"))
+    return uv.bar_panel(_known(spark, data_dir), b, "volume", "volumes")
 
 
 def price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +135,9 @@ FROM cells c LEFT JOIN inrange i ON i.watchlist_id = c.watchlist_id AND i.date =
 GROUP BY c.watchlist_id, c.date
 """
 
+VOLUME_PANEL_SQL = PRICE_PANEL_SQL.replace("b.close", "b.volume").replace("i.close", "i.volume").replace(
+    "AS closes", "AS volumes")
+
 PRICE_CORRELATION_SQL = f"""
 WITH {BARS_CTE}, {WATCHLIST_ENTRIES_CTE},
 inrange AS (

@@ -21,10 +21,13 @@ from candlewick.ml import search
 from candlewick.operators import dataset as ds
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
+from candlewick.operators import universe as uv
+from candlewick.operators.bars import clean_bars, number_bars
 from candlewick.plans.common import bars
-from candlewick.schemas import FEATURE_COLUMNS
+from candlewick.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 from candlewick.session import run_folder, shared_dir
 from candlewick.sources import sinks
+from candlewick.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 #: The classifier that the training job saved, and the one that other jobs fit while there is none.
@@ -56,7 +59,7 @@ def _models(spark) -> str:
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted classifier fitted on the training period, scoring the test period."""
     data = model_data(spark, data_dir)
-    model = clf.fit(data.filter(F.col("split") == "train"))
+    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
     test = data.filter(F.col("split") == "test")
     return clf.score(model, test).select("symbol", "date", "target", "pred_proba")
 
@@ -71,14 +74,14 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 features ranked by the fitted classifier's importance (summing to 1)."""
     data = model_data(spark, data_dir)
-    model = clf.fit(data.filter(F.col("split") == "train"))
+    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
     return importance_table(spark, model)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, load in a fresh job and score the test period with both models."""
     data = model_data(spark, data_dir)
-    model = clf.fit(data.filter(F.col("split") == "train"))
+    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
     path = clf.save(model, run_folder(spark, "model_roundtrip"))
     loaded = clf.load(path)
     if loaded.stages[0].getInputCols() != FEATURE_COLUMNS:
@@ -179,12 +182,16 @@ def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, par
     return sinks.save_and_reload(split_metrics(model, data), os.path.join(out, "model_metrics"))
 
 
-def saved_model(spark: SparkSession, data_dir: str, data: DataFrame):
-    """The training job's latest classifier for this data, else a stand-in, which is fitted and saved if need be."""
+def saved_model(spark: SparkSession, data_dir: str, data: DataFrame | None = None):
+    """The training job's latest classifier for this data, else a stand-in, which is fitted and saved if need be.
+
+    The labelled rows (``data``, if the caller has them already) are only read for that fit.
+    """
     path = (clf.latest(spark, _registry(spark), MODEL_NAME, clf.data_key(data_dir))
             or clf.latest(spark, _registry(spark), STAND_IN, clf.data_key(data_dir)))
     if path is None:
-        model = clf.fit(data.filter(F.col("split") == "train"))
+        rows = data if data is not None else model_data(spark, data_dir)
+        model = clf.fit(fit_input(rows.filter(F.col("split") == "train")))
         path = clf.save(model, _models(spark))
         clf.register(spark, _registry(spark), STAND_IN, clf.data_key(data_dir), path)
         log.warning("no saved classifier for %s; fitted and saved %s", data_dir, path)
@@ -193,8 +200,8 @@ def saved_model(spark: SparkSession, data_dir: str, data: DataFrame):
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test period with the saved model into the predictions table."""
-    data = model_data(spark, data_dir)
-    model = saved_model(spark, data_dir, data)
+    model = saved_model(spark, data_dir)
+    data = ds.with_split(ds.labelled_rows(bars(spark, data_dir)))
     scored = clf.score(model, data.filter(F.col("split") == "test"))
     preds = scored.select("symbol", "date", "target", "future_return", "pred_proba",
                           (F.col("pred_proba") > 0.5).cast("int").alias("prediction"))
@@ -215,18 +222,25 @@ def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each symbol's latest complete feature row into a BUY/HOLD screen."""
-    data = model_data(spark, data_dir)
-    model = saved_model(spark, data_dir, data)
-    feats = ds.feature_rows(bars(spark, data_dir))
-    w = Window.partitionBy("symbol").orderBy("date")
-    feats = feats.withColumn("__prev", F.lag("close").over(w))
-    latest = (feats.withColumn("__last", F.row_number().over(w.orderBy(F.desc("date"))))
-              .filter(F.col("__last") == 1))
-    scored = clf.score(model, latest, "confidence")
-    out = scored.select(
-        "symbol", F.when(F.col("confidence") >= 0.5, "BUY").otherwise("HOLD").alias("signal"), "confidence",
-        F.col("close").alias("current_price"),
-        ((F.col("close") / F.col("__prev") - 1) * 100).alias("price_change_pct"),
-        (F.col("close") * 1.03).alias("target_price"), "rsi", "macd", "volatility",
-        (F.col("drawdown") * 100).alias("drawdown_pct"), "sma_20", "sma_50")
-    return out
+    latest = sc.latest_feature_rows(ds.feature_rows(bars(spark, data_dir)))
+    return sc.feature_screen(clf.score(saved_model(spark, data_dir), latest, "confidence"))
+
+
+def watchlist_screen(spark: SparkSession, data_dir: str, threshold: float = 0.5, only_buys: bool = False,
+                     min_confidence: float = 0.0) -> DataFrame:
+    """Screen each watchlist's own symbols on the bars of its lookback window alone.
+
+    Watchlists that ask for the same symbol over the same days share one series of features.
+    """
+    listings, store = read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "bar_store")
+    asked = uv.lookback_windows(uv.known_symbols(read_table(spark, data_dir, "watchlists"), listings))
+    asked = asked.withColumn("series", F.concat_ws("|", "first_day", "end_day", "symbol"))
+    series = asked.select("series", "symbol", "first_day", "end_day").distinct()
+    cut = (series.join(clean_bars(store), "symbol")
+           .filter((F.col("date") >= F.col("first_day")) & (F.col("date") < F.col("end_day")))
+           .select(F.col("series").alias("symbol"), "date", *BAR_COLUMNS))
+    latest = sc.latest_feature_rows(ds.feature_rows(number_bars(cut)))
+    scored = clf.score(saved_model(spark, data_dir), latest, "confidence").withColumnRenamed("symbol", "series")
+    rows = asked.select("watchlist_id", "symbol", "series").join(scored, "series")
+    screen = sc.feature_screen(rows, ("watchlist_id", "symbol", "date"), threshold)
+    return sc.filter_signals(screen, only_buys, min_confidence, "confidence")

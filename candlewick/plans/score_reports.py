@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import evaluation as ev
@@ -95,6 +95,26 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(0.4, 0.5, 0.
     return ev.threshold_sweep(test_rows(spark, data_dir), thresholds)
 
 
+def model_comparison(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every scoring model on the test rows that all models have scored: classifier and trading metrics."""
+    scores = sc.latest_scores_by_model(read_table(spark, data_dir, "signal_scores"))
+    n_models = scores.agg(F.count_distinct("model_id").alias("n")).first()["n"]
+    rows = sc.labelled_scores(scores, sc.bar_labels(bars(spark, data_dir, TEST_START)))
+    in_all = F.count(F.lit(1)).over(Window.partitionBy("symbol", "date")) == n_models
+    shared = rows.withColumn("__shared", in_all).filter("__shared").select("model_id", "score", "target",
+                                                                          "future_return")
+    shared = sc.with_signal(shared, threshold=threshold).persist()
+    keys = ["model_id"]
+    quality = ev.metrics_from_counts(ev.confusion_counts(shared, keys=keys))
+    trades = ev.trade_stats(shared.filter(F.col("prediction") == 1), keys=keys, with_median=False)
+    table = (quality.join(ev.roc_auc(shared, keys=keys).select("model_id", "roc_auc"), keys)
+             .join(trades.select("model_id", "n_trades", "avg_return", "sharpe"), keys, "left"))
+    return table.select(
+        "model_id", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_rows"), "accuracy", "precision",
+        "recall", "f1", "roc_auc", F.coalesce("n_trades", F.lit(0)).cast("long").alias("n_trades"),
+        F.coalesce("avg_return", F.lit(0.0)).alias("avg_return"), F.coalesce("sharpe", F.lit(0.0)).alias("sharpe"))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table: every labelled scored row, prediction = score > 0.5."""
     df = sc.with_signal(scored(spark, data_dir), inclusive=False)
@@ -263,3 +283,36 @@ RESULTS_CSV_SQL = f"""
 WITH {SCORED_CTE}
 SELECT symbol, date, target, future_return, score AS pred_proba, CAST(score > 0.5 AS INTEGER) AS prediction FROM sl
 """
+
+MODEL_COMPARISON_SQL = f"""
+WITH {SCORED_CTE},
+every AS (
+  SELECT model_id, symbol, date, score FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY model_id, symbol, date ORDER BY scored_at DESC, score_id DESC) AS k
+    FROM signal_scores WHERE score IS NOT NULL AND isfinite(score)
+  ) WHERE k = 1
+),
+r AS (
+  SELECT model_id, score, future_return, future_return > 0.03 AS up, score >= 0.5 AS buy,
+    COUNT(*) OVER (PARTITION BY symbol, date) AS n
+  FROM every JOIN lab USING (symbol, date) WHERE future_return IS NOT NULL AND date >= DATE '2024-12-26'
+),
+c AS (SELECT * FROM r WHERE n = (SELECT COUNT(DISTINCT model_id) FROM every)),
+m AS (
+  SELECT model_id, COUNT(*) AS n_rows, AVG(CAST(up = buy AS DOUBLE)) AS accuracy,
+    COALESCE(COUNT(*) FILTER (WHERE up AND buy) / NULLIF(COUNT(*) FILTER (WHERE buy), 0), 0) AS precision,
+    COALESCE(COUNT(*) FILTER (WHERE up AND buy) / NULLIF(COUNT(*) FILTER (WHERE up), 0), 0) AS recall,
+    COUNT(*) FILTER (WHERE buy) AS n_trades,
+    COALESCE(AVG(future_return) FILTER (WHERE buy), 0) AS avg_return,
+    STDDEV_SAMP(future_return) FILTER (WHERE buy) AS sd
+  FROM c GROUP BY model_id
+),
+a AS (
+  SELECT p.model_id, AVG(CASE WHEN p.score > q.score THEN 1 WHEN p.score = q.score THEN 0.5 ELSE 0 END) AS roc_auc
+  FROM c p JOIN c q ON p.model_id = q.model_id AND p.up AND NOT q.up GROUP BY p.model_id
+)
+SELECT m.model_id, n_rows, accuracy, precision, recall,
+  COALESCE(2 * precision * recall / NULLIF(precision + recall, 0), 0) AS f1, roc_auc, n_trades, avg_return,
+  CASE WHEN sd > 0 THEN avg_return / sd * SQRT(52) ELSE 0 END AS sharpe
+FROM m LEFT JOIN a USING (model_id)
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
+from candlewick.operators import dataset as ds
 from candlewick.operators import scores as sc
 from candlewick.plans.common import BARS_CTE, bars
+from candlewick.plans.dataset_reports import LABELLED_CTE
 from candlewick.sources.tables import read_table
 
 
@@ -45,15 +47,26 @@ def confidence_histogram(spark: SparkSession, data_dir: str, bins: int = 20) ->
     return sc.confidence_bins(score_screen(spark, data_dir), bins)
 
 
-# Each symbol's latest-date score of model gbt_v1 (null scores dropped first).
-SCREEN_CTE = f"""
-{BARS_CTE},
+def screen_with_fixed_scores(spark: SparkSession, data_dir: str, model_id: str = sc.DEFAULT_MODEL) -> DataFrame:
+    """The screen of each symbol's latest complete feature row, by the score logged for exactly that day."""
+    latest = sc.latest_feature_rows(ds.feature_rows(bars(spark, data_dir)))
+    scores = sc.latest_scores(read_table(spark, data_dir, "signal_scores"), model_id)
+    return sc.feature_screen(latest.join(scores.withColumnRenamed("score", "confidence"), ["symbol", "date"]))
+
+
+# One score of model gbt_v1 per symbol and date (null scores dropped first).
+SCORES_CTE = """
 s AS (
   SELECT symbol, date, score FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY scored_at DESC, score_id DESC) AS k
     FROM signal_scores WHERE model_id = 'gbt_v1' AND score IS NOT NULL AND isfinite(score)
   ) WHERE k = 1
-),
+)"""
+
+# Each symbol's score on its latest scored date.
+SCREEN_CTE = f"""
+{BARS_CTE},
+{SCORES_CTE},
 scr AS (
   SELECT symbol, date, score AS confidence, CASE WHEN score >= 0.5 THEN 'BUY' ELSE 'HOLD' END AS signal
   FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY date DESC) AS k FROM s) WHERE k = 1
@@ -89,3 +102,17 @@ WITH {SCREEN_CTE},
 b AS (SELECT signal, CAST(LEAST(FLOOR(confidence * 20) + 1, 20) AS INTEGER) AS bin FROM scr)
 SELECT signal, bin, ((bin - 1) / 20) AS bin_low, COUNT(*) AS n FROM b GROUP BY signal, bin
 """
+
+SCREEN_WITH_FIXED_SCORES_SQL = f"""
+WITH RECURSIVE {LABELLED_CTE},
+{SCORES_CTE},
+c AS (
+  SELECT *, LAG(close) OVER (PARTITION BY symbol ORDER BY date) AS before,
+    LEAD(date) OVER (PARTITION BY symbol ORDER BY date) AS next_date
+  FROM complete
+)
+SELECT symbol, CASE WHEN score >= 0.5 THEN 'BUY' ELSE 'HOLD' END AS signal, score AS confidence,
+  close AS current_price, (close / before - 1) * 100 AS price_change_pct, close * 1.03 AS target_price,
+  rsi, macd, volatility, drawdown * 100 AS drawdown_pct, sma_20, sma_50
+FROM c JOIN s USING (symbol, date) WHERE next_date IS NULL
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlewick.operators import refresh
 from candlewick.sources import csv_cache
 from candlewick.sources import price_store as ps
 from candlewick.sources.tables import read_table, table_path
@@ -14,6 +16,14 @@ def bars_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_cache.parse_cache_lines(read_table(spark, data_dir, "cache_lines"))
 
 
+def cache_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar on which the CSV cache and the stored price table disagree, for symbols that are cached."""
+    parsed = csv_cache.parse_cache_lines(read_table(spark, data_dir, "cache_lines"), keep_line_no=True)
+    cached = csv_cache.first_per_date(parsed.filter(F.col("date").isNotNull()))
+    store = read_table(spark, data_dir, "bar_store").join(cached.select("symbol").distinct(), "symbol", "left_semi")
+    return refresh.disagreements(cached, refresh.first_stored(store))
+
+
 def prices_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored price row, read with the table's declared schema."""
     return read_table(spark, data_dir, "bar_store")
@@ -60,3 +70,23 @@ FROM cache_bars
 PRICES_SCAN_SQL = "SELECT id, symbol, date, open, high, low, close, volume, loaded_at FROM bar_store"
 
 PRICES_CREATE_SQL = PRICES_SCAN_SQL
+
+CACHE_RECONCILIATION_SQL = f"""
+WITH {CACHE_BARS_CTE},
+c AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY line_no) AS k
+                 FROM cache_bars WHERE date IS NOT NULL) WHERE k = 1
+),
+s AS (
+  SELECT symbol, date, {", ".join(f"CASE WHEN NOT isnan({x}) THEN {x} END AS {x}"
+                                  for x in ("open", "high", "low", "close", "volume"))}
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol, date ORDER BY id) AS k FROM bar_store
+        WHERE symbol IN (SELECT symbol FROM c)) WHERE k = 1
+)
+SELECT COALESCE(c.symbol, s.symbol) AS symbol, COALESCE(c.date, s.date) AS date,
+  CASE WHEN s.symbol IS NULL THEN 'missing_in_store' WHEN c.symbol IS NULL THEN 'missing_in_cache'
+    ELSE 'different' END AS problem, c.close AS cached_close, s.close AS stored_close
+FROM c FULL JOIN s ON c.symbol = s.symbol AND c.date = s.date
+WHERE c.symbol IS NULL OR s.symbol IS NULL OR (c.open, c.high, c.low, c.close, c.volume)
+  IS DISTINCT FROM (s.open, s.high, s.low, s.close, s.volume)
+"""

@@ -26,9 +26,9 @@ def test_date_window_fixed_open_and_lookback(spark):
     assert sorted(got[1]) == [2, 3, 4] and sorted(got[2]) == [8, 9, 10] and sorted(got[3]) == [7, 8, 9]
 
 
-def test_close_panel_aligns_sorted_symbols(spark):
+def test_bar_panel_aligns_sorted_symbols(spark):
     wl = _wl(spark, [(1, " bbb, aaa ,zzz", dt.date(2024, 1, 2), dt.date(2024, 1, 4), None, dt.date(2024, 1, 10))])
     listings = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
-    rows = {r["date"].day: r for r in uv.close_panel(uv.known_symbols(wl, listings), _bars(spark)).collect()}
+    rows = {r["date"].day: r for r in uv.bar_panel(uv.known_symbols(wl, listings), _bars(spark)).collect()}
     assert rows[2]["symbols"] == ["AAA", "BBB"] and rows[2]["closes"] == [2.0, 2.0]
     assert rows[3]["closes"] == [3.0, None]
