@@ -7,7 +7,7 @@ winning fetches are then picked by a join on fetch_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.joins import broadcast_if_small
@@ -46,11 +46,16 @@ def article_texts(news: DataFrame, max_articles: int = MAX_ARTICLES, min_chars:
     text = title + ' ' + summary (missing parts empty), stripped; kept when
     it has at least ``min_chars`` characters.
     """
-    latest = latest_fetches(news)
-    exploded = latest.select("symbol", F.posexplode(F.slice("news", 1, max_articles)).alias("pos", "a"))
+    return usable_texts(latest_fetches(news), "symbol", max_articles, min_chars)
+
+
+def usable_texts(fetches: DataFrame, key: str, max_articles: int = MAX_ARTICLES,
+                 min_chars: int = MIN_CHARS) -> DataFrame:
+    """The texts of ``article_texts`` for fetches that ``key`` tells apart."""
+    exploded = fetches.select(key, F.posexplode(F.slice("news", 1, max_articles)).alias("pos", "a"))
     text = strip_unicode(F.concat(F.coalesce(F.col("a.content.title"), F.lit("")), F.lit(" "),
                                   F.coalesce(F.col("a.content.summary"), F.lit(""))))
-    return (exploded.select("symbol", (F.col("pos") + 1).cast("int").alias("pos"), text.alias("text"))
+    return (exploded.select(key, (F.col("pos") + 1).cast("int").alias("pos"), text.alias("text"))
             .filter(F.length("text") >= min_chars))
 
 
@@ -88,3 +93,26 @@ def symbol_sentiment(article_polarity: DataFrame, universe: DataFrame) -> DataFr
     return (universe.select("symbol").distinct().join(per, "symbol", "left")
             .select("symbol", F.coalesce("__s", F.lit(0.0)).alias("sentiment_score"),
                     F.coalesce("__n", F.lit(0)).cast("long").alias("n_articles")))
+
+
+def sentiment_by_date(days: DataFrame, news: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per distinct (symbol, date) of ``days``, the sentiment of the latest fetch up to the end of that UTC day.
+
+    0.0 without a fetch or a usable article. Fetches are reduced to one per
+    symbol and day first, so a symbol's timeline is bounded by the calendar,
+    and each fetch in use is scored once, however many days it serves.
+    """
+    fetches = normalised(news)
+    day = F.expr("date_from_unix_date(cast(unix_micros(fetched_at) div 86400000000 AS int))")
+    per_day = (fetches.groupBy("symbol", day.alias("date"))
+               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("__fetch")))
+    asked = days.select("symbol", "date").distinct().withColumn("__asked", F.lit(True))
+    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    used = (per_day.join(asked, ["symbol", "date"], "full")
+            .withColumn("fetch_id", F.max("__fetch").over(so_far)["fetch_id"])
+            .filter("__asked").select("symbol", "date", "fetch_id"))
+    texts = usable_texts(fetches.join(used.select("fetch_id").distinct(), "fetch_id", "left_semi"), "fetch_id")
+    means = (polarity(texts, lexicon, ("fetch_id", "pos")).groupBy("fetch_id")
+             .agg(F.avg("polarity").alias("sentiment_score")))
+    return (used.join(means, "fetch_id", "left")
+            .select("symbol", "date", F.coalesce("sentiment_score", F.lit(0.0)).alias("sentiment_score")))

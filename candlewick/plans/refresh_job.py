@@ -16,9 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.ml import classifier as clf
+from candlewick.operators import dataset as ds
 from candlewick.operators import extracts as ext
 from candlewick.operators import indicators as ind
 from candlewick.operators import refresh as rf
+from candlewick.operators import scores as sc
 from candlewick.operators.bars import clean_bars, number_bars
 from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
 from candlewick.sources import price_store as ps
@@ -106,3 +109,15 @@ def with_indicators(spark: SparkSession, store_path: str):
     def add(rows: DataFrame) -> DataFrame:
         return indicators_for_new(ps.scan_prices(spark, store_path), rows)
     return add
+
+
+def load_and_screen(load: IncrementalLoad, extracts: DataFrame, listings: DataFrame, model, screen_path: str) -> DataFrame:
+    """Append the new bars, then screen every symbol on its updated history with ``model``.
+
+    The screen is written once under ``screen_path``; a rerun of the same load returns it unchanged.
+    """
+    load.run(extracts, listings)
+    history = number_bars(clean_bars(ps.scan_prices(load.spark, load.store_path)))
+    latest = sc.latest_feature_rows(ds.feature_rows(history))
+    screen = sc.feature_screen(clf.score(model, latest, "confidence"), ("symbol", "date"))
+    return load.spark.read.parquet(ps.write_once(screen, screen_path))

@@ -31,6 +31,12 @@ BAR_STORE = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+# A price table that also keeps each bar's indicators and news sentiment.
+INDICATOR_STORE = T.StructType(BAR_STORE.fields[:-1] + [T.StructField("changed_at", T.TimestampType())] + [
+    T.StructField(c, D) for c in [*INDICATOR_COLUMNS, "sentiment_score"]] + [
+    T.StructField("computed_at", T.TimestampType()),
+])
+
 BARS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("date", T.DateType()),
@@ -131,6 +137,7 @@ PREDICTIONS = T.StructType([
 TABLES = {
     "bar_extracts": BAR_EXTRACTS,
     "bar_store": BAR_STORE,
+    "indicator_store": INDICATOR_STORE,
     "cache_lines": CACHE_LINES,
     "listings": LISTINGS,
     "watchlists": WATCHLISTS,

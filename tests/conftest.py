@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLE_NAMES = ["bar_extracts", "bar_store", "cache_lines", "listings", "watchlists", "news_feed", "lexicon",
-               "signal_scores", "tuning_trials"]
+               "signal_scores", "tuning_trials", "indicator_store"]
 
 
 def data_root() -> str:
