@@ -28,6 +28,8 @@ TURN = 1 << 20
 INDEXED = 128 << 10
 #: Differing regions of one key above which single windows are counted instead of indexed.
 MANY = 20_000
+#: The two halves of a region's digest; as numbers they can be aggregated by hash.
+DIGEST = ["digest_high", "digest_low"]
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
 _BASE = int(_RANDOM.integers(1, 1 << 62)) * 2 + 1
@@ -58,10 +60,10 @@ class RollingHash:
 
 
 def anchors(data: np.ndarray, length: int, rolling: RollingHash) -> tuple[np.ndarray, ...]:
-    """Key, digest, first and last window start of each region of ``data``."""
+    """Key, both halves of the bytes' 128-bit digest, first and last window start of each region of ``data``."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 4
-    sums, width, found = rolling.sums(data), length - GRAM + 1, []
+        return (np.empty(0, np.int64),) * 5
+    sums, width, found, view = rolling.sums(data), length - GRAM + 1, [], memoryview(data)
     for low in range(0, len(data) - length + 1, TURN):
         high = min(low + TURN, len(data) - length + 1)
         at = np.arange(low, high + width - 1)
@@ -75,9 +77,10 @@ def anchors(data: np.ndarray, length: int, rolling: RollingHash) -> tuple[np.nda
         first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
         last = np.concatenate([first[1:], [high - low]]) - 1
         place = place[first]
-        digest = rolling.of(sums, low + first, low + last + length) + (
-            (last - first) * 1_000_003 + place - first).astype(np.uint64) * _MIX
-        found.append((grams[place].view(np.int64), (digest >> np.uint64(32)).astype(np.int64), low + first, low + last))
+        digests = b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(
+            (low + first).tolist(), (low + last + length).tolist())])
+        high_half, low_half = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        found.append((grams[place].view(np.int64), high_half, low_half, low + first, low + last))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -136,7 +139,7 @@ def longest_elsewhere(regions: list[bytes], rolling: RollingHash) -> list[np.nda
 
 
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    names = ["key", "digest", "low", "high"]
+    names = ["key", *DIGEST, "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
@@ -150,7 +153,7 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
                     {"doc_id": ids} | {name: np.concatenate(x) for name, x in zip(names, zip(*found))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, key bigint, digest bigint, low bigint, high bigint")
+        run, "doc_id bigint, key bigint, digest_high bigint, digest_low bigint, low bigint, high bigint")
 
 
 def _region_bytes(docs: DataFrame, regions: DataFrame, length: int) -> DataFrame:
@@ -206,16 +209,16 @@ def _indexed_repeats(regions: DataFrame, length: int) -> DataFrame:
 def repeated_stretches(docs: DataFrame, length: int = 200) -> DataFrame:
     """All stretches of texts that consist of ``length``-byte strings occurring elsewhere; they may overlap."""
     found = stored(_anchor_table(docs, length), "anchors")
-    keys = found.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("least"),
-                                    F.max("digest").alias("most")).where("n > 1")
-    shared = stored(found.join(keys.selectExpr("key", "least != most AS mixed"), "key"), "shared_anchors")
-    kinds = shared.where("mixed").groupBy("key", "digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    differ = " OR ".join(f"min({half}) != max({half})" for half in DIGEST)
+    keys = found.groupBy("key").agg(F.count("*").alias("n"), F.expr(differ).alias("mixed")).where("n > 1").drop("n")
+    shared = stored(found.join(keys, "key"), "shared_anchors")
+    kinds = shared.where("mixed").groupBy("key", *DIGEST).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     many = kinds.groupBy("key").agg((F.count("*") > MANY).alias("many"))
-    mixed = stored(shared.where("mixed").join(kinds, ["key", "digest"]).join(many, "key"), "mixed_anchors")
+    mixed = stored(shared.where("mixed").join(kinds, ["key", *DIGEST]).join(many, "key"), "mixed_anchors")
     whole = shared.where("NOT mixed").select("doc_id", "low", "high").unionByName(
         mixed.where("n > 1").select("doc_id", "low", "high"))
     single = mixed.where("n = 1").unionByName(
-        mixed.where("n > 1 AND doc_id = first").dropDuplicates(["key", "digest"]))
+        mixed.where("n > 1 AND doc_id = first").dropDuplicates(["key", *DIGEST]))
     parts = stored(_region_bytes(docs, single, length), "regions")
     windows = parts.where("key IS NULL")
     twice = windows.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")

@@ -83,6 +83,16 @@ def test_repeats_equal_a_count_of_all_windows(spark, texts, many, monkeypatch):
         assert cut[i] == (left if texts[i] is not None else None)
 
 
+def test_regions_with_equal_short_digests_stay(spark):
+    # Made up: one anchor, and front numbers that give both texts the same 32-bit rolling digest.
+    rest = "ykbvc bnalbcl dfqypkz odk divepqj soqmnum jgeuch wshzdk dmbrt uvijmub ymr tip vhkramed fht kwclow whkjwy " \
+           "cdra ehdnpid yrtlwyr kkcqbbf cpco cjawpdg pmcmz mccigv nfyj oanzwsgj jfon fvzwuvtf mtzu"
+    docs = spark.createDataFrame([(1, "10352064" + rest), (2, "10214686" + rest)], "doc_id bigint, text string")
+    assert [r.n_removed for r in repeats.removal_report(docs).collect()] == [0, 0]
+    both = docs.unionByName(docs.selectExpr("doc_id + 2 AS doc_id", "text").where("doc_id = 3"))
+    assert {r.doc_id: r.n_removed for r in repeats.removal_report(both).collect()} == {1: 200, 2: 0, 3: 200}
+
+
 def test_vector_duplicates_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BLOCK", 9)
     r = np.random.default_rng(6)
