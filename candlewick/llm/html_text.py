@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
 NEVER = frozenset("nav footer aside form button dialog menu object audio video canvas head fieldset".split())
+#: Those of them that some sites put around the whole page.
+WRAPPERS = frozenset("form fieldset".split())
 #: Elements that may hold a whole page, whatever their class says.
 PAGE = frozenset("html body main article".split())
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -75,18 +78,31 @@ def _ends(tags: list[tuple]) -> dict[int, int]:
     return ends
 
 
+def _words_before(page: str, tags: list[tuple]) -> list[int]:
+    """The number of words before each tag, and last that of the whole page."""
+    edges = [0, *(t[1] for t in tags)], [*(t[0] for t in tags), len(page)]
+    return list(accumulate(len(page[a:b].split()) for a, b in zip(*edges)))
+
+
 def read_page(page: str) -> Iterator[tuple[str, str, bool]]:
     """(tag name, text after it, whether the text is linked) for the page without what is left out."""
     tags = _tags(page)
     ends = _ends(tags)
     articles = [i for i, t in enumerate(tags) if t[2] in ("article", "main", "h1") and not t[3]]
+    words = _words_before(page, tags) if any(t[2] in WRAPPERS for t in tags) else []
+
+    def holds_article(start: int, end: int) -> bool:
+        name = tags[start][2]
+        return (name not in NEVER or name in WRAPPERS) and any(start < a < end for a in articles) or (
+            name in WRAPPERS and 2 * (words[end] - words[start]) > words[-1])
+
     yield "", page[:tags[0][0]] if tags else page, False
     i = open_articles = links = 0
     while i < len(tags):
         _, stop, name, slash, _ = tags[i]
         end = ends.get(i)
-        if name and not slash and end is not None and _left_out(tags, i, open_articles > 0) and not (
-                name not in NEVER and any(i < a < end for a in articles)):
+        if name and not slash and end is not None and _left_out(
+                tags, i, open_articles > 0) and not holds_article(i, end):
             i, name = end, tags[i][2]
             stop, slash = tags[i][1], "/"
         elif name in ("article", "main"):

@@ -186,6 +186,15 @@ def test_page_text_without_what_surrounds_it():
         assert html_text.main_text(page, html_text.DEFAULT_WEIGHTS) == ""
 
 
+def test_page_text_inside_one_form():
+    story = "<p>First part of the story.</p><p>Second part of the story, with more words.</p>"
+    want = "First part of the story.\n\nSecond part of the story, with more words."
+    search = "<form><p>Look for something</p></form>"
+    for title, text in (("", want), ("<h1>A title</h1>", "A title\n\n" + want)):
+        page = f"<html><body><form method='post'><fieldset>{title}{story}</fieldset></form>{search}</body></html>"
+        assert html_text.main_text(page, html_text.DEFAULT_WEIGHTS) == text
+
+
 def test_page_weights_from_labelled_pages(spark):
     labelled = PAGE.replace('<div class="content">', "<article>").replace("words</p></div>", "words</p></article>")
     pages = spark.createDataFrame([(1, labelled), (2, PAGE), (3, None)], "page_id bigint, html string")
