@@ -23,8 +23,8 @@ RATES = {
     "capital_share": ("n_capitals / word_chars", 0.3),
     "word_length": ("word_chars / n_words", 4.0),
 }
-#: Groups with fewer documents than this are judged by the sketches of their whole language.
-OWN_LIMITS_FROM = 200
+#: With this many documents, a source's own limit counts half and its language's the other half.
+HALF_OWN = 200
 #: Most groups whose limits (about 100 bytes each) are sent to every task; with more, the join shuffles.
 SENT_GROUPS = 100_000
 
@@ -82,18 +82,31 @@ def group_limits(rated: DataFrame) -> DataFrame:
     """The highest rates accepted for each language and source.
 
     A limit is the median plus a distance: five times that from the lowest
-    tenth to the median, or the least distance that counts. Junk above the
-    median does not move it as long as it is less than half of the group.
+    tenth to the median, or the least distance that counts. A language's median
+    is that of its documents or that of its sources' medians, whichever is
+    lower, so neither one large source of junk nor many small ones move it.
+    A source's limit moves from its language's towards its own the more
+    documents it has, but up by no more than half the least distance.
     """
     groups = rated.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(rate).alias(rate) for rate in RATES])
-    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(rate).alias(f"all_{rate}") for rate in RATES])
+
+    def quantile(sketch: str, at: float) -> Column:
+        return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(at))
+
+    languages = groups.select("*", *[quantile(rate, 0.5).alias(f"middle_{rate}") for rate in RATES]).groupBy(
+        F.col("lang").alias("of_lang")).agg(
+        *[F.kll_merge_agg_double(rate).alias(f"all_{rate}") for rate in RATES],
+        *[F.kll_sketch_agg_double(f"middle_{rate}").alias(f"middles_{rate}") for rate in RATES])
 
     def limit(rate: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= OWN_LIMITS_FROM, F.col(rate)).otherwise(F.col(f"all_{rate}"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(at)) for at in (0.5, 0.1))
-        return middle + F.greatest(F.lit(least), 5 * (middle - low))
+        def above(middle: Column, low: Column) -> Column:
+            return middle + F.greatest(F.lit(least), 5 * (middle - low))
+
+        own = above(quantile(rate, 0.5), quantile(rate, 0.1))
+        common = above(F.least(quantile(f"all_{rate}", 0.5), quantile(f"middles_{rate}", 0.5)),
+                       quantile(f"all_{rate}", 0.1))
+        return common + F.col("n") / (F.col("n") + HALF_OWN) * F.least(own - common, F.lit(least / 2))
 
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),

@@ -60,6 +60,18 @@ def test_rules_reject_symbol_junk_and_keep_columns(spark):
     assert quality_rules.keep_good_documents(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("n_junk", [150, 190])
+def test_sources_of_mostly_junk_are_rejected(spark, n_junk):
+    # Made up: one source is mostly junk and holds more documents than all others of its language.
+    r = random.Random(4)
+    clean = [" ".join(r.choice("abcdefgh") * r.randint(2, 9) + str(r.random())[2:5] for _ in range(80))
+             for _ in range(100)]
+    rows = [(i, text, "en", ("a", "b", "bad")[i % 3]) for i, text in enumerate(clean)]
+    rows += [(1000 + i, clean[i % 100].replace(" ", "*** "), "en", "bad") for i in range(n_junk)]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCS))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 def test_prefix_encoding_equals_tiktoken_and_decodes(docs):
     ranks = byte_pairs.read_ranks(folder_file("byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("t", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
