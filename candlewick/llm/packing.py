@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,15 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
          "offset bigint"
 
 
-def balance(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int, int, int, int]]:
+def balance(lengths: np.ndarray, size: int, quadratic: float, last: bool = True) -> list[tuple[int, int, int, int]]:
     """Pieces (document, start, length, sequence) that fill every sequence.
 
     Whole stretches of ``size`` tokens are sequences of their own. The
     remainders share sequences of ``size`` tokens and, for what is left at
     the end, sequences whose lengths are powers of two, so nothing is padded.
     A document that fits nowhere is cut over the sequences with most room.
+    Unless these are the ``last`` documents, the pieces left at the end get
+    the sequence -1 instead; they are fewer than ``size`` tokens.
     """
     pieces, sequence = [], 0
     for doc in np.flatnonzero(lengths >= size):
@@ -39,11 +42,13 @@ def balance(lengths: np.ndarray, size: int, quadratic: float) -> list[tuple[int,
             sequence += 1
     rest = lengths % size
     total = int(rest.sum())
-    room = np.array([size] * (total // size) + [1 << b for b in range(total % size) if total % size >> b & 1], np.int64)
+    full, over = divmod(total, size)
+    short = [1 << b for b in range(over.bit_length()) if over >> b & 1] if last else [over] * (over > 0)
+    room = np.array([size] * full + short, np.int64)
     cost, late = np.zeros(len(room)), []
 
     def put(doc: int, start: int, length: int, at: int) -> None:
-        pieces.append((doc, start, length, sequence + at))
+        pieces.append((doc, start, length, sequence + at if last or at < full else -1))
         room[at] -= length
         cost[at] += length + quadratic * length * length
 
@@ -73,8 +78,9 @@ def pack(docs: DataFrame, tokenizer_file: bytes, size: int = 1024, end_id: int =
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A
     document is its text's token ids followed by ``end_id``; a null or empty
     text is ``end_id`` alone. Documents are packed with those of the same
-    batch of rows, so packing needs no shuffle and no step sees more than a
-    batch. Returns a row for each piece: ``start`` and ``length`` in the
+    partition, a batch of rows at a time. What does not fill a sequence waits
+    for the next batch, so only a partition's end has short sequences, packing
+    needs no shuffle and no step sees much more than a batch. Returns a row for each piece: ``start`` and ``length`` in the
     document, the CRC-32 of its ids, the document's token count, and its
     sequence and ``offset`` there. Sequence ids carry the partition's number;
     write the result before reading it more than once.
@@ -90,17 +96,24 @@ def pack(docs: DataFrame, tokenizer_file: bytes, size: int = 1024, end_id: int =
         known = built_once(shared, encoder)
         last = np.array([end_id], "<u4").tobytes()
         sequences = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            ids = [known.of_text(text.as_py() or "") + last for text in batch.column(1)]
-            doc_ids = batch.column(0).to_pylist()
-            rows = balance(np.array([len(x) // 4 for x in ids], np.int64), size, quadratic)
+        waiting: list[tuple[int, int, bytes, int]] = []  # document, start in it, ids, the document's token count
+        for batch in chain(batches, [None]):
+            parts, waiting = waiting, []
+            if batch is not None:
+                ids = [known.of_text(text.as_py() or "") + last for text in batch.column(1)]
+                parts += [(doc_id, 0, x, len(x) // 4) for doc_id, x in zip(batch.column(0).to_pylist(), ids)]
             filled: dict[int, int] = {}
             out = []
-            for doc, start, length, sequence in rows:
+            for part, start, length, sequence in balance(
+                    np.array([len(p[2]) // 4 for p in parts], np.int64), size, quadratic, batch is None):
+                doc_id, before, data, doc_tokens = parts[part]
+                data = data[4 * start:4 * (start + length)]
+                if sequence < 0:
+                    waiting.append((doc_id, before + start, data, doc_tokens))
+                    continue
                 offset = filled.get(sequence, 0)
                 filled[sequence] = offset + length
-                out.append((doc_ids[doc], start, length, zlib.crc32(ids[doc][4 * start:4 * (start + length)]),
-                            len(ids[doc]) // 4, sequences + sequence, offset))
+                out.append((doc_id, before + start, length, zlib.crc32(data), doc_tokens, sequences + sequence, offset))
             sequences += len(filled)
             names = [column.split()[0] for column in PIECES.split(", ")]
             columns = zip(*out) if out else [[]] * len(names)

@@ -96,11 +96,14 @@ def test_prefix_table_appends_and_edits_exactly():
         assert changed == again
 
 
-def test_packing_places_every_id_once_without_padding(docs):
+@pytest.mark.parametrize("rows_at_once", [10_000, 2])
+def test_packing_places_every_id_once_without_padding(spark, docs, rows_at_once):
     data = folder_file("byte_bpe_50k.json")
     plain = Tokenizer.from_str(data.decode())
     plain.encode_special_tokens = True
-    rows = packing.pack(docs, data).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+    rows = packing.pack(docs.coalesce(1), data).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for doc, text in enumerate(TEXTS):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows if r.doc_id == doc)
@@ -112,6 +115,8 @@ def test_packing_places_every_id_once_without_padding(docs):
         total = sum(n for _, n in parts)
         assert [a for a, _ in parts] == np.cumsum([0, *(n for _, n in parts)])[:-1].tolist()
         assert total <= 1024 and total & total - 1 == 0
+    total = sum(r.length for r in rows)
+    assert len({r.sequence_id for r in rows}) == total // 1024 + (total % 1024).bit_count()
 
 
 def test_packing_balances_cost():
