@@ -21,8 +21,14 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and set ``lang`` to the recognised one."""
-    found = language_id.predict_languages(docs, language_id.fit_languages(docs))
+    """Drop documents without a recognisable language and set ``lang`` to the recognised one.
+
+    Where no document names a language to learn from, only texts without a letter are dropped and ``lang`` stays.
+    """
+    trees = language_id.fit_languages(docs.where(F.col("lang") != language_id.UNKNOWN))
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, trees)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(
         docs.columns)
 

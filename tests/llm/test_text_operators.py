@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candlewick.llm import byte_pairs, html_text, language_id, packing, piece_counts, quality_model, quality_rules
 from tests.conftest import spark
 
@@ -72,6 +73,14 @@ def test_sources_of_mostly_junk_are_rejected(spark, n_junk):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
 
 
+def test_corpus_without_languages_stays(spark):
+    rows = [(1, "some words", None, None), (2, "12 34 !", None, None), (3, None, None, None), (4, "好的", None, None)]
+    for lang in (None, "und"):
+        table = spark.createDataFrame([(i, text, lang, s) for i, text, _, s in rows], DOCS)
+        assert [(r.doc_id, r.lang) for r in corpus_pipeline.language(spark, table, "").orderBy("doc_id").collect()] == [
+            (1, lang), (4, lang)]
+
+
 def test_prefix_encoding_equals_tiktoken_and_decodes(docs):
     ranks = byte_pairs.read_ranks(folder_file("byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("t", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
