@@ -7,8 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import (byte_pairs, html_text, language_id, near_duplicates, packing, piece_counts, quality_model,
-                            quality_rules, repeats, vector_duplicates)
+from candlewick.llm import (byte_pairs, html_text, language_id, lexical_search, near_duplicates, packing, piece_counts,
+                            quality_model, quality_rules, repeats, vector_duplicates)
 from candlewick.llm.packing import tokenizer_path
 from candlewick.llm.tables import read_text_table
 
@@ -77,3 +77,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                          quality_model.fit_quality(docs, labels.where(_fold(5) != 0)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by the words they hold."""
+    return lexical_search.rank_documents(read_text_table(spark, data_dir, "benchmark"),
+                                         read_text_table(spark, data_dir, "documents"))
