@@ -1,23 +1,22 @@
 """Training, tuning, saving and scoring the buy-signal classifier.
 
-The labelled table is computed once and persisted; every fit reads the
-persisted rows. Saved models live in versioned folders under the shared
+The labelled table is computed and stored once; every fit reads the stored rows. Saved models live in versioned folders under the shared
 folder and are found again through a small registry table, so scoring jobs
 never depend on a path chosen by hand and never overwrite an older model.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.ml import classifier as clf
 from candlewick.ml import search
+from candlewick.ml.boosting import BoostParams, Fit, fit_models
 from candlewick.operators import dataset as ds
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
@@ -26,6 +25,7 @@ from candlewick.operators.bars import clean_bars, number_bars
 from candlewick.plans.common import bars
 from candlewick.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 from candlewick.session import run_folder, shared_dir
+from candlewick.sources import price_store as ps
 from candlewick.sources import sinks
 from candlewick.sources.tables import read_table
 
@@ -59,13 +59,13 @@ def _models(spark) -> str:
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted classifier fitted on the training period, scoring the test period."""
     data = model_data(spark, data_dir)
-    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
+    model = clf.fit(data.filter(F.col("split") == "train"))
     test = data.filter(F.col("split") == "test")
     return clf.score(model, test).select("symbol", "date", "target", "pred_proba")
 
 
-def importance_table(spark: SparkSession, model) -> DataFrame:
-    rows = clf.feature_importances(model)
+def importance_table(spark: SparkSession, rows: list[tuple[str, float]]) -> DataFrame:
+    """Features with their importances, ranked; ties by name."""
     df = spark.createDataFrame(rows, "feature STRING, importance DOUBLE")
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -74,17 +74,17 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 features ranked by the fitted classifier's importance (summing to 1)."""
     data = model_data(spark, data_dir)
-    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
-    return importance_table(spark, model)
+    model = clf.fit(data.filter(F.col("split") == "train"))
+    return importance_table(spark, clf.feature_importances(model))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, load in a fresh job and score the test period with both models."""
     data = model_data(spark, data_dir)
-    model = clf.fit(fit_input(data.filter(F.col("split") == "train")))
-    path = clf.save(model, run_folder(spark, "model_roundtrip"))
-    loaded = clf.load(path)
-    if loaded.stages[0].getInputCols() != FEATURE_COLUMNS:
+    model = clf.fit(data.filter(F.col("split") == "train"))
+    path = clf.save(spark, model, run_folder(spark, "model_roundtrip"))
+    loaded = clf.load(spark, path)
+    if loaded.features != FEATURE_COLUMNS:
         raise ValueError("saved model lost its feature list")
     test = data.filter(F.col("split") == "test")
     before = clf.score(model, test, "score_before").select("symbol", "date", "score_before")
@@ -96,67 +96,59 @@ def _bounds(train: DataFrame) -> list:
     return ds.fold_bounds(train).orderBy("fold").collect()
 
 
-def walk_forward_evaluation(spark: SparkSession, data_dir: str, parallelism: int = 3) -> DataFrame:
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-time AUC of a classifier fitted on each walk-forward fold."""
-    data = model_data(spark, data_dir)
-    train = fit_input(data.filter(F.col("split") == "train"))
-    bounds = _bounds(train)
-    results = search.evaluate_folds(train, bounds, [clf.DEFAULT_PARAMS], parallelism)
-    per_date = train.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    train = model_data(spark, data_dir).filter(F.col("split") == "train")
+    per_date = train.groupBy("date").agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("n_pos"))
+    in_train = F.col("part") == "train"
     counts = (ds.fold_rows(per_date, ds.fold_bounds(per_date)).groupBy("fold")
-              .agg(F.sum(F.when(F.col("part") == "train", F.col("n")).otherwise(0)).cast("long").alias("train_rows"),
-                   F.sum(F.when(F.col("part") == "test", F.col("n")).otherwise(0)).cast("long").alias("test_rows")))
-    aucs = spark.createDataFrame([(r["fold"], r["test_auc"]) for r in results], "fold INT, auc DOUBLE")
-    return counts.join(aucs, "fold").select("fold", "train_rows", "test_rows", "auc")
-
-
-_PARAMS_TYPE = T.StructType([
-    T.StructField("n_estimators", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
-    T.StructField("learning_rate", T.DoubleType()), T.StructField("min_child_weight", T.IntegerType()),
-    T.StructField("gamma", T.DoubleType()), T.StructField("subsample", T.DoubleType()),
-    T.StructField("colsample_bytree", T.DoubleType())])
-SEARCH_SCHEMA = T.StructType([
-    T.StructField("candidate", T.IntegerType()), T.StructField("params", _PARAMS_TYPE),
-    T.StructField("mean_test_auc", T.DoubleType()), T.StructField("std_test_auc", T.DoubleType()),
-    T.StructField("mean_train_auc", T.DoubleType()), T.StructField("rank_test", T.IntegerType())])
-
-
-ROWS_PER_FIT_PARTITION = 250_000
-
-
-def fit_input(train: DataFrame) -> DataFrame:
-    """Training rows cached in partitions sized to the data.
-
-    Boosting runs several small jobs per tree, so tiny training sets fit
-    fastest in few partitions, while large ones spread over many. Rows are
-    placed by a hash of their key and sorted within each partition, so the
-    seeded sampling inside the fits sees the same layout on every run.
+              .agg(F.sum(F.when(in_train, F.col("n")).otherwise(0)).cast("long").alias("train_rows"),
+                   F.sum(F.when(in_train, F.col("n_pos")).otherwise(0)).cast("long").alias("train_pos"),
+                   F.sum(F.when(in_train, 0).otherwise(F.col("n"))).cast("long").alias("test_rows"))
+              .orderBy("fold").collect())
+    folds = dict(enumerate(_bounds(train)))
+    fits = [Fit(clf.DEFAULT_PARAMS, folds[i]["train_last"],
+                (r["train_rows"] - r["train_pos"]) / r["train_pos"] if r["train_pos"] else 1.0)
+            for i, r in enumerate(counts)]
+    models = next(fit_models(train, fits, FEATURE_COLUMNS, clf.SEED)) if fits else {}
+    aucs = search.fold_aucs(train, models, folds)
+    return spark.createDataFrame([(r["fold"], r["train_rows"], r["test_rows"], aucs.get((i, True)))
+                                  for i, r in enumerate(counts)],
+                                 "fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE")
+
+
+SEARCH_SCHEMA = (f"candidate INT, params {search.PARAMS}, mean_test_auc DOUBLE, std_test_auc DOUBLE, "
+                 "mean_train_auc DOUBLE, rank_test INT")
+
+
+def tune(spark: SparkSession, data: DataFrame, folder: str, candidates: list[BoostParams]):
+    """Random search over walk-forward folds, then a refit of the best on all training rows.
+
+    Fits and the refit model are kept in ``folder``: started again with it, a
+    stopped search takes up what is missing. Returns the result table, the best candidate and its model.
     """
-    n = train.count()
-    parts = max(2, -(-n // ROWS_PER_FIT_PARTITION))
-    laid_out = train.repartition(parts, "symbol", "date").sortWithinPartitions("symbol", "date")
-    return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def run_search(spark: SparkSession, data: DataFrame, n_candidates: int = 30, parallelism: int = 32):
-    """Random search over walk-forward folds, then a refit of the best on all training rows."""
-    train = fit_input(data.filter(F.col("split") == "train"))
-    candidates = search.draw_candidates(n_candidates)
-    results = search.evaluate_folds(train, _bounds(train), candidates, parallelism)
-    summary = search.summarise(results, candidates)
+    train = data.filter(F.col("split") == "train")
+    weight = clf.positive_weight(train)
+    trials = search.TrialLog(spark, os.path.join(folder, "trials"))
+    for n in search.run_trials(train, _bounds(train), candidates, weight, trials):
+        log.info("%d fits finished", n)
+    summary = search.summarise(trials.rows(), candidates)
     table = spark.createDataFrame(
-        [(r["candidate"], r["params"].as_row(), r["mean_test_auc"], r["std_test_auc"], r["mean_train_auc"],
-          r["rank_test"]) for r in summary], SEARCH_SCHEMA)
+        [(r["candidate"], dataclasses.astuple(r["params"]), r["mean_test_auc"], r["std_test_auc"],
+          r["mean_train_auc"], r["rank_test"]) for r in summary], SEARCH_SCHEMA)
     best = search.best_candidate(summary)
-    model = clf.fit(train, best["params"])
-    return table, best, model
+    kept = ps.finished_folders(spark, f"{folder}/best_model/*")
+    if not kept:
+        model = clf.fit(train, best["params"], weight)
+        kept = [ps.write_once(model.table(spark), f"{folder}/best_model")]
+    return table, best, clf.load(spark, kept[0])
 
 
-def random_search(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 32) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, candidates: list[BoostParams] | None = None) -> DataFrame:
     """One row per candidate with its fold AUCs and rank; the refit best model is kept."""
     data = model_data(spark, data_dir)
-    table, best, model = run_search(spark, data, n_candidates, parallelism)
-    path = clf.save(model, _models(spark))
+    table, best, model = tune(spark, data, run_folder(spark, "random_search"), candidates or search.draw_candidates())
+    path = clf.save(spark, model, _models(spark))
     clf.register(spark, _registry(spark), STAND_IN, clf.data_key(data_dir), path)
     log.info("best candidate %s saved to %s", best["candidate"], path)
     return table
@@ -167,15 +159,22 @@ def split_metrics(model, data: DataFrame) -> DataFrame:
     return ev.metrics_by_split(scored)
 
 
-def training_job(spark: SparkSession, data_dir: str, n_candidates: int = 30, parallelism: int = 32) -> DataFrame:
-    """Label, split, tune, refit, evaluate and save the classifier with its reports."""
-    data = model_data(spark, data_dir)
-    out = run_folder(spark, "training_job")
-    table, best, model = run_search(spark, data, n_candidates, parallelism)
-    path = clf.save(model, _models(spark))
+def training_job(spark: SparkSession, data_dir: str, candidates: list[BoostParams] | None = None,
+                 folder: str | None = None) -> DataFrame:
+    """Label, split, tune, refit, evaluate and save the classifier with its reports.
+
+    Everything is written to ``folder``, a new one unless given. A job that was
+    stopped goes on where it was when it is started again with the same folder.
+    """
+    out = folder or run_folder(spark, "training_job")
+    if not ps.finished_folders(spark, f"{out}/labelled/*"):
+        ps.write_once(model_data(spark, data_dir), f"{out}/labelled")
+    data = spark.read.parquet(ps.finished_folders(spark, f"{out}/labelled/*")[0])
+    table, best, model = tune(spark, data, out, candidates or search.draw_candidates())
+    path = clf.save(spark, model, _models(spark))
     clf.register(spark, _registry(spark), MODEL_NAME, clf.data_key(data_dir), path)
     sinks.write_parquet(table, os.path.join(out, "tuning_results"))
-    sinks.write_parquet(importance_table(spark, model), os.path.join(out, "feature_importance"))
+    sinks.write_parquet(importance_table(spark, clf.feature_importances(model)), os.path.join(out, "feature_importance"))
     test_scores = clf.score(model, data.filter(F.col("split") == "test"), "score")
     trades = test_scores.filter(F.col("score") >= 0.5)
     sinks.write_parquet(ev.trade_stats(trades), os.path.join(out, "trading_metrics"))
@@ -191,11 +190,11 @@ def saved_model(spark: SparkSession, data_dir: str, data: DataFrame | None = Non
             or clf.latest(spark, _registry(spark), STAND_IN, clf.data_key(data_dir)))
     if path is None:
         rows = data if data is not None else model_data(spark, data_dir)
-        model = clf.fit(fit_input(rows.filter(F.col("split") == "train")))
-        path = clf.save(model, _models(spark))
+        model = clf.fit(rows.filter(F.col("split") == "train"))
+        path = clf.save(spark, model, _models(spark))
         clf.register(spark, _registry(spark), STAND_IN, clf.data_key(data_dir), path)
         log.warning("no saved classifier for %s; fitted and saved %s", data_dir, path)
-    return clf.load(path)
+    return clf.load(spark, path)
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
