@@ -3,7 +3,7 @@
 Everything here is a partial + final aggregate (map-side combine), so the
 shuffled data is one small record per group and partition, whatever the
 number of scored rows. The exact ROC AUC keeps that property by working on
-distinct scores and prefix sums over fixed score buckets.
+distinct scores and prefix sums over ranges of scores.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.order_stats import exact_quantile
+from candlewick.functions.ranges import with_range
 
 WEEKLY_SHARPE = math.sqrt(52)
 DAILY_SHARPE = math.sqrt(252)
@@ -40,8 +40,6 @@ def trade_stats(trades: DataFrame, ret: str = "future_return", keys: Sequence[st
     ``exact_quantile``, which never gathers the column in one task.
     """
     r = F.col(ret)
-    if with_median and not keys:
-        trades = trades.select(ret).persist(StorageLevel.MEMORY_AND_DISK)
     aggs = [F.count(r).alias("n_trades"), F.count_if(r > win_threshold).alias("n_winners"),
             F.avg(r).alias("avg_return")]
     if with_median and keys:
@@ -84,9 +82,6 @@ def metrics_from_counts(counts: DataFrame) -> DataFrame:
                                                       F.col("precision") + F.col("recall")), z)))
 
 
-SCORE_BUCKETS = 4096
-
-
 def score_counts(df: DataFrame, label: str = "target", score: str = "score", keys: Sequence[str] = (),
                  extra: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per distinct score (and ``extra`` columns), map-side combined."""
@@ -99,19 +94,18 @@ def score_counts(df: DataFrame, label: str = "target", score: str = "score", key
 def auc_from_counts(per: DataFrame, score: str = "score", keys: Sequence[str] = ()) -> DataFrame:
     """ROC AUC per ``keys`` from (score, __pos, __neg) rows with distinct scores per key.
 
-    Negatives ranked below each score come from a running sum inside a fixed
-    value bucket plus the bucket's offset; the offsets table has at most
-    ``SCORE_BUCKETS + 1`` rows per key, so it is broadcast.
+    Negatives ranked below each score come from a running sum inside a range
+    of scores plus the total of the ranges before it. Ranges hold about
+    equally many distinct scores, however crowded these are.
     """
     keys = list(keys)
-    s = F.col(score)
-    per = per.withColumn("__bkt", F.least(F.greatest(F.floor(s * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS)))
+    per, _ = with_range(per, score, "__bkt")
     inside = Window.partitionBy(*keys, "__bkt").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("__below", F.coalesce(F.sum("__neg").over(inside), F.lit(0)))
     buckets = per.groupBy(*keys, "__bkt").agg(F.sum("__neg").alias("__bneg"))
     earlier = Window.partitionBy(*keys).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("__off", F.coalesce(F.sum("__bneg").over(earlier), F.lit(0))).drop("__bneg")
-    joined = per.join(F.broadcast(buckets), [*keys, "__bkt"])
+    joined = per.join(buckets, [*keys, "__bkt"])
     wins = F.col("__pos") * (F.col("__off") + F.col("__below") + 0.5 * F.col("__neg"))
     out = joined.groupBy(*keys).agg(F.sum(wins).alias("__u"), F.sum("__pos").alias("n_pos"),
                                     F.sum("__neg").alias("n_neg"))
@@ -136,15 +130,19 @@ def roc_auc_global(df: DataFrame, label: str = "target", score: str = "score") -
     return roc_auc(df, label, score)
 
 
-def roc_auc_binned(df: DataFrame, label: str = "target", score: str = "score", bins: int = 10000,
-                   keys: Sequence[str] = ()) -> DataFrame:
-    """Approximate AUC: scores in 0..1 fall into ``bins`` equal bins treated as ties.
+def roc_auc_binned(df: DataFrame, label: str = "target", score: str = "score", bins: int = 1000) -> DataFrame:
+    """Approximate ROC AUC in one row: scores fall into ``bins`` bins of about equally many rows, treated as ties.
 
-    The error is at most the share of (positive, negative) pairs that share a
-    bin; the per-bin counts have at most ``bins + 1`` rows per key.
+    The error is at most half the share of (positive, negative) pairs that
+    share a bin without having the same score, about 1 / ``bins``.
     """
-    binned = df.withColumn("__bin", F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)))
-    return roc_auc(binned, label, "__bin", keys)
+    binned, _ = with_range(df.filter(F.col(score).isNotNull()), score, "__bin", bins)
+    per = score_counts(binned, label, "__bin")
+    below = F.coalesce(F.sum("__neg").over(Window.orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = per.withColumn("__wins", F.col("__pos") * (below + 0.5 * F.col("__neg"))).agg(
+        F.sum("__wins").alias("u"), F.sum("__pos").alias("pos"), F.sum("__neg").alias("neg"))
+    return totals.select(F.when((F.col("pos") > 0) & (F.col("neg") > 0),
+                                F.col("u") / (F.col("pos").cast("double") * F.col("neg"))).alias("roc_auc"))
 
 
 def class_report(counts: DataFrame) -> DataFrame:

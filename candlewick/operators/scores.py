@@ -7,9 +7,10 @@ record per partition in the shuffle instead of all its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.ranges import number_rows, with_range
 from candlewick.operators import indicators as ind
 from candlewick.operators.evaluation import threshold_flag
 
@@ -80,19 +81,27 @@ def feature_screen(rows: DataFrame, keys: tuple[str, ...] = ("symbol",), thresho
 
 
 def rank_by_confidence(df: DataFrame) -> DataFrame:
-    """rank 1..n by confidence descending, ties by symbol.
+    """rank 1..n by confidence descending, ties by symbol; no window holds all rows.
 
-    The screen holds one row per symbol, so this ordered window is bounded by
-    the size of the universe, not by history.
+    Rows are numbered within ranges of the confidence. A confidence that very many
+    rows share has a range of its own, which is split by the first letters of the symbols.
     """
-    w = Window.orderBy(F.desc("confidence"), F.asc("symbol"))
-    return df.withColumn("rank", F.row_number().over(w))
+    ranged, frequent = with_range(df, "confidence", "__range")
+    ranged = (ranged.withColumn("__letters", F.when(F.col("__range").isin(frequent), first_letters()).otherwise(""))
+              .withColumn("__range", -F.col("__range")))
+    return number_rows(ranged, "rank", [F.desc("confidence"), F.asc("symbol")], ["__range", "__letters"]).drop(
+        "__range", "__letters")
+
+
+def first_letters() -> Column:
+    """A symbol's first two letters, in whose order the symbols are too."""
+    return F.substring("symbol", 1, 2)
 
 
 def top_confidence(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most confident rows (distributed top-k), ranked 1..k."""
-    top = df.orderBy(F.desc("confidence"), F.asc("symbol")).limit(k)
-    return rank_by_confidence(top)
+    order = [F.desc("confidence"), F.asc("symbol")]
+    return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def confidence_bins(df: DataFrame, bins: int = 20) -> DataFrame:

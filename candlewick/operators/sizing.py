@@ -1,9 +1,8 @@
 """Position sizing of buy signals.
 
 Signals are numbered per symbol by date; every rolling feature is a window
-over a symbol's signals (at most one per trading day), and the per-date
-ordinal is a window over one date's signals (at most one per symbol), so no
-window partition grows with history volume.
+over a symbol's signals (at most one per trading day), so no window partition
+grows with history volume.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import clip
+from candlewick.functions.ranges import number_rows
+from candlewick.operators.scores import first_letters
 
 PORTFOLIO_VALUE = 20000.0
 SIZE_MIN, SIZE_MAX = 0.05, 0.25
@@ -53,8 +54,13 @@ def add_trade_drawdown(df: DataFrame, ret: str = "future_return") -> DataFrame:
 
 
 def add_position_ordinal(df: DataFrame) -> DataFrame:
-    """n_positions: the symbol's place among the date's signals, by symbol code."""
-    return df.withColumn("n_positions", F.row_number().over(Window.partitionBy("date").orderBy("symbol")))
+    """n_positions: the symbol's place among the date's signals, by symbol code.
+
+    Signals are numbered within the symbols that start with the same letters, so no window holds a whole date.
+    """
+    lettered = df.withColumn("__letters", first_letters())
+    return number_rows(lettered, "n_positions", [F.asc("symbol")], ["__letters"], ["date"]).select(
+        *[c for c in df.columns if c != "n_positions"], "n_positions")
 
 
 def add_kelly_size(df: DataFrame, ret: str = "future_return", n: int = 20, min_signals: int = 5,

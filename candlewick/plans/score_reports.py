@@ -64,8 +64,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.roc_auc_global(test_rows(spark, data_dir))
 
 
-def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 10000) -> DataFrame:
-    return ev.roc_auc_binned(test_rows(spark, data_dir), bins=bins).select("roc_auc")
+def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
+    return ev.roc_auc_binned(test_rows(spark, data_dir), bins=bins)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
