@@ -8,6 +8,7 @@ never depend on a path chosen by hand and never overwrite an older model.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import logging
 import os
 
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from candlewick.ml import classifier as clf
 from candlewick.ml import search
-from candlewick.ml.boosting import BoostParams, Fit, fit_models
+from candlewick.ml.boosting import BoostParams, Fit, add_probability, fit_models
 from candlewick.operators import dataset as ds
 from candlewick.operators import evaluation as ev
 from candlewick.operators import scores as sc
 from candlewick.operators import universe as uv
-from candlewick.operators.bars import clean_bars, number_bars
+from candlewick.operators.bars import by_symbol, clean_bars, number_bars
 from candlewick.plans.common import bars
 from candlewick.schemas import BAR_COLUMNS, FEATURE_COLUMNS
 from candlewick.session import run_folder, shared_dir
@@ -117,6 +118,47 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE")
 
 
+def rolling_retrain_backtest(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2022, 1, 1),
+                             params: BoostParams = clf.DEFAULT_PARAMS) -> DataFrame:
+    """Each quarter traded with a classifier that learned only from labels known before it began.
+
+    A label is known on the date of the bar that decides it. All quarters' classifiers are fitted together.
+    """
+    shared_dir(spark)
+    known = bars(spark, data_dir).withColumn("known_on", F.lead("date", 7).over(by_symbol()))
+    data = (ds.labelled_rows(known).withColumn("quarter_start", F.to_date(F.date_trunc("quarter", "date")))
+            .select("symbol", "date", *FEATURE_COLUMNS, "future_return", "target", "known_on", "quarter_start")
+            .checkpoint())
+    # Both lists are as long as the calendar at most.
+    quarters = [r[0] for r in data.filter(F.col("date") >= F.lit(first_day)).select("quarter_start").distinct()
+                .orderBy("quarter_start").collect()]
+    labels = data.groupBy("known_on").agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")).collect()
+    learned = {q: (sum(r["n"] for r in labels if r["known_on"] < q), sum(r["pos"] for r in labels if r["known_on"] < q))
+               for q in quarters}
+    quarters = [q for q in quarters if 0 < learned[q][1] < learned[q][0]]
+    schema = ("quarter_start DATE, train_rows BIGINT, test_rows BIGINT, buy_rate DOUBLE, market_return DOUBLE, "
+              "roc_auc DOUBLE, n_trades BIGINT, win_rate DOUBLE, avg_return DOUBLE")
+    if not quarters:
+        return spark.createDataFrame([], schema)
+    fits = [Fit(params, q - dt.timedelta(days=1), (learned[q][0] - learned[q][1]) / learned[q][1]) for q in quarters]
+    models = next(fit_models(data, fits, FEATURE_COLUMNS, clf.SEED, known="known_on"))
+    table = spark.createDataFrame([(q, i, learned[q][0]) for i, q in enumerate(quarters)],
+                                  "quarter_start DATE, model INT, train_rows BIGINT")
+    scored = add_probability(models, data.filter(F.col("date") >= F.lit(first_day))
+                             .join(F.broadcast(table), "quarter_start"), "score", F.col("model"))
+    preds = sinks.save_and_reload(
+        scored.select("symbol", "date", "quarter_start", "train_rows", "target", "future_return", "score"),
+        os.path.join(run_folder(spark, "rolling_retrain_backtest"), "predictions"))
+    trade = F.col("score") >= 0.5
+    summary = preds.groupBy("quarter_start", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg("target").alias("buy_rate"),
+        F.avg("future_return").alias("market_return"), F.count_if(trade).alias("n_trades"),
+        F.coalesce(F.avg(F.when(trade, F.col("target"))), F.lit(0.0)).alias("win_rate"),
+        F.coalesce(F.avg(F.when(trade, F.col("future_return"))), F.lit(0.0)).alias("avg_return"))
+    aucs = ev.roc_auc(preds, keys=["quarter_start"]).select("quarter_start", "roc_auc")
+    return summary.join(aucs, "quarter_start").select(*[c.split()[0] for c in schema.split(", ")])
+
+
 SEARCH_SCHEMA = (f"candidate INT, params {search.PARAMS}, mean_test_auc DOUBLE, std_test_auc DOUBLE, "
                  "mean_train_auc DOUBLE, rank_test INT")
 

@@ -78,10 +78,11 @@ def first_per_date(bars: DataFrame, order_col: str = "line_no") -> DataFrame:
 def write_cache(df: DataFrame, folder: str) -> None:
     """Write bars as one CSV folder per symbol, replacing only the symbols present in ``df``.
 
-    With dynamic partition overwrite, symbols absent from ``df`` keep their
+    A symbol's bars meet in one task first, so its folder holds one file, in order of date. With dynamic partition overwrite, symbols absent from ``df`` keep their
     files untouched.
     """
     (df.select("date", "open", "high", "low", "close", "volume", "symbol")
+     .repartition("symbol").sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).partitionBy("symbol").csv(folder))
 

@@ -37,11 +37,13 @@ def test_cache_refresh_rewrites_only_symbols_with_new_bars(spark, tmp_path):
     cached = csv_cache.first_per_date(csv_cache.parse_cache_lines(_lines(spark), keep_line_no=True))
     csv_cache.write_cache(cached, folder)
     bbb_files = sorted(os.listdir(os.path.join(folder, "symbol=BBB")))
+    assert len([f for f in bbb_files if f.endswith(".csv")]) == 1
     new = spark.createDataFrame([("AAA", dt.date(2024, 1, 2), 7.0, 7.0, 7.0, 7.0, 7.0),
                                  ("AAA", dt.date(2024, 1, 4), 3.0, 3.0, 3.0, 3.0, 3.0)],
                                 "symbol string, date date, open double, high double, low double, close double, "
                                 "volume double")
-    out = csv_cache.refresh_cache(spark, folder, new, str(tmp_path / "staging"))
+    out = csv_cache.refresh_cache(spark, folder, new.repartition(2), str(tmp_path / "staging"))
+    assert len([f for f in os.listdir(os.path.join(folder, "symbol=AAA")) if f.endswith(".csv")]) == 1
     got = {(r["symbol"], r["date"]): r["close"] for r in out.collect()}
     assert got[("AAA", dt.date(2024, 1, 2))] == 1.5 and got[("AAA", dt.date(2024, 1, 4))] == 3.0
     assert got[("BBB", dt.date(2024, 1, 2))] == 10.0
