@@ -1,10 +1,10 @@
 """The incremental bar load: extracts to new rows of the stored price table.
 
-A load first writes its plan (the rows to append, tagged with a chunk of
-symbols) to durable storage, then appends one chunk at a time and records
-each finished chunk in a progress log. A stopped load started again with the
-same work folder reuses the plan, skips finished chunks and re-checks every
-chunk against the stored keys, so no bar is appended twice or lost.
+A load first writes its plan (the complete rows to append, tagged with a chunk
+of symbols) to durable storage, then appends one chunk at a time and records
+each finished chunk in a progress log. The stored keys are read once, for the
+plan. A stopped load started again with the same work folder reuses the plan and
+skips what was appended, so no bar is appended twice or lost.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
 from candlewick.sources import price_store as ps
 
 log = logging.getLogger(__name__)
-PROGRESS_SCHEMA = "chunk INT, appended LONG, finished_at TIMESTAMP"
+PROGRESS_SCHEMA = "chunk INT, finished_at TIMESTAMP"
 
 
 class IncrementalLoad:
@@ -38,18 +38,26 @@ class IncrementalLoad:
         self.spark = spark
         self.store_path = store_path
         self.plan_path = os.path.join(work_dir, "plan")
+        self.winners_path = os.path.join(work_dir, "winners")
         self.progress_path = os.path.join(work_dir, "progress")
         self.rejects_path = os.path.join(rejects_path, f"load={os.path.basename(os.path.normpath(work_dir))}")
         self.n_chunks = n_chunks
         self.default_start = default_start
 
-    def plan(self, extracts: DataFrame, listings: DataFrame) -> DataFrame:
+    def plan(self, extracts: DataFrame, listings: DataFrame, transform=None) -> DataFrame:
         """The durable plan; written on the first run and reused after a restart once it is complete."""
         done = ps.finished_folders(self.spark, f"{self.plan_path}/*")
         if not done:
-            rows = rf.loadable(ext.first_deliveries(ext.with_validation(extracts)), listings,
-                               ps.scan_prices(self.spark, self.store_path), self.default_start)
-            rows = rows.withColumn("chunk", F.pmod(F.hash("symbol"), F.lit(self.n_chunks)).cast("int"))
+            winners = self.spark.read.parquet(
+                ps.write_once(ext.first_deliveries(ext.with_validation(extracts)), self.winners_path))
+            first = winners.agg(F.min("date").alias("d")).first()["d"]
+            # A symbol without stored bars from that date on has its next start before it.
+            since = first if first and first >= self.default_start else None
+            rows = rf.loadable(winners, listings, ps.scan_prices(self.spark, self.store_path, since), self.default_start)
+            if transform is not None:
+                rows = transform(rows)
+            rows = ps.with_ids(rows, ps.scan_prices(self.spark, self.store_path)).withColumn(
+                "chunk", F.pmod(F.hash("symbol"), F.lit(self.n_chunks)).cast("int"))
             done = [ps.write_once(rows, self.plan_path)]
         ps.write_once(ext.rejects(ext.with_validation(extracts)), self.rejects_path)
         return self.spark.read.parquet(done[0])
@@ -60,29 +68,35 @@ class IncrementalLoad:
         return {r["chunk"] for r in self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
                 .select("chunk").distinct().collect()}
 
+    def counts(self) -> dict[str, int]:
+        """Valid bars of the extracts that the load appends, and those that it skips: stored, too old or not listed."""
+        n = {name: sum(self.spark.read.parquet(folder).count()
+                       for folder in ps.finished_folders(self.spark, f"{path}/*"))
+             for name, path in (("delivered", self.winners_path), ("appended", self.plan_path))}
+        return {"appended": n["appended"], "skipped": n["delivered"] - n["appended"]}
+
     def run(self, extracts: DataFrame, listings: DataFrame, max_chunks: int | None = None,
             transform=None) -> DataFrame:
         """Append the remaining chunks (at most ``max_chunks`` in this call).
 
-        ``transform`` may add columns (such as indicators) to a chunk's rows
-        before they are appended. Returns the planned rows.
+        ``transform`` may add columns (such as indicators) to the rows when
+        they are planned. Returns the planned rows.
         """
-        plan = self.plan(extracts, listings)
+        resumed = bool(ps.finished_folders(self.spark, f"{self.plan_path}/*"))
+        plan = self.plan(extracts, listings, transform)
         done = self.done_chunks()
         todo = [c for c in range(self.n_chunks) if c not in done]
-        if max_chunks is not None:
-            todo = todo[:max_chunks]
-        for c in todo:
+        for i, c in enumerate(todo[:max_chunks]):
             rows = plan.filter(F.col("chunk") == c).drop("chunk")
-            if transform is not None:
-                rows = transform(rows)
-            n = ps.append_prices(self.spark, self.store_path, rows)
-            self.spark.createDataFrame([(c, n, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA) \
+            if resumed and i == 0:
+                # The run before may have stopped between appending this chunk and recording it.
+                since = plan.agg(F.min("date").alias("d")).first()["d"]
+                rows = rows.join(ps.scan_prices(self.spark, self.store_path, since).select("id"), "id", "left_anti")
+            ps.add_rows(self.spark, self.store_path, rows)
+            self.spark.createDataFrame([(c, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA) \
                 .write.mode("append").parquet(self.progress_path)
-            log.info("chunk %d: appended %d bars", c, n)
         if todo:
-            total = plan.count()
-            log.info("load: %d planned bars, chunks done %d/%d", total, len(done) + len(todo), self.n_chunks)
+            log.info("load: %s, chunks done %d/%d", self.counts(), len(self.done_chunks()), self.n_chunks)
         return plan.drop("chunk")
 
     def finished(self) -> bool:
@@ -105,7 +119,7 @@ def indicators_for_new(store: DataFrame, appended: DataFrame) -> DataFrame:
 
 
 def with_indicators(spark: SparkSession, store_path: str):
-    """A chunk transform adding indicators computed over the stored history."""
+    """A transform of planned rows that adds indicators computed over the stored history."""
     def add(rows: DataFrame) -> DataFrame:
         return indicators_for_new(ps.scan_prices(spark, store_path), rows)
     return add

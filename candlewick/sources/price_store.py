@@ -1,6 +1,7 @@
 """The stored price table: create, scan, evolve and append, on a Parquet path.
 
-Stored rows are never rewritten. Appends only add (symbol, date) keys the
+Its files are kept by month of the bars, so a job that names a first date reads
+only the months from there on. Stored rows are never rewritten. Appends only add (symbol, date) keys the
 table does not hold yet, so a rerun of the same input writes nothing.
 Schema changes add columns by appending a schema-only file; readers merge
 schemas, so older files read NULL in the new columns.
@@ -8,6 +9,7 @@ schemas, so older files read NULL in the new columns.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,17 +44,44 @@ def write_once(df: DataFrame, folder: str) -> str:
     return done[0]
 
 
+MONTH = "month"
+
+
+def _is_monthly(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/{MONTH}=0")
+
+
 def create_prices(spark: SparkSession, path: str, replace: bool = False,
                   schema: T.StructType = BAR_STORE) -> DataFrame:
     """Create the table empty if absent; drop and recreate it only when ``replace``."""
+    empty = spark.createDataFrame([], schema)
+    if replace and path_exists(spark, path):
+        # An overwrite of no rows by month removes all months.
+        empty.withColumn(MONTH, F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            MONTH).parquet(path)
     if replace or not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite" if replace else "errorifexists").parquet(path)
+        # Month 0 holds no bars, only files that declare columns.
+        empty.write.mode("append").parquet(f"{path}/{MONTH}=0")
     return scan_prices(spark, path)
 
 
-def scan_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored row with the table's (merged) schema; no order implied."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+def scan_prices(spark: SparkSession, path: str, since: dt.date | None = None) -> DataFrame:
+    """Stored rows, from ``since`` on if given, with the table's (merged) schema; no order implied."""
+    table = spark.read.option("mergeSchema", True).parquet(path)
+    if since:
+        table = table.filter(F.col("date") >= F.lit(since))
+        if MONTH in table.columns:
+            table = table.filter(F.col(MONTH) >= since.year * 100 + since.month)
+    return table.drop(MONTH)
+
+
+def add_rows(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Append complete rows. Those of a month are brought together first, so each write adds few files."""
+    if not _is_monthly(spark, path):
+        rows.write.mode("append").parquet(path)
+        return
+    monthly = rows.withColumn(MONTH, F.year("date") * 100 + F.month("date"))
+    monthly.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
 
 
 def evolve_prices(spark: SparkSession, path: str, columns: dict[str, T.DataType]) -> list[str]:
@@ -64,39 +93,36 @@ def evolve_prices(spark: SparkSession, path: str, columns: dict[str, T.DataType]
     missing = [n for n in columns if n not in current.fieldNames()]
     if missing:
         evolved = T.StructType(current.fields + [T.StructField(n, columns[n]) for n in missing])
-        spark.createDataFrame([], evolved).write.mode("append").parquet(path)
+        home = f"{path}/{MONTH}=0" if _is_monthly(spark, path) else path
+        spark.createDataFrame([], evolved).write.mode("append").parquet(home)
     return missing
 
 
-def new_keys_only(bars: DataFrame, stored: DataFrame, since=None) -> DataFrame:
-    """Bars whose key the table lacks. ``since`` (the earliest incoming date) is
-    pushed into the stored-key scan so Parquet statistics skip older row groups."""
-    keys = stored.select("symbol", "date")
-    if since is not None:
-        keys = keys.filter(F.col("date") >= F.lit(since))
-    return bars.join(keys.distinct(), ["symbol", "date"], "left_anti")
+def with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` with all columns of the table ``stored`` and ids above its largest one."""
+    top = stored.agg(F.max("id").alias("m")).first()["m"] or 0
+    extra = [c for c in stored.columns if c not in ("id", "symbol", "date", *BAR_COLUMNS, "loaded_at")]
+    return rows.select(
+        (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), "symbol", "date",
+        *[F.col(c).cast("double") for c in BAR_COLUMNS], F.current_timestamp().alias("loaded_at"),
+        *[(F.col(c) if c in rows.columns else F.lit(None)).cast(stored.schema[c].dataType).alias(c) for c in extra])
 
 
 def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
     """Append the bars whose (symbol, date) the table does not hold; returns rows appended.
 
     New rows get fresh ids above the table's largest id. Empty input and
-    reruns append nothing.
+    reruns append nothing. Stored keys are read from the first month of ``bars`` on.
     """
-    stored = scan_prices(spark, path)
     bars = bars.persist()
     since = bars.agg(F.min("date").alias("d")).first()["d"]
-    new = new_keys_only(bars, stored, since).persist()
-    n = new.count() if since is not None else 0
-    if n:
-        top = stored.agg(F.max("id").alias("m")).first()["m"] or 0
-        extra = [c for c in stored.columns if c not in ("id", "symbol", "date", *BAR_COLUMNS, "loaded_at")]
-        rows = new.select(
-            (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"), "symbol", "date",
-            *[F.col(c).cast("double") for c in BAR_COLUMNS], F.current_timestamp().alias("loaded_at"),
-            *[(F.col(c) if c in new.columns else F.lit(None)).cast(stored.schema[c].dataType).alias(c)
-              for c in extra])
-        rows.write.mode("append").parquet(path)
-    new.unpersist()
+    n = 0
+    if since is not None:
+        keys = scan_prices(spark, path, since).select("symbol", "date").distinct()
+        new = bars.join(keys, ["symbol", "date"], "left_anti").persist()
+        n = new.count()
+        if n:
+            add_rows(spark, path, with_ids(new, scan_prices(spark, path)))
+        new.unpersist()
     bars.unpersist()
     return n

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from candlewick.plans import refresh_job as rj
@@ -54,14 +55,14 @@ def _store(spark, path):
     rows = [(1, "A", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 10.0, 5.0, dt.datetime(2025, 1, 2)),
             (2, "A", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 11.0, 5.0, dt.datetime(2025, 1, 2)),
             (3, "B", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 20.0, None, dt.datetime(2025, 1, 2))]
-    spark.createDataFrame(rows, BAR_STORE).write.parquet(path)
+    ps.create_prices(spark, path)
+    ps.add_rows(spark, path, spark.createDataFrame(rows, BAR_STORE))
 
 
 def test_create_evolve_append(spark, tmp_path):
     path = str(tmp_path / "prices")
     assert ps.create_prices(spark, path).count() == 0
-    spark.createDataFrame([(1, "A", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, None)], BAR_STORE) \
-        .write.mode("append").parquet(path)
+    ps.add_rows(spark, path, spark.createDataFrame([(1, "A", dt.date(2025, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, None)], BAR_STORE))
     assert ps.create_prices(spark, path).count() == 1
     assert ps.create_prices(spark, path, replace=True).count() == 0
 
@@ -105,7 +106,7 @@ def test_incremental_load_restart_equals_one_run(spark, tmp_path):
                 rj.IncrementalLoad(spark, store, work, rejects, n_chunks=4).run(extracts, listings, max_chunks=1)
         load = rj.IncrementalLoad(spark, store, work, rejects, n_chunks=4)
         load.run(extracts, listings)
-        assert load.finished()
+        assert load.finished() and load.counts() == {"appended": 23, "skipped": 7}
         rj.IncrementalLoad(spark, store, work, rejects, n_chunks=4).run(extracts, listings)
         results.append(sorted((r["symbol"], r["date"], r["close"]) for r in ps.scan_prices(spark, store).collect()))
         assert spark.read.parquet(rejects).count() == 1
@@ -115,6 +116,37 @@ def test_incremental_load_restart_equals_one_run(spark, tmp_path):
     assert not any(s == "F" for s, _, _ in results[0])
 
 
+def test_a_chunk_appended_but_not_recorded_is_not_appended_again(spark, tmp_path, monkeypatch):
+    extracts = _extract_rows(spark)
+    listings = spark.createDataFrame([(s,) for s in "ABCDE"], "symbol string")
+    store, work = str(tmp_path / "store"), (str(tmp_path / "work"), str(tmp_path / "rejects"))
+    _store(spark, store)
+    add, added = ps.add_rows, []
+
+    def add_and_stop(*args):
+        add(*args)
+        added.append(args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ps, "add_rows", add_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        rj.IncrementalLoad(spark, store, *work, n_chunks=2).run(extracts, listings)
+    monkeypatch.setattr(ps, "add_rows", add)
+    rj.IncrementalLoad(spark, store, *work, n_chunks=2).run(extracts, listings)
+    rows = ps.scan_prices(spark, store)
+    assert rows.count() == 3 + 23 == rows.select("id").distinct().count()
+
+
+def test_a_later_load_reads_only_its_months(spark, tmp_path):
+    store = str(tmp_path / "store")
+    _store(spark, store)
+    ps.add_rows(spark, store, spark.createDataFrame([(9, "A", dt.date(2025, 3, 3), *[1.0] * 5, None)], BAR_STORE))
+    late = ps.scan_prices(spark, store, dt.date(2025, 3, 1))
+    assert [r["id"] for r in late.collect()] == [9] and "month" not in late.columns
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and ">= 202503" in plan
+
+
 def test_bar_stream_restart_gives_first_deliveries(spark, tmp_path):
     from candlewick.operators import extracts as ext
     extracts = _extract_rows(spark)
