@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.joins import broadcast_if_small
 from candlewick.functions.text import strip_unicode
 
 MAX_ARTICLES = 10
@@ -64,26 +63,23 @@ def polarity(texts: DataFrame, lexicon: DataFrame, keys=("symbol", "pos")) -> Da
 
     Words are maximal runs of letters in the lower-cased text. A word right
     after a negator counts ``NEGATION_FACTOR`` times its polarity. Words are
-    exploded with their predecessor and joined to the (size-checked,
-    broadcast) lexicon on the map side; only per-text sums are shuffled.
+    exploded with their predecessor and joined to the lexicon, whatever its
+    size; texts without a match stay, so each text is built only once.
     """
     keys = list(keys)
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
     pairs = F.transform(F.col("__w"), lambda w, i: F.struct(
         w.alias("word"), F.when(i > 0, F.element_at(F.col("__w"), i)).alias("prev")))
     exploded = (texts.select(*keys, words.alias("__w"))
-                .select(*keys, F.explode(pairs).alias("p"))
+                .select(*keys, F.explode_outer(pairs).alias("p"))
                 .select(*keys, "p.word", "p.prev"))
     lex = lexicon.filter(F.col("kind") == "word").select("word", "polarity")
     neg = lexicon.filter(F.col("kind") == "negator").select(F.col("word").alias("prev")).distinct() \
         .withColumn("__neg", F.lit(True))
-    scored = (exploded.join(broadcast_if_small(lex), "word")
-              .join(broadcast_if_small(neg), "prev", "left")
+    scored = (exploded.join(lex, "word", "left").join(neg, "prev", "left")
               .withColumn("__c", F.when(F.col("__neg"), F.col("polarity") * NEGATION_FACTOR)
                           .otherwise(F.col("polarity"))))
-    means = scored.groupBy(*keys).agg(F.avg("__c").alias("__p"))
-    return (texts.select(*keys).join(means, keys, "left")
-            .select(*keys, F.coalesce("__p", F.lit(0.0)).alias("polarity")))
+    return scored.groupBy(*keys).agg(F.coalesce(F.avg("__c"), F.lit(0.0)).alias("polarity"))
 
 
 def symbol_sentiment(article_polarity: DataFrame, universe: DataFrame) -> DataFrame:

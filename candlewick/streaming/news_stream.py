@@ -1,97 +1,60 @@
 """Per-symbol news sentiment maintained as fetches arrive on a stream.
 
-Each fetch is scored inside its own row: article texts, words and lexicon
-look-ups are higher-order array expressions, so no per-batch join or
-second aggregation is needed. A single stateful aggregation keeps, per
-symbol, the fetch with the latest (fetched_at, fetch_id), so a late-arriving
-older fetch never replaces a newer one. The state lives in the checkpoint.
+Each micro-batch scores the latest fetch of its own symbols, with the same
+joins as the batch job, and writes only these. A symbol's sentiment is that of
+its newest fetch in all batches, so a late, older fetch never replaces a newer one.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.functions.text import strip_unicode
-from candlewick.operators.sentiment import MAX_ARTICLES, MIN_CHARS, NEGATION_FACTOR, WORD_PATTERN
+from candlewick.operators import sentiment as st
 from candlewick.schemas import NEWS_FEED
 from candlewick.sources.price_store import finished_folders, write_once
 
-LEXICON_MAX_WORDS = 200_000
 
-
-def lexicon_literals(lexicon: DataFrame, max_words: int = LEXICON_MAX_WORDS) -> tuple[Column, Column]:
-    """The lexicon as a word -> polarity map literal and an array of negators.
-
-    The lexicon is a bounded vocabulary; its size is checked before it is
-    embedded in the plan.
-    """
-    rows = lexicon.select("word", "polarity", "kind").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon larger than {max_words} words; score news with the batch join instead")
-    words = [(r["word"], float(r["polarity"])) for r in rows if r["kind"] == "word" and r["polarity"] is not None]
-    negators = sorted({r["word"] for r in rows if r["kind"] == "negator"})
-    pol = F.map_from_arrays(F.array(*[F.lit(w) for w, _ in words]).cast("array<string>"),
-                            F.array(*[F.lit(p) for _, p in words]).cast("array<double>"))
-    neg = F.array(*[F.lit(w) for w in negators]).cast("array<string>")
-    return pol, neg
-
-
-def text_polarity(text: Column, pol: Column, neg: Column) -> Column:
-    """Mean polarity of a text's lexicon words, 0.0 without any (in-row)."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
-
-    def contribution(w, i):
-        p = pol[w]
-        flip = F.when((i > 0) & F.array_contains(neg, F.element_at(words, F.greatest(i, F.lit(1)))),
-                      F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        return p * flip
-
-    c = F.filter(F.transform(words, contribution), lambda x: x.isNotNull())
-    total = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(c) > 0, total / F.size(c)).otherwise(F.lit(0.0))
-
-
-def fetch_sentiment(news: DataFrame, pol: Column, neg: Column) -> DataFrame:
-    """One row per fetch: symbol, fetch keys, mean article polarity and article count."""
-    arts = F.slice(F.coalesce(F.col("news"), F.array().cast(NEWS_FEED["news"].dataType)), 1, MAX_ARTICLES)
-    texts = F.transform(arts, lambda a: strip_unicode(F.concat(
-        F.coalesce(a["content"]["title"], F.lit("")), F.lit(" "), F.coalesce(a["content"]["summary"], F.lit("")))))
-    kept = F.filter(texts, lambda t: F.length(t) >= MIN_CHARS)
-    pols = F.transform(kept, lambda t: text_polarity(t, pol, neg))
-    n = F.size(pols)
-    score = F.when(n > 0, F.aggregate(pols, F.lit(0.0), lambda acc, x: acc + x) / n).otherwise(F.lit(0.0))
-    return news.select(F.upper(strip_unicode("symbol")).alias("symbol"), "fetched_at", "fetch_id",
-                       score.alias("sentiment_score"), n.cast("long").alias("n_articles"))
-
-
-def latest_per_symbol(scored: DataFrame) -> DataFrame:
-    best = scored.groupBy("symbol").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "sentiment_score", "n_articles")).alias("__l"))
-    return best.select("symbol", F.col("__l.sentiment_score").alias("sentiment_score"),
-                       F.col("__l.n_articles").alias("n_articles"))
+def latest_sentiment(news: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each symbol of ``news`` the key of its latest fetch, that fetch's mean article polarity and article count."""
+    fetches = st.latest_fetches(news).select("symbol", "fetched_at", "fetch_id", "news")
+    means = st.symbol_sentiment(st.polarity(st.usable_texts(fetches, "symbol"), lexicon), fetches)
+    return fetches.drop("news").join(means, "symbol")
 
 
 def start_news_sentiment(spark: SparkSession, landing: str, lexicon: DataFrame, out_path: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the sentiment stream; each epoch's complete per-symbol table is written to its own folder."""
-    pol, neg = lexicon_literals(lexicon)
+                         files_per_batch: int = 1, available_now: bool = True, merge_every: int = 100) -> StreamingQuery:
+    """Start the sentiment stream over the files that land in ``landing``.
+
+    Each batch writes its symbols to a folder of its own under ``out_path``.
+    Every ``merge_every`` batches the whole table is written too, so readers never need more batches than that.
+    """
     stream = spark.readStream.schema(NEWS_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    table = latest_per_symbol(fetch_sentiment(stream, pol, neg))
 
-    def write_epoch(df: DataFrame, epoch: int) -> None:
-        write_once(df, os.path.join(out_path, f"epoch={epoch:012d}"))
+    def write_batch(news: DataFrame, batch: int) -> None:
+        write_once(latest_sentiment(news, lexicon), os.path.join(out_path, f"batch={batch:012d}"))
+        if (batch + 1) % merge_every == 0:
+            write_once(_newest(spark, out_path), os.path.join(out_path, f"merged={batch:012d}"))
 
-    writer = (table.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_epoch))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _newest(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each symbol's row with the latest fetch, from the last merged table and the batches after it."""
+    number = lambda folder: int(re.search(r"=(\d+)/", folder)[1])
+    merged = finished_folders(spark, f"{out_path}/merged=*/*")[-1:]
+    batches = [f for f in finished_folders(spark, f"{out_path}/batch=*/*") if not merged or number(f) > number(merged[0])]
+    rows = spark.read.parquet(*merged, *batches)
+    best = rows.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id", "sentiment_score", "n_articles")).alias("b"))
+    return best.select("symbol", "b.*")
+
+
 def current_sentiment(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest epoch's per-symbol sentiment table."""
-    return spark.read.parquet(finished_folders(spark, f"{out_path}/*/*")[-1]).select(
-        "symbol", "sentiment_score", "n_articles")
+    """Sentiment and number of articles of every symbol seen so far."""
+    return _newest(spark, out_path).select("symbol", "sentiment_score", "n_articles")

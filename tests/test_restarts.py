@@ -22,7 +22,7 @@ def test_readers_pass_over_unfinished_batches(spark, tmp_path):
     write_once(spark.range(3), f"{tmp_path}/rejects/batch={0:012d}")
     half_written(tmp_path / "rejects" / f"batch={1:012d}" / "00")
     assert bar_stream.read_rejects(spark, f"{tmp_path}/rejects").count() == 3
-    table = spark.sql("SELECT 'A' AS symbol, 0.5D AS sentiment_score, 2L AS n_articles")
-    write_once(table, f"{tmp_path}/news/epoch={4:012d}")
-    half_written(tmp_path / "news" / f"epoch={5:012d}" / "00")
+    table = spark.sql("SELECT 'A' AS symbol, now() AS fetched_at, 1L AS fetch_id, 0.5D AS sentiment_score, 2L AS n_articles")
+    write_once(table, f"{tmp_path}/news/batch={4:012d}")
+    half_written(tmp_path / "news" / f"batch={5:012d}" / "00")
     assert [r.symbol for r in news_stream.current_sentiment(spark, f"{tmp_path}/news").collect()] == ["A"]

@@ -6,7 +6,8 @@ from candlewick.functions.text import clean_symbol, split_symbol_list, strip_uni
 from candlewick.operators import sentiment as st
 from candlewick.operators import universe as uv
 from candlewick.schemas import LEXICON, NEWS_FEED
-from candlewick.streaming.news_stream import fetch_sentiment, latest_per_symbol, lexicon_literals
+from candlewick.sources.price_store import finished_folders
+from candlewick.streaming import news_stream
 
 
 def test_strip_and_split(spark):
@@ -67,12 +68,25 @@ def test_symbol_sentiment_defaults(spark):
     assert got["ABC"]["n_articles"] == 2
 
 
-def test_in_row_scoring_matches_join_scoring(spark):
-    news, lex = _news(spark), _lexicon(spark)
-    pol, neg = lexicon_literals(lex)
-    streamed = {r["symbol"]: (round(r["sentiment_score"], 9), r["n_articles"])
-                for r in latest_per_symbol(fetch_sentiment(news, pol, neg)).collect()}
-    batch = {r["symbol"]: (round(r["sentiment_score"], 9), r["n_articles"])
-             for r in st.symbol_sentiment(st.polarity(st.article_texts(news), lex),
-                                          st.normalised(news).select("symbol")).collect()}
-    assert streamed == batch
+def test_stream_writes_only_the_symbols_of_a_batch(spark, tmp_path):
+    news = _news(spark).collect()
+    many = spark.range(250_000).selectExpr("concat('w', id) AS word", "0.1D AS polarity", "'word' AS kind")
+    lexicon = _lexicon(spark).unionByName(many).persist()
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def run(number, rows):
+        spark.createDataFrame(rows, NEWS_FEED).coalesce(1).write.parquet(str(landing / f"p{number}"))
+        news_stream.start_news_sentiment(spark, str(landing / "p*"), lexicon, out, str(tmp_path / "checkpoint"),
+                                         merge_every=2).awaitTermination()
+
+    run(0, news[1:2])
+    run(1, news[2:])
+    run(2, news[:1])  # an older fetch of the first symbol
+    seen = [{r["symbol"] for r in spark.read.parquet(f).collect()}
+            for f in finished_folders(spark, f"{out}/batch=*/*")]
+    assert seen == [{"ABC"}, {"XYZ", "EMPTY"}, {"ABC"}]
+    assert len(finished_folders(spark, f"{out}/merged=*/*")) == 1
+    result = lambda df: {r["symbol"]: (round(r["sentiment_score"], 9), r["n_articles"]) for r in df.collect()}
+    whole = st.symbol_sentiment(st.polarity(st.article_texts(_news(spark)), lexicon),
+                                st.normalised(_news(spark)).select("symbol"))
+    assert result(news_stream.current_sentiment(spark, out)) == result(whole)
