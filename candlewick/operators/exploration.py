@@ -74,43 +74,45 @@ _PAIR_SCHEMA = ("watchlist_id long, i int, j int, n long, sx double, sy double,
                 "sxy double, x_lo double, x_hi double, y_lo double, y_hi double")
 
 
+#: Symbols in a block; a task compares two blocks over a year, however long the list is.
+BLOCK = 64
+
+
 def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial co-moment sums of every symbol pair over one block of dates.
+    """Partial co-moment sums of the symbol pairs of two blocks over a year's dates.
 
-    Works on a dates x symbols matrix, so a block of d dates and k symbols
-    costs O(d k^2) arithmetic and emits k(k-1)/2 rows, never one row per
-    pair and date.
+    Works on dates x symbols matrices and emits one row per pair, never one
+    per pair and date.
     """
-    wl = int(pdf["watchlist_id"].iloc[0])
-    k = int(pdf["k"].iloc[0])
+    wl, a, b, size = (int(pdf[c].iloc[0]) for c in ("watchlist_id", "block_a", "block_b", "size"))
     dates, d_idx = np.unique(pdf["date"].to_numpy(), return_inverse=True)
-    x = np.zeros((len(dates), k))
-    m = np.zeros((len(dates), k))
-    x[d_idx, pdf["idx"].to_numpy()] = pdf["x"].to_numpy()
-    m[d_idx, pdf["idx"].to_numpy()] = 1.0
-    n = m.T @ m
-    sx = x.T @ m          # sx[i, j]: sum of x_i over dates where both i and j trade
-    sxx = (x * x).T @ m
-    sxy = x.T @ x
-    low, high = np.empty((k, k)), np.empty((k, k))  # [i, j]: range of x_j over dates where both trade
-    for i in range(k):
-        both = (m * m[:, [i]]) > 0
-        low[i] = np.where(both, x, np.inf).min(axis=0)
-        high[i] = np.where(both, x, -np.inf).max(axis=0)
-    iu, ju = np.triu_indices(k, 1)
-    keep = n[iu, ju] > 0
-    iu, ju = iu[keep], ju[keep]
+
+    def matrix(block: int) -> tuple[np.ndarray, np.ndarray]:
+        x, m = np.zeros((len(dates), size)), np.zeros((len(dates), size))
+        rows = np.flatnonzero(pdf["idx"].to_numpy() // size == block)
+        at = d_idx[rows], pdf["idx"].to_numpy()[rows] % size
+        x[at], m[at] = pdf["x"].to_numpy()[rows], 1.0
+        return x, m
+
+    (x, mx), (y, my) = matrix(a), matrix(b)
+    n = mx.T @ my
+    i, j = np.nonzero(n)
+    i, j = (v[a * size + i < b * size + j] for v in (i, j))
+    both = (mx[:, i] * my[:, j]) > 0
+    ranges = {name: limit(np.where(both, v, empty), axis=0) for name, v, limit, empty in (
+        ("x_lo", x[:, i], np.min, np.inf), ("x_hi", x[:, i], np.max, -np.inf),
+        ("y_lo", y[:, j], np.min, np.inf), ("y_hi", y[:, j], np.max, -np.inf))}
     return pd.DataFrame({
-        "watchlist_id": wl, "i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju].astype("int64"),
-        "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju],
-        "x_lo": low[ju, iu], "x_hi": high[ju, iu], "y_lo": low[iu, ju], "y_hi": high[iu, ju]})
+        "watchlist_id": wl, "i": (a * size + i).astype("int32"), "j": (b * size + j).astype("int32"),
+        "n": n[i, j].astype("int64"), "sx": (x.T @ my)[i, j], "sy": (mx.T @ y)[i, j], "sxx": ((x * x).T @ my)[i, j],
+        "syy": (mx.T @ (y * y))[i, j], "sxy": (x.T @ y)[i, j], **ranges})
 
 
-def pair_correlation(symbols: DataFrame, bars: DataFrame) -> DataFrame:
+def pair_correlation(symbols: DataFrame, bars: DataFrame, block: int = BLOCK) -> DataFrame:
     """Pearson correlation of closes for every pair of a watchlist's symbols.
 
-    Bars are grouped by (watchlist, year); each group turns into partial
-    co-moment sums for all pairs (a small matrix product in pandas), and a
+    Bars are grouped by watchlist, year and two blocks of its symbols; each
+    group turns into partial co-moment sums (small matrix products), and a
     Spark aggregation adds the partials per pair. Closes are shifted by the
     symbol's first close in range so the sums stay well conditioned and a
     series that is constant on the shared dates is told by its range there.
@@ -123,8 +125,11 @@ def pair_correlation(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     shift = Window.partitionBy("watchlist_id", "symbol")
     rows = (rows.withColumn("x", F.col("close") - F.min_by("close", "date").over(shift))
             .join(k, "watchlist_id")
-            .select("watchlist_id", F.year("date").alias("yr"), "date", "idx", "x", "k"))
-    partial = rows.groupBy("watchlist_id", "yr").applyInPandas(_pair_sums, _PAIR_SCHEMA)
+            .withColumns({"own": F.floor(F.col("idx") / block), "size": F.lit(block)})
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("k") - 1) / block)))))
+    rows = rows.select("watchlist_id", F.year("date").alias("yr"), "date", "idx", "x", "size",
+                       F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    partial = rows.groupBy("watchlist_id", "yr", "block_a", "block_b").applyInPandas(_pair_sums, _PAIR_SCHEMA)
     sums = partial.groupBy("watchlist_id", "i", "j").agg(*[F.sum(c).alias(c) for c in
                                                            ("n", "sx", "sy", "sxx", "syy", "sxy")],
                                                          *[F.min(c).alias(c) for c in ("x_lo", "y_lo")],

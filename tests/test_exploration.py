@@ -56,6 +56,10 @@ def test_pair_correlation_matches_numpy_with_gaps_and_constant(spark):
     assert got[("A", "B")]["n_dates"] == len(shared)
     assert math.isclose(got[("A", "B")]["corr"], want, abs_tol=1e-9)
     assert got[("A", "C")]["corr"] is None and got[("B", "C")]["corr"] is None
+    for block in (1, 2):  # lists longer than a block are compared block by block
+        tiled = ex.pair_correlation(_symbols(spark, 1, ["A", "B", "C"]), bars, block).collect()
+        assert {(r["symbol_a"], r["symbol_b"]): (r["n_dates"], r["corr"] and round(r["corr"], 9)) for r in tiled} == {
+            pair: (r["n_dates"], r["corr"] and round(r["corr"], 9)) for pair, r in got.items()}
 
 
 def test_pair_without_shared_dates(spark):
