@@ -15,14 +15,17 @@ from candlewick.llm.tables import stored
 SPACE = r"[\\x20\\x09-\\x0D]"
 WORD = r"[^\\x20\\x09-\\x0D]+"
 
-#: Rates that mark junk when they are high, each with the least distance from the usual value that counts.
+#: Rates that mark junk when they are high, each with the least distance from the median that counts:
+#: where nearly all documents have the same rate, a small difference is no sign of junk.
 RATES = {
     "symbols_per_word": ("n_symbols / n_words", 0.2),
-    "duplicate_line_share": ("n_dup_lines / n_lines", 0.5),
-    "repeated_word_share": ("n_repeat_words / n_words", 0.45),
-    "capital_share": ("n_capitals / word_chars", 0.3),
-    "word_length": ("word_chars / n_words", 4.0),
+    "duplicate_line_share": ("n_dup_lines / n_lines", 0.35),
+    "repeated_word_share": ("n_repeat_words / n_words", 0.35),
+    "capital_share": ("n_capitals / word_chars", 0.05),
+    "word_length": ("word_chars / n_words", 2.0),
 }
+#: How many distances between the quartiles a usual rate may lie above the upper one.
+SPREADS = 4
 #: With this many documents, a source's own limit counts half and its language's the other half.
 HALF_OWN = 200
 #: Most groups whose limits (about 100 bytes each) are sent to every task; with more, the join shuffles.
@@ -81,12 +84,12 @@ def text_statistics(docs: DataFrame, carry: list[str]) -> DataFrame:
 def group_limits(rated: DataFrame) -> DataFrame:
     """The highest rates accepted for each language and source.
 
-    A limit is the median plus a distance: five times that from the lowest
-    tenth to the median, or the least distance that counts. A language's median
-    is that of its documents or that of its sources' medians, whichever is
-    lower, so neither one large source of junk nor many small ones move it.
-    A source's limit moves from its language's towards its own the more
-    documents it has, but up by no more than half the least distance.
+    A group's fence is its upper quartile plus ``SPREADS`` times the distance
+    between its quartiles. A language's fence is that of all its documents or
+    the middle one of its sources' fences, whichever is lower, so neither one
+    large source of junk nor many small ones move it. A source's limit moves
+    from its language's towards its own the more documents it has, but up by
+    no more than the language's lies above the median.
     """
     groups = rated.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(rate).alias(rate) for rate in RATES])
@@ -94,19 +97,19 @@ def group_limits(rated: DataFrame) -> DataFrame:
     def quantile(sketch: str, at: float) -> Column:
         return F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(at))
 
-    languages = groups.select("*", *[quantile(rate, 0.5).alias(f"middle_{rate}") for rate in RATES]).groupBy(
-        F.col("lang").alias("of_lang")).agg(
+    def fence(sketch: str, least: float) -> Column:
+        upper = quantile(sketch, 0.75)
+        return F.greatest(upper + SPREADS * (upper - quantile(sketch, 0.25)), quantile(sketch, 0.5) + least)
+
+    groups = groups.select("*", *[fence(rate, least).alias(f"own_{rate}") for rate, (_, least) in RATES.items()])
+    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(
         *[F.kll_merge_agg_double(rate).alias(f"all_{rate}") for rate in RATES],
-        *[F.kll_sketch_agg_double(f"middle_{rate}").alias(f"middles_{rate}") for rate in RATES])
+        *[F.kll_sketch_agg_double(f"own_{rate}").alias(f"fences_{rate}") for rate in RATES])
 
     def limit(rate: str, least: float) -> Column:
-        def above(middle: Column, low: Column) -> Column:
-            return middle + F.greatest(F.lit(least), 5 * (middle - low))
-
-        own = above(quantile(rate, 0.5), quantile(rate, 0.1))
-        common = above(F.least(quantile(f"all_{rate}", 0.5), quantile(f"middles_{rate}", 0.5)),
-                       quantile(f"all_{rate}", 0.1))
-        return common + F.col("n") / (F.col("n") + HALF_OWN) * F.least(own - common, F.lit(least / 2))
+        common = F.least(fence(f"all_{rate}", least), quantile(f"fences_{rate}", 0.5))
+        room = F.greatest(common - quantile(f"all_{rate}", 0.5), F.lit(0.0))
+        return common + F.col("n") / (F.col("n") + HALF_OWN) * F.least(F.col(f"own_{rate}") - common, room)
 
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
