@@ -280,4 +280,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             t.encode("utf-8"), [(f["start"], f["stop"]) for f in found])[0].decode("utf-8", "ignore")
             for t, found in zip(texts, stretches)], dtype=object)
 
-    return _with_stretches(docs, length).withColumn("text", cut("text", "_stretches")).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = _with_stretches(docs.select("doc_id", "text", F.struct(*rest).alias("rest") if rest else F.lit(0).alias("rest")),
+                            length)
+    return found.select(*[cut("text", "_stretches").alias(c) if c == "text" else F.col("rest")[c].alias(c) if c in rest
+                          else F.col(c) for c in docs.columns])
