@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it left, and
-the folder of landed tables. All but the last return documents with their columns unchanged.
+the folder of landed tables. All but the last return documents with the columns
+they came with, whatever these are called; only ``lang``, ``text`` and ``n_chars`` may get new values.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     trees = language_id.fit_languages(docs.where(F.col("lang") != language_id.UNKNOWN))
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict_languages(docs, trees)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(
-        docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = language_id.predict_languages(whole, trees).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("document")[c].alias(c)
+                          for c in docs.columns])
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
