@@ -96,7 +96,8 @@ def auc_from_counts(per: DataFrame, score: str = "score", keys: Sequence[str] =
 
     Negatives ranked below each score come from a running sum inside a range
     of scores plus the total of the ranges before it. Ranges hold about
-    equally many distinct scores, however crowded these are.
+    equally many distinct scores, however crowded these are. They are found
+    in a pass of their own, so ``per`` should be persisted.
     """
     keys = list(keys)
     per, _ = with_range(per, score, "__bkt")
@@ -122,7 +123,7 @@ def roc_auc(df: DataFrame, label: str = "target", score: str = "score", keys: Se
     gathers the scored rows in one task. NULL when either class is absent;
     without keys the result is one row even for empty input.
     """
-    return auc_from_counts(score_counts(df, label, score, keys), score, keys)
+    return auc_from_counts(score_counts(df, label, score, keys).persist(), score, keys)
 
 
 def roc_auc_global(df: DataFrame, label: str = "target", score: str = "score") -> DataFrame:
@@ -190,7 +191,7 @@ def metrics_by_split(scored: DataFrame, splits=("train", "test"), label: str = "
     table expects.
     """
     spark = scored.sparkSession
-    per = score_counts(scored, label, score, ["split"], [pred])
+    per = score_counts(scored, label, score, ["split"], [pred]).persist()
     p = F.col(pred)
     counts = per.groupBy("split").agg(
         F.sum(F.when(p == 0, F.col("__neg")).otherwise(0)).alias("tn"),
