@@ -221,6 +221,58 @@ def test_page_text_inside_one_form():
         assert html_text.main_text(page, html_text.DEFAULT_WEIGHTS) == text
 
 
+STORY = ["The river rose by a metre in one night, and the people of the valley moved their boats to higher ground.",
+         "Nobody was hurt.", "By noon the water had gone down again, and most of the roads along the banks were open."]
+STORY_HTML = "".join(f"<p>{part}</p>" for part in STORY)
+
+
+@pytest.mark.parametrize("before,after,opening", [
+    # Pages made up for the test: what surrounds each story has a name that says nothing, or one in another language.
+    ("<header><h1>The Daily Page</h1><p>News for all of us since 1901</p></header>", "", "<main>"),
+    ('<div class="css-1ab">Buy two pairs of shoes today and pay for one.</div>', "", '<div class="css-9z">'),
+    ('<div class="werbung">Jetzt zwei Paar Schuhe kaufen und nur eins bezahlen.</div>',
+     '<div class="x7">Copyright 2020 The Daily Page, all rights reserved.</div>', '<div class="css-9z">'),
+    ("", '<article class="related"><h2>More to read</h2><p>How the bridge was built in a year.</p></article>',
+     "<article>"),
+    ("", "", '<div id="search-engine-history">'),
+    ('<div class="q1"><a href="/a">Home</a> <a href="/b">Sport and games</a></div>',
+     '<ul class="q2"><li><a href="/c">How the bridge was built</a></li><li><a href="/d">Boats for sale</a></li></ul>',
+     '<section class="q3">'),
+    ("", "<section id='comment-list'>" + "<div><p>" + "I liked this story a lot and read it twice. " * 9 + "</p></div>" * 3
+     + "</section>", "<div>"),
+])
+def test_page_text_whatever_the_names_around_it(before, after, opening, learned_weights):
+    closing = "</" + opening[1:].split()[0].rstrip(">") + ">"
+    page = f"<html><body>{before}{opening}{STORY_HTML}{closing}{after}</body></html>"
+    for weights in (html_text.DEFAULT_WEIGHTS, learned_weights):
+        assert html_text.main_text(page, weights) == "\n\n".join(STORY)
+
+
+def test_one_paragraph_in_an_element_with_a_telling_word():
+    page = f'<body><div id="search-engine-history"><p>{STORY[0]}</p></div></body>'
+    assert html_text.main_text(page, html_text.DEFAULT_WEIGHTS) == STORY[0]
+
+
+def test_best_stretch_equals_a_search_of_all_stretches():
+    r = random.Random(5)
+    for _ in range(300):
+        scores = [r.randint(-5, 5) for _ in range(r.randint(0, 9))]
+        first, end = html_text.best_stretch(scores)
+        best = max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)), default=0)
+        assert sum(scores[first:end]) == max(0, best)
+
+
+@pytest.fixture(scope="module")
+def learned_weights(spark):
+    return html_text.fit_weights(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")))
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id bigint, html string")
+    assert html_text.fit_weights(none) == html_text.DEFAULT_WEIGHTS
+    assert html_text.extract_text(none, html_text.DEFAULT_WEIGHTS).count() == 0
+
+
 def test_page_weights_from_labelled_pages(spark):
     labelled = PAGE.replace('<div class="content">', "<article>").replace("words</p></div>", "words</p></article>")
     pages = spark.createDataFrame([(1, labelled), (2, PAGE), (3, None)], "page_id bigint, html string")
