@@ -40,6 +40,13 @@ def clean_bars(store: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return best.select("symbol", "date", *cols)
 
 
+def with_problem(store: DataFrame) -> DataFrame:
+    """Stored rows with ``reason``: 'unusable' without a usable close, 'repeat' of a usable bar with a smaller id, or null."""
+    first = store.filter(valid_close()).groupBy("symbol", "date").agg(F.min("id").alias("__first"))
+    reason = F.when(~valid_close(), "unusable").when(F.col("id") != F.col("__first"), "repeat")
+    return store.join(first, ["symbol", "date"], "left").select(*store.columns, reason.alias("reason"))
+
+
 def number_bars(bars: DataFrame, col: str = "rn") -> DataFrame:
     """Add the 1-based bar number of each row within its symbol."""
     return bars.withColumn(col, F.row_number().over(by_symbol()))

@@ -157,3 +157,34 @@ def strategy_comparison(signals: DataFrame, sized: DataFrame, value: float = POR
         (F.col("dynamic_profit") - F.col("fixed_profit")).alias("profit_diff"),
         (F.col("dynamic_return") - F.col("fixed_return")).alias("return_diff"),
         (F.col("dynamic_sharpe") - F.col("fixed_sharpe")).alias("sharpe_diff"))
+
+
+def close_after(bars: DataFrame, horizon: int = 7) -> DataFrame:
+    """Each bar's key and close with the date and close of the symbol's ``horizon``-th later bar."""
+    w = by_signal()
+    return bars.select("symbol", "date", "close", F.lead("date", horizon).over(w).alias("close_date"),
+                       F.lead("close", horizon).over(w).alias("close_then"))
+
+
+def plan_orders(signals: DataFrame, as_of, n: int = 20, min_trades: int = 5, default_p: float = 0.5,
+                default_win: float = 0.01, default_loss: float = -0.01, value: float = PORTFOLIO_VALUE) -> DataFrame:
+    """Orders for the signals of the date ``as_of``, sized only by trades that were closed by then.
+
+    ``signals`` carry the columns of ``close_after``. The size is the one of ``add_kelly_size`` with the win rate of
+    the symbol's latest ``n`` closed trades.
+    """
+    closed = signals.filter(F.col("close_date") <= F.lit(as_of)).withColumns({
+        "__r": (F.col("close_then") - F.col("close")) / F.col("close"),
+        "__latest": F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))})
+    r = F.col("__r")
+    record = closed.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_closed"), F.avg(F.when(r > 0, r)).alias("__win"), F.avg(F.when(r < 0, r)).alias("__loss"),
+        F.avg(F.when(F.col("__latest") <= n, (r > 0).cast("double"))).alias("__p"))
+    orders = signals.filter(F.col("date") == F.lit(as_of)).join(record, "symbol", "left")
+    count = F.coalesce("n_closed", F.lit(0))
+    p = F.when(count >= min_trades, F.col("__p")).otherwise(default_p)
+    win, loss = F.coalesce("__win", F.lit(default_win)), F.coalesce("__loss", F.lit(default_loss))
+    size = clip((p * win - (1 - p) * F.abs(loss)) / win, SIZE_MIN, SIZE_MAX)
+    return orders.select(
+        "symbol", "date", "score", F.col("close").alias("current_price"), (F.col("close") * 1.03).alias("target_price"),
+        count.cast("long").alias("n_closed"), size.alias("position_size"), (value * size).alias("capital_allocated"))

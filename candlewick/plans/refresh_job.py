@@ -22,6 +22,7 @@ from candlewick.operators import extracts as ext
 from candlewick.operators import indicators as ind
 from candlewick.operators import refresh as rf
 from candlewick.operators import scores as sc
+from candlewick.operators import sizing as sz
 from candlewick.operators.bars import clean_bars, number_bars
 from candlewick.schemas import BAR_COLUMNS, INDICATOR_COLUMNS
 from candlewick.sources import price_store as ps
@@ -135,3 +136,21 @@ def load_and_screen(load: IncrementalLoad, extracts: DataFrame, listings: DataFr
     latest = sc.latest_feature_rows(ds.feature_rows(history))
     screen = sc.feature_screen(clf.score(model, latest, "confidence"), ("symbol", "date"))
     return load.spark.read.parquet(ps.write_once(screen, screen_path))
+
+
+def load_and_plan(load: IncrementalLoad, extracts: DataFrame, listings: DataFrame, scores: DataFrame, orders_path: str,
+                  as_of: dt.date | None = None, model_id: str = sc.DEFAULT_MODEL) -> DataFrame:
+    """Append the new bars, then write the orders for the buy signals of ``as_of``, the latest scored date by default.
+
+    The orders are written once under ``orders_path``; a rerun of the same load returns them unchanged.
+    """
+    load.run(extracts, listings)
+    latest = sc.latest_scores(scores, model_id)
+    as_of = as_of or latest.agg(F.max("date").alias("d")).first()["d"]
+    start = min(ds.TEST_START, as_of or ds.TEST_START)
+    signals = sz.buy_signals(latest, start).filter(
+        (F.col("date") >= F.lit(ds.TEST_START)) | (F.col("date") == F.lit(as_of)))
+    # A trade needs only bars from its signal on.
+    recent = clean_bars(ps.scan_prices(load.spark, load.store_path, start))
+    orders = sz.plan_orders(signals.join(sz.close_after(recent), ["symbol", "date"]), as_of)
+    return load.spark.read.parquet(ps.write_once(orders, orders_path))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import sizing as sz
+from tests.helpers import D0, bars_df
 
 
 def _signals(spark, returns, symbol="A"):
@@ -47,3 +48,19 @@ def test_portfolio_summary_and_comparison(spark):
     assert empty["n_trades"] == 0 and empty["total_profit"] is None
     c = sz.strategy_comparison(_signals(spark, [0.1, -0.05]), df).first()
     assert c["fixed_profit"] == pytest.approx(100.0) and c["profit_diff"] == pytest.approx(0.0)
+
+
+def test_orders_use_only_trades_closed_by_the_day(spark):
+    closes = {"A": [100, 110, 121, 110, 100, 90], "B": [10, 10, 10, 10, 10, 10]}
+    bars = sz.close_after(bars_df(spark, closes), horizon=2)
+    signals = bars.withColumn("score", F.lit(0.8))
+    day = D0 + dt.timedelta(days=4)
+    got = {r["symbol"]: r for r in sz.plan_orders(signals, day, n=2, min_trades=3).collect()}
+    # A's trades end at +21 %, 0 % and -17.4 %; the latest two have no winner, so the size is the smallest.
+    assert (got["A"]["n_closed"], got["A"]["position_size"], got["A"]["current_price"]) == (3, 0.05, 100.0)
+    wider = {r["symbol"]: r for r in sz.plan_orders(signals, day, n=3, min_trades=4).collect()}
+    loss = 1 - 100 / 121
+    assert abs(wider["A"]["position_size"] - (0.5 * 0.21 - 0.5 * loss) / 0.21) < 1e-9
+    assert wider["B"]["position_size"] == 0.05 and wider["B"]["capital_allocated"] == 1000.0
+    first = sz.plan_orders(signals, D0).collect()
+    assert [r["n_closed"] for r in first] == [0, 0]
