@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import components
-from candlewick.llm.tables import stored
+from candlewick.llm.tables import join_facts, stored
 
 BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
@@ -213,7 +213,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``component_id`` (the smallest id of the group) and ``kept``, which is true for that id.
     """
     all_docs = stored(sketch_documents(docs, size), "sketches")
-    classes = all_docs.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    classes = stored(all_docs.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "classes")
     firsts = all_docs.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
@@ -227,7 +228,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = links.unionByName(stored(_across_components(shared, components(links), mates, size, percent), "links"))
 
     groups = components(links).withColumnRenamed("id", "class_id")
-    found = all_docs.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(
-        groups, "class_id", "left")
+    known = stored(classes.join(groups, "class_id", "left"), "classes")
+    found = join_facts(all_docs.select("doc_id", "n_shingles", "digest"), known, ["digest"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id")
                         ).withColumn("kept", F.expr("doc_id = component_id"))

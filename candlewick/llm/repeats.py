@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.tables import stored
+from candlewick.llm.tables import join_facts, stored
 
 GRAM = 32
 #: Windows looked at in one go; longer texts take several turns.
@@ -210,11 +210,14 @@ def repeated_stretches(docs: DataFrame, length: int = 200) -> DataFrame:
     """All stretches of texts that consist of ``length``-byte strings occurring elsewhere; they may overlap."""
     found = stored(_anchor_table(docs, length), "anchors")
     differ = " OR ".join(f"min({half}) != max({half})" for half in DIGEST)
-    keys = found.groupBy("key").agg(F.count("*").alias("n"), F.expr(differ).alias("mixed")).where("n > 1").drop("n")
-    shared = stored(found.join(keys, "key"), "shared_anchors")
-    kinds = shared.where("mixed").groupBy("key", *DIGEST).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    many = kinds.groupBy("key").agg((F.count("*") > MANY).alias("many"))
-    mixed = stored(shared.where("mixed").join(kinds, ["key", *DIGEST]).join(many, "key"), "mixed_anchors")
+    keys = stored(found.groupBy("key").agg(F.count("*").alias("n"), F.expr(differ).alias("mixed")).where("n > 1"), "keys")
+    shared = stored(join_facts(found, keys, ["key"]).drop("n"), "shared_anchors")
+    kinds = stored(shared.where("mixed").groupBy("key", *DIGEST).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first")), "regions_of_keys")
+    many = kinds.groupBy("key").agg(F.count("*").alias("n")).withColumn("many", F.col("n") > MANY)
+    facts = stored(join_facts(kinds.withColumnRenamed("n", "copies"), many, ["key"]).drop("n").withColumnRenamed(
+        "copies", "n"), "regions_of_keys")
+    mixed = stored(join_facts(shared.where("mixed"), facts, ["key", *DIGEST]), "mixed_anchors")
     whole = shared.where("NOT mixed").select("doc_id", "low", "high").unionByName(
         mixed.where("n > 1").select("doc_id", "low", "high"))
     single = mixed.where("n = 1").unionByName(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.session import run_folder
 from candlewick.sources.tables import table_path
@@ -30,3 +31,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, on: list[str], how: str = "inner", most: int = 1000) -> DataFrame:
+    """``rows`` with the columns of ``facts``, without bringing all rows of a frequent key to one task.
+
+    ``facts`` has one row for each key, with ``n``, the number of ``rows`` that hold it. No more than ``most`` keys
+    can hold over one ``most``-th of the rows each, so their facts are broadcast; the other keys are joined by a
+    shuffle. Both tables are read twice and should be stored ones. ``how`` is inner or left.
+    """
+    limit = rows.count() // most
+    frequent = F.broadcast(facts.where(F.col("n") > limit))
+    others = rows.join(frequent.select(on), on, "left_anti").join(facts.where(F.col("n") <= limit), on, how)
+    return rows.join(frequent, on).unionByName(others)

@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm import near_duplicates, repeats, vector_duplicates
 from candlewick.llm.components import components
+from candlewick.llm.tables import join_facts
 from tests.conftest import spark
 
 
@@ -114,3 +116,14 @@ def test_vector_duplicates_equal_all_pairs(spark, monkeypatch):
     found = vector_duplicates.vector_duplicates(table).collect()
     assert {x.vec_id: (x.n_links, x.component_id) for x in found} == {i: (degree[i], root[i]) for i in range(len(rows))}
     assert vector_duplicates.vector_duplicates(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("most", [2, 1000])
+def test_facts_reach_rows_of_frequent_and_rare_keys(spark, how, most):
+    keys = [7] * 60 + [8] * 25 + list(range(100, 110)) + [None] * 5
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key int")
+    facts = rows.where("key IS NOT NULL AND key != 105").groupBy("key").agg(F.count("*").alias("n"))
+    got = join_facts(rows, facts, ["key"], how, most)
+    want = rows.join(facts, ["key"], how)
+    assert sorted(map(str, got.select("id", "key", "n").collect())) == sorted(map(str, want.select("id", "key", "n").collect()))
