@@ -164,6 +164,20 @@ def test_bar_stream_restart_gives_first_deliveries(spark, tmp_path):
     assert bar_stream.read_rejects(spark, str(tmp_path / "rej")).count() == 1
 
 
+def test_files_that_land_together_make_one_batch_of_first_deliveries(spark, tmp_path):
+    from candlewick.operators import extracts as ext
+    extracts = _extract_rows(spark)
+    # The file that was received last is written first.
+    for i, eid in enumerate(sorted({r["extract_id"] for r in extracts.select("extract_id").collect()}, reverse=True)):
+        extracts.filter(f"extract_id = {eid}").coalesce(1).write.parquet(str(tmp_path / "landing" / f"p{i:03d}"))
+    query = bar_stream.start_bar_ingest(spark, str(tmp_path / "landing" / "p*"), str(tmp_path / "bars"),
+                                        str(tmp_path / "rej"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in bar_stream.read_bars(spark, str(tmp_path / "bars")).collect())
+    assert got == sorted(tuple(r) for r in ext.first_deliveries(ext.with_validation(extracts)).collect())
+    assert query.lastProgress["batchId"] == 0
+
+
 def test_cache_folder_of_real_files(spark, tmp_path):
     folder = tmp_path / "data_cache"
     folder.mkdir()
