@@ -82,9 +82,11 @@ def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     """Partial co-moment sums of the symbol pairs of two blocks over a year's dates.
 
     Works on dates x symbols matrices and emits one row per pair, never one
-    per pair and date.
+    per pair and date. Rows without blocks are those of one block with all ``k`` symbols.
     """
-    wl, a, b, size = (int(pdf[c].iloc[0]) for c in ("watchlist_id", "block_a", "block_b", "size"))
+    one = pdf.iloc[0]
+    wl, a, b = (int(one.get(c, 0)) for c in ("watchlist_id", "block_a", "block_b"))
+    size = int(one["size"] if "size" in pdf else one["k"])
     dates, d_idx = np.unique(pdf["date"].to_numpy(), return_inverse=True)
 
     def matrix(block: int) -> tuple[np.ndarray, np.ndarray]:
