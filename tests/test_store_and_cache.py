@@ -192,3 +192,17 @@ def test_build_session_settings(spark):
     from candlewick.session import build_session
     s = build_session()
     assert s.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_indicators_are_kept_for_appended_bars_without_a_join_over_the_history(spark):
+    day = lambda i: dt.date(2024, 1, 1 + i)
+    bar = lambda symbol, i, close: (symbol, day(i), close, close, close, close, 1.0)
+    store = spark.createDataFrame([(n, *bar(*b), dt.datetime(2024, 2, 1)) for n, b in enumerate(
+        [("A", 0, 10.0), ("A", 1, 20.0), ("B", 0, 7.0)])], BAR_STORE)
+    appended = spark.createDataFrame([bar("A", 1, 99.0), bar("A", 2, 30.0), bar("C", 0, 5.0)], (
+        "symbol string, date date, open double, high double, low double, close double, volume double"))
+    found = rj.indicators_for_new(store, appended)
+    got = {(r["symbol"], r["date"]): (r["close"], r["daily_return"]) for r in found.collect()}
+    assert got == {("A", day(1)): (20.0, 1.0), ("A", day(2)): (30.0, 0.5), ("C", day(0)): (5.0, None)}
+    after_windows = found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
+    assert "Join" not in after_windows
