@@ -15,6 +15,19 @@ def test_sma_first_value_on_row_n(spark):
     assert approx_list(col_list(df, "sma_3")) == [None, None, 11.0, 10.666667]
 
 
+def test_long_means_take_few_additions_and_no_row_outside_their_window(spark):
+    closes = [1e15, *_walk(259, 3)]
+    df = ind.add_sma(numbered(spark, {"A": closes, "B": _walk(30, 4)}), windows=(1, 7, 20, 50, 200))
+    got = df.filter("symbol = 'A'").orderBy("date").collect()
+    for n in (1, 7, 20, 50, 200):
+        assert all(r[f"sma_{n}"] is None for r in got[:n - 1])
+        assert all(math.isclose(got[k][f"sma_{n}"], math.fsum(closes[k - n + 1:k + 1]) / n, rel_tol=1e-14)
+                   for k in range(n - 1, 260))
+    assert df.filter("symbol = 'B' AND sma_50 IS NOT NULL").count() == 0
+    frames = ind.add_features(numbered(spark, {"A": closes}))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -19," in frames and "RowFrame, -199," not in frames and "RowFrame, -49," not in frames
+
+
 def test_daily_return_and_drawdown(spark):
     b = numbered(spark, {"A": [10, 11, 12, 9]})
     assert approx_list(col_list(ind.add_daily_return(b), "daily_return")) == [None, 0.1, 0.090909, -0.25]
