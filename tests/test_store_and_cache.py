@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import types as T
@@ -137,6 +138,38 @@ def test_a_chunk_appended_but_not_recorded_is_not_appended_again(spark, tmp_path
     assert rows.count() == 3 + 23 == rows.select("id").distinct().count()
 
 
+def test_a_resumed_load_looks_for_its_rows_only_among_later_ids(spark, tmp_path, monkeypatch):
+    extracts = _extract_rows(spark)
+    listings = spark.createDataFrame([(s,) for s in "ABCDE"], "symbol string")
+    store, work = str(tmp_path / "store"), (str(tmp_path / "work"), str(tmp_path / "rejects"))
+    _store(spark, store)
+    rj.IncrementalLoad(spark, store, *work, n_chunks=2).run(extracts, listings, max_chunks=1)
+    add, plans = ps.add_rows, []
+
+    def add_and_keep_plan(spark, path, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        add(spark, path, rows)
+
+    monkeypatch.setattr(ps, "add_rows", add_and_keep_plan)
+    load = rj.IncrementalLoad(spark, store, *work, n_chunks=2)
+    load.run(extracts, listings)
+    assert len(plans) == 1 and "LeftAnti" in plans[0] and re.search(r"id#\d+L >= 4\b", plans[0])
+    assert load.counts() == {"appended": 23, "skipped": 7} and ps.scan_prices(spark, store).count() == 3 + 23
+
+
+def test_a_load_without_new_bars_can_be_resumed(spark, tmp_path):
+    listings = spark.createDataFrame([("A",)], "symbol string")
+    old = _extract_rows(spark).filter("trim(symbol) = 'a' AND ts < '2025-01-02'")
+    for name, extracts, skipped in (("none", old.limit(0), 0), ("stored", old.unionAll(old), 1)):
+        store = str(tmp_path / name / "store")
+        _store(spark, store)
+        for chunks in (1, None):
+            load = rj.IncrementalLoad(spark, store, str(tmp_path / name / "work"), str(tmp_path / name / "rejects"), n_chunks=2)
+            assert load.run(extracts, listings, max_chunks=chunks).count() == 0
+        assert load.finished() and load.counts() == {"appended": 0, "skipped": skipped}
+        assert ps.scan_prices(spark, store).count() == 3
+
+
 def test_a_later_load_reads_only_its_months(spark, tmp_path):
     store = str(tmp_path / "store")
     _store(spark, store)
