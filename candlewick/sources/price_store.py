prices_append: let bars kept by the caller serve several appends

Symptom: Appending the same bars a second time read all vendor extracts again and picked the first deliveries anew.
Evidence: The append dropped its caller's cached bars when it ended, so prices_append scanned and shuffled the whole extracts once per append.
Fix: An append leaves bars persisted that were persisted before the call, and prices_append passes the same kept bars to both appends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 736 s, shuffle 3.65 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.93 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3913 -> 2800 s, shuffle 21.75 -> 14.59 GB, spill 1.41 -> 1.32 GB, read 38.02 -> 35.23 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 981 -> 737 s, shuffle 3.23 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.19 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -113,8 +113,11 @@ def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
 
     New rows get fresh ids above the table's largest id. Empty input and
     reruns append nothing. Stored keys are read from the first month of ``bars`` on.
+    ``bars`` that the caller has persisted stay so, for another use.
     """
-    bars = bars.persist()
+    held = bars.is_cached
+    if not held:
+        bars.persist()
     since = bars.agg(F.min("date").alias("d")).first()["d"]
     n = 0
     if since is not None:
@@ -124,5 +127,6 @@ def append_prices(spark: SparkSession, path: str, bars: DataFrame) -> int:
         if n:
             add_rows(spark, path, with_ids(new, scan_prices(spark, path)))
         new.unpersist()
-    bars.unpersist()
+    if not held:
+        bars.unpersist()
     return n

@@ -83,6 +83,27 @@ def test_create_evolve_append(spark, tmp_path):
     assert after.count() == 4 and after.select("id").distinct().count() == 4
 
 
+def test_bars_that_the_caller_keeps_are_computed_once_for_several_appends(spark, tmp_path):
+    row = lambda symbol, day: (symbol, dt.date(2025, 1, day), 1.0, 1.0, 1.0, 12.0, None)
+    made = spark.createDataFrame([row("A", 1), row("A", 2), row("C", 2), row(None, 3)], (
+        "symbol string, date date, open double, high double, low double, close double, volume double"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    bars = made.mapInArrow(counted, made.schema).persist()
+    for name in ("one", "two"):
+        _store(spark, str(tmp_path / name))
+        assert [ps.append_prices(spark, str(tmp_path / name), b) for b in (bars, bars.filter("symbol = 'C'"))] == [3, 0]
+    assert computed.value == 4 and bars.is_cached
+    bars.unpersist()
+    none = bars.limit(0)
+    assert ps.append_prices(spark, str(tmp_path / "one"), none) == 0 and not none.is_cached
+
+
 def _extract_rows(spark):
     rows = []
     for k, sym in enumerate(["A", "B", "C", "D", "E", "F"]):
