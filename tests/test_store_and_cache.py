@@ -175,7 +175,9 @@ def test_a_resumed_load_looks_for_its_rows_only_among_later_ids(spark, tmp_path,
     load = rj.IncrementalLoad(spark, store, *work, n_chunks=2)
     load.run(extracts, listings)
     assert len(plans) == 1 and "LeftAnti" in plans[0] and re.search(r"id#\d+L >= 4\b", plans[0])
-    assert load.counts() == {"appended": 23, "skipped": 7} and ps.scan_prices(spark, store).count() == 3 + 23
+    stored = ps.scan_prices(spark, store)
+    assert load.counts() == {"appended": 23, "skipped": 7} and stored.count() == 3 + 23
+    assert load.first_id() == 4 and stored.filter(f"id >= {load.first_id()}").count() == 23
 
 
 def test_a_load_without_new_bars_can_be_resumed(spark, tmp_path):
@@ -187,7 +189,7 @@ def test_a_load_without_new_bars_can_be_resumed(spark, tmp_path):
         for chunks in (1, None):
             load = rj.IncrementalLoad(spark, store, str(tmp_path / name / "work"), str(tmp_path / name / "rejects"), n_chunks=2)
             assert load.run(extracts, listings, max_chunks=chunks).count() == 0
-        assert load.finished() and load.counts() == {"appended": 0, "skipped": skipped}
+        assert load.finished() and load.counts() == {"appended": 0, "skipped": skipped} and load.first_id() is None
         assert ps.scan_prices(spark, store).count() == 3
 
 
